@@ -1,15 +1,15 @@
-"""Expressions over the text of one comma-separated record.
-
-Spark's ``from_csv`` needs a fixed schema and cannot tell a record with too many fields from one
-with too few, and deliveries differ in both respects. These expressions give the fields as an
-array instead.
-"""
+"""Expressions over the text of one comma-separated line or record."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode reserves U+FDD0 and U+FDD1 for use inside programs, so no delivery holds them.
+END_MARK = "\ufdd0"
+# The parser's second escape character cannot be switched off, and by default it swallows NULs.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": "\ufdd1"}
+
 # A quote opens a quoted stretch only at the start of a field, and is doubled inside one.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
@@ -20,12 +20,23 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return F.when(line.contains('"'), ~closed).otherwise(starts_inside)
 
 
+def marked_fields(record: Column, max_fields: int) -> Column:
+    """A struct of the record's fields, then ``END_MARK``, then nulls.
+
+    Spark's parser treats too few and too many fields alike. The mark's place tells how many
+    there were, and it is missing if there were more than ``max_fields``.
+    """
+    schema = ", ".join(f"field_{index} string" for index in range(max_fields + 1))
+    return F.from_csv(F.concat(record, F.lit(f",{END_MARK}")), schema, _DOUBLED_QUOTES)
+
+
 def split_fields(record: Column) -> Column:
-    """The record's fields as an array, each still in its quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    """An array of the record's fields. Slower than :func:`marked_fields`, but of any width."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
+        single = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), single).otherwise(field)
 
-def unquote(field: Column) -> Column:
-    """The text of one element of :func:`split_fields`."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.transform(fields, unquote)

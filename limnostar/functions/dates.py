@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from limnostar.functions.text import fold, strip
+from limnostar.functions.text import WHITE_SPACE, fold, strip
 
 # Spanish month names, with both spellings of September.
 MONTH_NUMBERS = {
@@ -25,8 +25,11 @@ MONTH_NUMBERS = {
 # 1678 to 2261: the whole years that tools with nanosecond timestamps can read back.
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _DAY = rf"(?:\d\d?/\d\d?/{_YEAR}|\d\d?-\d\d?-{_YEAR}|{_YEAR}-\d\d-\d\d)"
-_TYPED_DATE = rf"\A(?:{_DAY}(?:[ T]\d\d?:\d\d(?::\d\d)?)?|{_YEAR}\d\d\d\d)\z"
-_DAY_FIRST_OR_COMPACT = r"\A(?:(\d\d?)[/-](\d\d?)[/-](\d{4})|(\d{4})(\d\d)(\d\d))"
+_TIME = r"[ T]\d\d?:\d\d(?::\d\d)?"
+_PADDING = f"[{WHITE_SPACE}]*"
+_TYPED_DATE = rf"\A{_PADDING}(?:{_DAY}(?:{_TIME})?|{_YEAR}\d\d\d\d){_PADDING}\z"
+# Groups 1 to 3 hold a date that starts with its day, 4 to 6 one that starts with its year.
+_DATE_PARTS = rf"\A\D*(?:(\d\d?)[/-](\d\d?)[/-](\d+)|(\d\d\d\d)-?(\d\d)-?(\d\d))({_TIME})?\D*"
 _ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
@@ -37,9 +40,8 @@ def parse_date(cell: Column) -> Column:
     Accepted are ``D/M/YYYY``, ``D-M-YYYY`` and ``YYYY-MM-DD``, each with an optional ``H:mm``
     or ``H:mm:ss``, and ``YYYYMMDD``. Every cell is judged alone and the day always comes first.
     """
-    text = strip(cell)
-    year_first = F.regexp_replace(text, _DAY_FIRST_OR_COMPACT, "$3$4-$2$5-$1$6")
-    return F.when(text.rlike(_TYPED_DATE), year_first.try_cast("timestamp_ntz"))
+    year_first = F.regexp_replace(cell, _DATE_PARTS, "$3$4-$2$5-$1$6$7")
+    return F.when(cell.rlike(_TYPED_DATE), year_first.try_cast("timestamp_ntz"))
 
 
 def parse_iso_timestamp(text: Column) -> Column:

@@ -12,6 +12,9 @@ WHITE_SPACE = (
 # What laboratories type into a cell that has no content.
 PLACEHOLDERS = ("", "-")
 
+# Most cells start and end with visible ASCII, and seeing that is much cheaper than stripping.
+_ALREADY_CLEAN = r"(?s)\A[0-9A-Za-z].*(?<=[!-~])\z"
+
 
 def strip(text: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
@@ -26,7 +29,7 @@ def is_blank(text: Column) -> Column:
 def parse_text(cell: Column) -> Column:
     """The stripped cell, or null if only a placeholder remains."""
     stripped = strip(cell)
-    return F.when(~stripped.isin(*PLACEHOLDERS), stripped)
+    return F.when(cell.rlike(_ALREADY_CLEAN), cell).when(~stripped.isin(*PLACEHOLDERS), stripped)
 
 
 def fill_blank(category: Column, default: str) -> Column:

@@ -139,9 +139,9 @@ def label_rows(rows: DataFrame, exact: bool = False) -> LabelledRows:
     return LabelledRows(labelled, q75, n_complete["train"], n_complete["test"], n_incomplete)
 
 
-def read_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_split_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The modelling rows of a data folder's star, each with its ``split``."""
-    return split_rows(modelling_rows(read_star(spark, data_dir)))
+    return split_rows(modelling_rows(read_star(spark, folder)))
 
 
 def store_modelling_table(star: Star, output: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 
 from limnostar.ml.dataset import (
+    PREDICTORS,
     SEED,
     LabelledRows,
     NoTrainingRows,
@@ -79,11 +80,12 @@ def prepare(labelled: LabelledRows, options: FeatureOptions) -> TrainingData:
         raise NoTrainingRows("no training row has both a year and a month")
     rows = labelled.rows
     steps = fit_feature_steps(rows, options)
-    # Bootstrap draws follow row order. Fixing it lets a lost task redraw the very same sample.
+    # Bootstrap draws follow row order. Fixing it lets a lost task redraw the very same sample,
+    # and with like rows side by side a tree visits the same node many times running.
     train = (
         rows.where(is_training())
         .repartition(_training_tasks(rows.sparkSession, labelled.n_train), "measurement_id")
-        .sortWithinPartitions("measurement_id")
+        .sortWithinPartitions(*PREDICTORS, "measurement_id")
     )
     return TrainingData(
         labelled,
@@ -98,9 +100,9 @@ def _training_tasks(spark: SparkSession, n_rows: int) -> int:
     return max(busy, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
-def read_training_data(spark: SparkSession, data_dir: str, options: FeatureOptions) -> TrainingData:
+def read_training_data(spark: SparkSession, folder: str, options: FeatureOptions) -> TrainingData:
     """Split, label and prepare the modelling rows of a data folder's star."""
-    return prepare(label_rows(read_split_rows(spark, data_dir)), options)
+    return prepare(label_rows(read_split_rows(spark, folder)), options)
 
 
 def fit_perceptron(

@@ -19,9 +19,9 @@ def join_null_safe(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether Spark puts the table's size within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(

@@ -2,22 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnostar.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    after: int = 0,
+    columns: Sequence[Column | str] = ("*",),
+) -> DataFrame:
     """Add a first column ``name`` that counts from ``after + 1`` along a unique ``order``.
 
     The rows are sorted into consecutive slices and numbered within each. Shifting every slice
     by the size of those before it closes the gaps, and takes one number per shuffle partition.
     The slices are stored first, so the numbers hold however often they are read.
+
+    ``columns`` selects what the result holds besides the number. A sort reads its input twice,
+    whereas these expressions are evaluated once, so costly ones belong here.
     """
     placed = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
+        .select(*columns)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     slices = sorted(placed.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
@@ -29,7 +39,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
         next_number += size
 
     number = F.col("_place") + F.get(F.lit(shifts), F.col("_slice"))
-    return placed.select(number.alias(name), *rows.columns)
+    return placed.select(number.alias(name), "*").drop("_slice", "_place")
 
 
 def largest_id(rows: DataFrame, name: str) -> int:

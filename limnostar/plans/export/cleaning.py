@@ -5,9 +5,9 @@ All of it is done row by row without a shuffle, and works on streams as well as
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +48,17 @@ def cleaned(name: str) -> Column:
     ``resultado`` is the first number among the value columns and ``tipo_muestra`` the name of
     that column. A column that needs no cleaning, such as ``fila``, is passed on as it is.
     """
+    return _expression(SparkContext.getOrCreate(), name)
+
+
+def has_result() -> Column:
+    """Whether a raw row has a number in any value column."""
+    return cleaned("tipo_muestra").isNotNull()
+
+
+@lru_cache(maxsize=128)
+def _expression(context: SparkContext, name: str) -> Column:
+    """Built once per context, because a whole export's expressions take thousands of JVM calls."""
     if name == "resultado":
         return F.coalesce(*map(cleaned, VALUE_COLUMNS))
     if name == "tipo_muestra":
@@ -58,11 +69,6 @@ def cleaned(name: str) -> Column:
     return F.col(name)
 
 
-def has_result() -> Column:
-    """Whether a raw row has a number in any value column."""
-    return reduce(or_, (holds_number(F.col(name)) for name in VALUE_COLUMNS))
-
-
 def clean_columns(export: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns of every row, cleaned. Columns that the export lacks count as empty."""
     complete = add_missing_columns(export, EXPORT_COLUMNS)

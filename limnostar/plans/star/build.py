@@ -23,7 +23,6 @@ from limnostar.schemas import (
     READING_COLUMNS,
     RESULT_COLUMNS,
 )
-from limnostar.sources.scratch import materialize
 from limnostar.sources.tables import Star, read_table
 
 # A cleaned reading, whose location has not been exchanged for a point id yet.
@@ -34,9 +33,8 @@ def number_readings(
     export: DataFrame, order: Sequence[str] = ("fila",), after: int = 0
 ) -> DataFrame:
     """The cleaned rows with a result, with ``measurement_id`` counting on from ``after``."""
-    # Sorting reads its input twice, and cleaning costs more than storing its outcome.
-    readings = materialize(clean_readings(export, [*order, *LOCATED_READING]))
-    return number_rows(readings, order, "measurement_id", after).drop(*order)
+    columns = [cleaned(name).alias(name) for name in LOCATED_READING]
+    return number_rows(rows_with_result(export), order, "measurement_id", after, columns)
 
 
 def distinct_locations(readings: DataFrame, order: str) -> DataFrame:
@@ -52,7 +50,7 @@ def export_locations(export: DataFrame) -> DataFrame:
 
 def number_points(locations: DataFrame, after: int = 0) -> DataFrame:
     """Make points of distinct locations, counting on from ``after`` by first appearance."""
-    return number_rows(locations, ["first_seen"], "point_id", after).drop("first_seen")
+    return number_rows(locations, ["first_seen"], "point_id", after, LOCATION_COLUMNS)
 
 
 def location_ids(points: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from limnostar.plans.star.build import build_star
 from limnostar.sources.csv_deliveries import Deliveries
 from limnostar.sources.json_star import read_json_star, write_json_star
 from limnostar.sources.outputs import store_table
-from limnostar.sources.scratch import materialize, scratch_scope
+from limnostar.sources.scratch import scratch_scope
 from limnostar.sources.tables import Star
 
 logger = logging.getLogger(__name__)
@@ -27,6 +27,6 @@ def csv_to_star(spark: SparkSession, csv_location: str, output: str) -> Star:
         n_refused = store_table(deliveries.refused_files(), output, "refused_files").count()
         if n_refused:
             logger.warning("refused %d files that lack required columns; see %s", n_refused, output)
-        export = materialize(deliveries.rows(skip_refused=True))
+        export = deliveries.rows(skip_refused=True)
         write_json_star(build_star(export, order=["archivo", "registro_id"]), output)
     return read_json_star(spark, output)

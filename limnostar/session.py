@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every expression slows down building the wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not compile longer methods, so Spark should split the code of wide projections.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative and multi-step jobs meet the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnostar.functions.csv_fields import split_fields, unquote
+from limnostar.functions.csv_fields import END_MARK, marked_fields, split_fields
 from limnostar.functions.text import is_blank, standard_column_name
 from limnostar.operators.joins import lookup
 from limnostar.operators.numbering import number_rows
@@ -25,7 +25,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan",
 def file_headers(records: DataFrame) -> DataFrame:
     """Each file's first non-blank record: its ``header_id``, ``typed`` fields and ``names``."""
     first = first_per_key(records.where(~is_blank(F.col("texto"))), ["archivo"], ["registro_id"])
-    typed = F.transform(split_fields(F.regexp_replace("texto", "\\A\ufeff", "")), unquote)
+    typed = split_fields(F.regexp_replace("texto", "\\A\ufeff", ""))
     return first.select(
         "archivo", F.col("registro_id").alias("header_id"), typed.alias("typed")
     ).withColumn("names", F.transform("typed", standard_column_name))
@@ -62,8 +62,10 @@ class Deliveries:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._records = read_records(spark, location)
-        self._layouts = materialize(_layouts(file_headers(self._records.complete)))
+        records = read_records(spark, location)
+        self._unclosed = records.unclosed
+        self._layouts = materialize(_layouts(file_headers(records.complete)))
+        self._parsed = materialize(_parse(records.complete, self._layouts))
 
     def refused_files(self) -> DataFrame:
         """The files that lack a column without which no star can be built, with the reason."""
@@ -71,25 +73,18 @@ class Deliveries:
 
     def rows(self, skip_refused: bool = False) -> DataFrame:
         """``archivo``, ``registro_id`` and the known columns of every accepted record."""
-        accepted = self._data_records().where(F.size("fields") <= F.col("width"))
+        accepted = self._parsed.where(F.col("too_long").isNull())
         if skip_refused:
             accepted = accepted.where(F.col("refusal").isNull())
-        cells = accepted.select(
-            "archivo",
-            "registro_id",
-            *(unquote(F.get("fields", f"{name}_index")).alias(name) for name in EXPORT_COLUMNS),
-        )
-        return cells.withColumns({name: _null_if_missing(F.col(name)) for name in EXPORT_COLUMNS})
+        return accepted.drop("too_long", "refusal")
 
     def rejected_records(self) -> DataFrame:
         """``archivo``, ``registro_id``, ``texto`` and ``reason`` of every malformed record."""
-        too_long = (
-            self._data_records()
-            .where(F.size("fields") > F.col("width"))
-            .select("archivo", "registro_id", "texto", F.lit("too_many_fields").alias("reason"))
-        )
-        return too_long.unionByName(
-            self._records.unclosed.withColumn("reason", F.lit("unclosed_quote"))
+        too_long = self._parsed.select("archivo", "registro_id", F.col("too_long").alias("texto"))
+        return (
+            too_long.where(F.col("texto").isNotNull())
+            .withColumn("reason", F.lit("too_many_fields"))
+            .unionByName(self._unclosed.withColumn("reason", F.lit("unclosed_quote")))
         )
 
     def store_rejected_records(self, folder: str) -> None:
@@ -98,24 +93,21 @@ class Deliveries:
         if n_rejected:
             logger.warning("set %d malformed CSV records aside in %s", n_rejected, folder)
 
-    def _data_records(self) -> DataFrame:
-        records = self._records.complete.where(~is_blank(F.col("texto")))
-        return lookup(
-            records.withColumn("fields", split_fields(F.col("texto"))),
-            self._layouts,
-            ["archivo"],
-            spread_by="registro_id",
-        ).where(F.col("registro_id") > F.col("header_id"))
 
-
-def scan_deliveries(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Read CSV deliveries as text columns, with ``posicion`` counting each file's rows from 1.
+def read_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Read CSV deliveries as one raw export, with ``fila`` counting on through the files.
 
     Malformed records are kept in the table ``rejected_records`` under ``output``.
     """
     deliveries = Deliveries(spark, location)
     deliveries.store_rejected_records(output or scratch_location(spark))
-    rows = number_rows(deliveries.rows(), ["archivo", "registro_id"], "fila")
+    order, columns = ["archivo", "registro_id"], ["archivo", *EXPORT_COLUMNS]
+    return number_rows(deliveries.rows(), order, "fila", columns=columns)
+
+
+def scan_deliveries(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Like :func:`read_export`, but with ``posicion`` counting each file's rows from 1."""
+    rows = read_export(spark, location, output)
     starts = materialize(rows.groupBy("archivo").agg(F.min("fila").alias("first_fila")))
     return lookup(rows, starts, ["archivo"], spread_by="fila").select(
         "archivo", (F.col("fila") - F.col("first_fila") + 1).alias("posicion"), *EXPORT_COLUMNS
@@ -128,14 +120,32 @@ def _layouts(headers: DataFrame) -> DataFrame:
         ~F.arrays_overlap("names", F.lit(list(LOCATION_COLUMNS))), "no_location_column"
     )
     # An absent column gets the index -1, at which no record has a field.
-    indexes = [
-        (F.array_position("names", name) - 1).cast("int").alias(f"{name}_index")
-        for name in EXPORT_COLUMNS
-    ]
-    return headers.select(
-        "archivo", "header_id", F.size("names").alias("width"), refusal.alias("refusal"), *indexes
+    indexes = F.transform(
+        F.lit(list(EXPORT_COLUMNS)), lambda name: (F.array_position("names", name) - 1).cast("int")
+    )
+    return headers.withColumns(
+        {"width": F.size("names"), "indexes": indexes, "refusal": refusal}
+    ).drop("typed", "names")
+
+
+def _parse(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The known columns of every data record; one that is ``too_long`` keeps its text there."""
+    widest = layouts.agg(F.max("width")).first()[0] or 0
+    data = lookup(records, layouts, ["archivo"], spread_by="registro_id").where(
+        (F.col("registro_id") > F.col("header_id")) & ~is_blank(F.col("texto"))
+    )
+    fits = F.array_position("fields", END_MARK).between(1, F.col("width") + 1)
+    split = data.withColumn("fields", marked_fields(F.col("texto"), widest))
+    arranged = split.withColumn("fields", F.array("fields.*")).select(
+        "archivo",
+        "registro_id",
+        "refusal",
+        F.when(fits, None).otherwise(F.col("texto")).alias("too_long"),
+        F.transform("indexes", lambda index: _null_if_missing(F.get("fields", index))).alias("row"),
     )
+    row = F.col("row")
+    return arranged.withColumns({name: row[i] for i, name in enumerate(EXPORT_COLUMNS)}).drop("row")
 
 
 def _null_if_missing(cell: Column) -> Column:
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return F.when(~cell.isin(*MISSING_TOKENS, END_MARK), cell)

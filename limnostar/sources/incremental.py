@@ -50,8 +50,11 @@ class _LoadedTable:
 
     def _loads(self) -> list[_Load]:
         """Every stored load, oldest first."""
-        matches = map(_LOAD_FOLDER.fullmatch, list_names(self._spark, self._location))
-        return [_Load(int(match["number"]), match["name"]) for match in matches if match]
+        names = list_names(self._spark, self._location)
+        matches = [_LOAD_FOLDER.fullmatch(name) for name in names if name[0] not in "_."]
+        if not all(matches):
+            raise ValueError(f"{self._location} is not kept in loads; initialise a copy of it")
+        return [_Load(int(match["number"]), match["name"]) for match in matches]
 
     def _next_number(self) -> int:
         return max((load.number + 1 for load in self._loads()), default=0)

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from limnostar.session import create_session, temporary_settings
+from tests.odd_rows import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,16 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from limnostar.schemas import TABLE_SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(owner, name, number=1, after=False):
+    """A context in which a function's n-th call raises ``Stopped``, before or after its work."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != number:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    return patch.object(owner, name, stopping)
+
+
 def arrow_table(name, rows):
     """A known table from dictionaries; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[name]))
@@ -28,6 +48,19 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_files(folder, files):
+    """Write texts or bytes under their relative paths and return the folder."""
+    for name, content in files.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
+def files_under(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def stored_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -70,9 +103,11 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(rows, folder, statement):
+    """A table has the columns and rows of the SQL's result. Returns the number of rows."""
     expected = run_sql(folder, statement)
     assert rows.columns == expected.column_names
     assert_same_rows(dicts(rows), expected.to_pylist())
+    return expected.num_rows
 
 
 def rank_distance(values, chosen, position):
