@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         merges.append(materialize(_choose_merges(edges, step=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_apply_merges(edges, merges[-1]))
     if not merges:
         return edges.toDF("node", "component")
 
@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
     """Replace each node in ``column`` by its component; a node without a label stays."""
-    labelled = lookup(rows, labels.toDF(column, "_label"), [column], spread_by=spread_by, how="left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    joined = lookup(rows, labels.toDF(column, "_label"), [column], spread_by=spread_by, how="left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
@@ -43,7 +43,7 @@ def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _apply_merges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     merged = relabel(relabel(edges, "a", merge, spread_by="b"), "b", merge, spread_by="a")
     return (
         merged.where(F.col("a") != F.col("b"))

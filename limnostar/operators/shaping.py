@@ -37,7 +37,9 @@ def with_all_labels(counts: DataFrame, label: str, labels: Sequence[str]) -> Dat
     """Give a small table of counts one row for each of ``labels``, with 0 for absent counts."""
     schema = StructType().add(label, "string")
     expected = literal_table(counts.sparkSession, [(value,) for value in labels], schema)
-    return expected.join(counts, label, "left").fillna(0)
+    padded = counts.unionByName(expected, allowMissingColumns=True)
+    measures = [F.max(name).alias(name) for name in counts.columns if name != label]
+    return padded.groupBy(label).agg(*measures).fillna(0)
 
 
 def add_missing_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

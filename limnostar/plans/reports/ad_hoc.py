@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from limnostar.sources.tables import Star, read_star
 
-# The question asked when no other is given, and an example that uses all three views.
+# The question asked when no other is given. As an example it shows a habit worth copying:
+# counting before joining keeps a busy station or campaign from crowding one task.
 EFFORT_PER_OFFICE_SQL = """
-SELECT c.coordinacion,
-       c.anho,
-       count(*) AS n_registros,
-       count(DISTINCT p.txubigeo) AS n_districts,
-       count(*) FILTER (WHERE m.signo_parametro = '<') AS n_below_limit
-FROM mediciones AS m
-JOIN puntos AS p USING (point_id)
-JOIN campanas AS c USING (campaign_id)
-GROUP BY c.coordinacion, c.anho
+WITH visits AS (
+    SELECT campaign_id,
+           point_id,
+           count(*) AS n_registros,
+           count(*) FILTER (WHERE signo_parametro = '<') AS n_below_limit
+    FROM mediciones
+    GROUP BY campaign_id, point_id
+)
+SELECT coordinacion,
+       anho,
+       CAST(sum(n_registros) AS BIGINT) AS n_registros,
+       CAST(sum(n_below_limit) AS BIGINT) AS n_below_limit,
+       count(DISTINCT txubigeo) AS n_districts
+FROM visits
+JOIN puntos USING (point_id)
+JOIN campanas USING (campaign_id)
+GROUP BY coordinacion, anho
 """
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnostar.operators.distribution import Distribution
-from limnostar.operators.joins import lookup
+from limnostar.operators.joins import fits_broadcast, lookup
 from limnostar.operators.ranking import top_per_key
 from limnostar.operators.shaping import nans_to_nulls
 from limnostar.plans.star.joins import RECENT_SINCE, join_star, recent_total_metals, total_metals
@@ -38,8 +38,27 @@ def keep_highest(readings: DataFrame, size: int = TOP_SIZE) -> DataFrame:
 
 
 def highest_readings(star: Star, size: int = TOP_SIZE, since: int = RECENT_SINCE) -> DataFrame:
-    """The highest total-metals readings of campaigns from ``since`` on, with place and month."""
-    located = join_star(recent_total_metals(star, since), _PLACE, PERIOD_COLUMNS)
+    """The highest total-metals readings of campaigns from ``since`` on, with place and month.
+
+    Where the joins would shuffle, the top percent of the readings is tried first. If that fills
+    the list, no lower reading can be on it. Otherwise all readings are joined.
+    """
+    recent = recent_total_metals(star, since)
+    if not (fits_broadcast(recent.points) and fits_broadcast(recent.campaigns)):
+        contenders = recent._replace(measurements=_top_percent(recent.measurements))
+        top = materialize(_join_and_keep_highest(contenders, size))
+        if top.count() == size:
+            return keep_highest(top, size)
+    return _join_and_keep_highest(recent, size)
+
+
+def _top_percent(readings: DataFrame) -> DataFrame:
+    floor = readings.approxQuantile("resultado", [0.99], relativeError=0.001)
+    return readings.where(F.col("resultado") >= floor[0]) if floor else readings
+
+
+def _join_and_keep_highest(star: Star, size: int) -> DataFrame:
+    located = join_star(star, _PLACE, PERIOD_COLUMNS)
     return keep_highest(nans_to_nulls(located.select(*TOP_READINGS.names)), size)
 
 

@@ -9,12 +9,7 @@ from limnostar.operators.joins import lookup
 from limnostar.operators.numbering import number_rows
 from limnostar.operators.ranking import first_per_key
 from limnostar.operators.shaping import nans_to_nulls
-from limnostar.plans.export.cleaning import (
-    clean_columns,
-    clean_readings,
-    cleaned,
-    rows_with_result,
-)
+from limnostar.plans.export.cleaning import clean_columns, cleaned, rows_with_result
 from limnostar.schemas import (
     CAMPAIGN_COLUMNS,
     CAMPAIGNS,

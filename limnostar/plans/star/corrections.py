@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnostar.operators.fingerprint import fingerprint
-from limnostar.operators.joins import join_null_safe
+from limnostar.operators.joins import fits_broadcast, join_null_safe
 from limnostar.operators.ranking import last_per_key
 from limnostar.operators.shaping import nans_to_nulls
 from limnostar.plans.export.cleaning import clean_readings
@@ -57,7 +57,7 @@ class CurrentReadings:
             incoming = last_per_key(
                 keyed.select("fila", *READING_KEY, *READING_VALUE), READING_KEY, ["fila"]
             )
-            changes = _changes(incoming, self._table.read())
+            changes = _changes(incoming, _from_same_visits(self._table.read(), readings))
             self._table.upsert(load, changes.withColumn("changed_by", F.lit(load)))
         return load
 
@@ -67,6 +67,17 @@ class CurrentReadings:
         return self._table.read().select(*READING_KEY, *READING_VALUE, action.alias("action"))
 
 
+def _from_same_visits(current: DataFrame, readings: DataFrame) -> DataFrame:
+    """Narrow the stored readings to the export's campaigns and days, if that needs no shuffle.
+
+    An export usually touches a sliver of the history, and then only that sliver is shuffled.
+    """
+    visits = materialize(readings.select("campaign_id", "fecha_pto").distinct())
+    if fits_broadcast(visits):
+        return join_null_safe(current, visits, visits.columns, "left_semi")
+    return current
+
+
 def _changes(incoming: DataFrame, current: DataFrame) -> DataFrame:
     """The incoming readings that are new or differ from the current ones."""
     value = F.struct(*READING_VALUE)

@@ -105,6 +105,7 @@ MEASUREMENTS = schema_of("measurement_id", *MEASUREMENT_CONTENT)
 
 EXPORT = schema_of("fila", **dict.fromkeys(EXPORT_COLUMNS, "string"))
 CSV_RECORDS = schema_of(registro_id="long", archivo="string", texto="string")
+JSON_LINES = schema_of(linea_id="long", archivo="string", texto="string")
 PREDICTIONS = schema_of(
     prediction_id="long",
     modelo="string",
@@ -122,5 +123,6 @@ TABLE_SCHEMAS = {
     "mediciones": MEASUREMENTS,
     "lecturas": EXPORT,
     "registros_csv": CSV_RECORDS,
+    "lineas_json": JSON_LINES,
     "predicciones": PREDICTIONS,
 }

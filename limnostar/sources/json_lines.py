@@ -75,10 +75,19 @@ def infer_fields(spark: SparkSession, base: str) -> DataFrame:
     # Read as a map of text, "12" and 12 would look alike, so every JSON string gets a mark.
     marked = F.regexp_replace("texto", _STRING_LITERAL, f'"{_TEXT_MARK}$1"')
     objects = _with_object(read_lines(spark, base), marked, MapType(StringType(), StringType()))
-    per_file = (
-        _entries(objects.select("path", "object"))
-        .groupBy("path", "key", _kind_of(F.col("value")).alias("kind"))
-        .agg(F.count("value").alias("n_present"))
+    # Lines come in a few shapes, so these are counted before being cut into their fields.
+    shapes = objects.groupBy(
+        "path",
+        F.map_keys("object").alias("keys"),
+        F.transform(F.map_values("object"), _kind_of).alias("kinds"),
+    ).count()
+    is_last_of_its_name = F.array_position(F.reverse("keys"), F.col("key")) == (
+        F.size("keys") - F.col("index")
+    )
+    fields = (
+        shapes.select("*", F.posexplode("keys").alias("index", "key"))
+        .where(is_last_of_its_name)
+        .withColumn("kind", F.get("kinds", "index"))
     )
 
     table = source_name(F.substring_index(relative_path(spark, base, F.col("path")), "/", 1))
@@ -88,9 +97,10 @@ def infer_fields(spark: SparkSession, base: str) -> DataFrame:
         .when(kinds == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    return per_file.groupBy(
+    n_present = F.sum(F.when(F.col("kind").isNotNull(), F.col("count")).otherwise(0))
+    return fields.groupBy(
         table.alias("archivo"), F.substr("key", F.lit(len(_TEXT_MARK) + 1)).alias("campo")
-    ).agg(common_kind.alias("tipo"), F.sum("n_present").alias("n_present"))
+    ).agg(common_kind.alias("tipo"), n_present.alias("n_present"))
 
 
 def _with_object(lines: DataFrame, text: Column, object_type: DataType) -> DataFrame:
@@ -115,15 +125,6 @@ def _with_object(lines: DataFrame, text: Column, object_type: DataType) -> DataF
     )
 
 
-def _entries(objects: DataFrame) -> DataFrame:
-    """One row per ``key`` and ``value`` of each object; of a repeated key, the last counts."""
-    return (
-        objects.withColumn("_keys", F.reverse(F.map_keys("object")))
-        .select("*", F.posexplode("object").alias("_index", "key", "value"))
-        .where(F.array_position("_keys", F.col("key")) == F.size("_keys") - F.col("_index"))
-    )
-
-
 def _kind_of(value: Column) -> Column:
     return (
         F.when(value.startswith(_TEXT_MARK), "string")

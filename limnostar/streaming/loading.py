@@ -46,7 +46,8 @@ class TypedReadingsJob(StreamingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         raw_row = F.when(~has_result(), F.struct(*EXPORT.names)).alias("raw")
-        return stream.select(*(cleaned(name).alias(name) for name in _TYPED_READINGS.names), raw_row)
+        typed = [cleaned(name).alias(name) for name in _TYPED_READINGS.names]
+        return stream.select(*typed, raw_row)
 
     def store(self, batch: DataFrame, load: str) -> None:
         self.set_aside.append(load, batch.where(F.col("resultado").isNull()).select("raw.*"))

@@ -13,7 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving at midnight shows up any accidental conversion of dates.
         "spark.sql.session.timeZone": "America/Santiago",
-        "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -168,7 +168,8 @@ def test_strict_features_can_stop_at_incomplete_rows(spark, odd_data, output):
     with pytest.raises(IncompleteRows):
         strict_features(spark, odd_data, output, fail_on_invalid=True)
     statement = f"FROM ({duckdb_sql('split_rows')}) WHERE anho IS NULL OR mes_num IS NULL"
-    assert_same_rows(stored_rows(output, "incomplete_rows"), run_sql(odd_data, statement).to_pylist())
+    expected = run_sql(odd_data, statement).to_pylist()
+    assert_same_rows(stored_rows(output, "incomplete_rows"), expected)
 
 
 @pytest.mark.parametrize(("job", "margin"), [(forest_accuracy, 0.02), (mlp_accuracy, -0.02)])
@@ -181,7 +182,7 @@ def test_held_out_accuracy(spark, medium_data, expected_rows, job, margin):
     assert row.accuracy >= baseline(expected_rows, row.q75) + margin
 
 
-def test_the_comparison_shares_its_data_and_leaves_nothing_cached(spark, medium_data, expected_rows):
+def test_the_comparison_shares_data_and_leaves_nothing_cached(spark, medium_data, expected_rows):
     cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     network, forest = compare_models(spark, medium_data).collect()
     assert (network.modelo, forest.modelo) == ("MLPC", "RandomForest")

@@ -166,6 +166,19 @@ def test_rankings_arrive_in_order(spark, odd_data, job):
     assert dicts(job(spark, odd_data)) == run_sql(odd_data, duckdb_sql(job.__name__)).to_pylist()
 
 
+@pytest.mark.parametrize("n_unjoinable", [0, 200])
+def test_the_top_list_is_exact_whether_or_not_the_top_percent_fills_it(
+    spark, as_if_large, tmp_path, n_unjoinable
+):
+    readings = metal_readings({"Plomo": [float(-(index // 3)) for index in range(9000)]})
+    for reading in readings[n_unjoinable:]:
+        reading["campaign_id"] = "C"
+    dimensions = {"campanas": [{"campaign_id": "C", "anho": 2020}], "puntos": [{"point_id": 1}]}
+    folder = write_tables(tmp_path, mediciones=readings, **dimensions)
+    ids = [row.measurement_id for row in top_readings(spark, folder).collect()]
+    assert ids == list(range(n_unjoinable, n_unjoinable + 50))
+
+
 def test_sql_text_takes_parameters(spark, odd_data):
     text = "SELECT anho FROM campanas WHERE campaign_id = :campaign"
     assert tuples(query_star(read_star(spark, odd_data), text, {"campaign": "C0"})) == [(2020,)]

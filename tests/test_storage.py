@@ -65,7 +65,8 @@ def test_a_load_is_appended_once(spark, output):
     for load, value in (("first", 1), ("second", 2), ("first", 3)):
         table.append(load, pairs(spark, (load, value)))
     table.initialize(pairs(spark, ("late", 4)))
-    assert sorted(tuples(table.read_marking("second"))) == [("first", 1, False), ("second", 2, True)]
+    marked = tuples(table.read_marking("second"))
+    assert sorted(marked) == [("first", 1, False), ("second", 2, True)]
     assert len(stored_rows(output, "pairs")) == 2
 
 
