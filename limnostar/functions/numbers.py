@@ -10,6 +10,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from limnostar.functions.text import WHITE_SPACE
+
 # At least one digit, at most one minus sign ahead of all digits, at most one decimal mark.
 # Matching this first spares the cast an exception for every placeholder cell.
 _ONE_NUMBER = r"\A(?=[^0-9]*+[0-9])[^0-9.,-]*+-?[^.,-]*+[.,]?[^.,-]*+\z"
@@ -32,6 +34,11 @@ def holds_fraction(cell: Column) -> Column:
     return holds_number(cell) & cell.rlike(_FRACTION)
 
 
+def has_scattered_digits(cell: Column) -> Column:
+    """Whether a letter or symbol stands between digits, which cleaning would run together."""
+    return cell.rlike(rf"[0-9][.,{WHITE_SPACE}]*+[^0-9.,{WHITE_SPACE}][^0-9]*+[0-9]")
+
+
 def parse_decimal(cell: Column) -> Column:
     """The cell's number as a double, or null if it has none that a double can hold."""
     return F.when(holds_number(cell), _numeral(cell).try_cast("double"))

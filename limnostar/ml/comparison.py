@@ -7,7 +7,7 @@ from time import perf_counter
 from pyspark.sql import DataFrame, SparkSession
 
 from limnostar.ml.dataset import NoTrainingRows, label_rows, read_split_rows
-from limnostar.ml.evaluation import MODEL_RUN, evaluate
+from limnostar.ml.evaluation import MODEL_RUN, QUALITIES, evaluate
 from limnostar.ml.features import LENIENT, STRICT
 from limnostar.ml.scoring import score
 from limnostar.ml.training import (
@@ -29,7 +29,6 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_RUN_TAG = "cluster"
 DURATIONS = ("prep_sec", "fit_sec", "pred_sec", "total_sec")
-QUALITIES = ("accuracy", "recall_pos", "f1_pos", "log_loss")
 
 _ACCURACY = schema_of(
     modelo="string",

@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -56,13 +57,18 @@ def modelling_rows(star: Star) -> DataFrame:
     return model_inputs(readings, "measurement_id")
 
 
-def split_rows(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``, ``train`` or ``test``, drawn from a hash of the seed and the row's id.
+def split_rows(
+    rows: DataFrame,
+    by: Sequence[str] = ("measurement_id",),
+    train_share: float = TRAIN_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Add ``split``, ``train`` or ``test``, drawn from a hash of the seed and the columns ``by``.
 
     ``randomSplit`` would move rows between the sides whenever partitioning or data changes.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("measurement_id").cast("string")))
-    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    text = F.concat_ws(":", F.lit(str(seed)), *(F.col(name).cast("string") for name in by))
+    draw = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
     return rows.withColumn("split", F.when(draw < train_share * 2**32, "train").otherwise("test"))
 
 

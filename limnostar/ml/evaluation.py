@@ -15,6 +15,7 @@ from limnostar.sources.tables import read_table
 # Keeps the loss of a certain but wrong prediction finite.
 PROBABILITY_FLOOR = 1e-15
 MODEL_RUN = ("modelo", "run_tag")
+QUALITIES = ("accuracy", "recall_pos", "f1_pos", "log_loss")
 
 
 def with_probability_array(predictions: DataFrame) -> DataFrame:
@@ -68,6 +69,23 @@ def sweep_cutoffs(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
+def measure_calibration(
+    predictions: DataFrame, keys: Sequence[str] = (), n_bands: int = 10
+) -> DataFrame:
+    """Per band of the predicted probability, from 0: its mean beside the share really high."""
+    p_high = F.get("probability", 1)
+    band = F.least(F.floor(p_high * n_bands), F.lit(n_bands - 1))
+    return (
+        with_probability_array(predictions)
+        .groupBy(*keys, band.alias("band"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(p_high).alias("mean_probability"),
+            F.avg("label").alias("share_high"),
+        )
+    )
+
+
 def _confusion_counts(called_high: Column, weight: Column) -> list[Column]:
     is_high = F.col("label") == 1
     cells = {
@@ -108,3 +126,8 @@ def metrics_by_point_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each run's quality moves with the probability needed to call a reading high."""
     return sweep_cutoffs(read_table(spark, data_dir, "predicciones"), MODEL_RUN)
+
+
+def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each run's probabilities can be taken at face value."""
+    return measure_calibration(read_table(spark, data_dir, "predicciones"), MODEL_RUN)

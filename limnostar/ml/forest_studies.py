@@ -1,4 +1,4 @@
-"""Questions about the forest: what it relies on, whether it lasts, and how small it can be."""
+"""Questions about the forest: what it relies on, how far it carries, how small it can be."""
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,8 +17,9 @@ from limnostar.ml.dataset import (
     is_complete,
     label_rows,
     modelling_rows,
+    split_rows,
 )
-from limnostar.ml.evaluation import evaluate
+from limnostar.ml.evaluation import QUALITIES, evaluate
 from limnostar.ml.features import LENIENT
 from limnostar.ml.scoring import score
 from limnostar.ml.training import (
@@ -31,7 +32,7 @@ from limnostar.ml.training import (
 )
 from limnostar.operators.shaping import empty_table, literal_table, union_all
 from limnostar.plans.star.joins import RECENT_SINCE
-from limnostar.schemas import schema_of
+from limnostar.schemas import COORDINATE_COLUMNS, schema_of
 from limnostar.sources.scratch import materialize
 from limnostar.sources.tables import read_star
 
@@ -99,6 +100,27 @@ def forest_later_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_forest(modelling_rows(read_star(spark, data_dir)))
 
 
+def hold_out_places(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Train on four fifths of the positions of modelling rows, and measure on the others.
+
+    A split by row puts readings of the same sample on both sides, so a forest can do well on it
+    by remembering places. ``majority_share`` is the accuracy of always guessing one class.
+    """
+    data = prepare(label_rows(split_rows(rows, by=COORDINATE_COLUMNS)), LENIENT)
+    n_majority = F.greatest(F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp"))
+    return evaluate(fit_forest(data, settings).transform(data.test)).select(
+        F.lit(data.labelled.n_train).cast("bigint").alias("n_train"),
+        F.col("n_rows").alias("n_test"),
+        F.try_divide(n_majority, "n_rows").alias("majority_share"),
+        *QUALITIES,
+    )
+
+
+def forest_unseen_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the forest predicts high readings at places that it was not trained on."""
+    return hold_out_places(modelling_rows(read_star(spark, data_dir)))
+
+
 def cross_validate_sizes(
     data: TrainingData,
     tree_counts: Sequence[int] = TREE_COUNTS,

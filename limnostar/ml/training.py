@@ -24,6 +24,7 @@ from limnostar.ml.dataset import (
     read_split_rows,
 )
 from limnostar.ml.features import FeatureOptions, FeatureSteps, fit_feature_steps
+from limnostar.sources.scratch import pin_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -87,10 +88,11 @@ def prepare(labelled: LabelledRows, options: FeatureOptions) -> TrainingData:
         .repartition(_training_tasks(rows.sparkSession, labelled.n_train), "measurement_id")
         .sortWithinPartitions(*PREDICTORS, "measurement_id")
     )
+    vectors = steps.transform(train).select("measurement_id", "q75", "label", "features")
     return TrainingData(
         labelled,
         steps,
-        train=steps.transform(train).withMetadata("label", _TWO_CLASSES),
+        train=pin_partitions(vectors).withMetadata("label", _TWO_CLASSES),
         test=steps.transform(rows.where(~is_training())),
     )
 

@@ -12,6 +12,39 @@ from limnostar.sources.scratch import materialize
 from limnostar.sources.tables import read_table
 
 SITE_RADIUS_METRES = 50.0
+# The metres that a position within a UTM zone can have.
+NORTHINGS = (0, 10_000_000)
+EASTINGS = (100_000, 900_000)
+
+
+def find_suspect_coordinates(points: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Each point without a possible map position, its ``problem`` and its measurements."""
+
+    def is_on_map(northing: Column, easting: Column) -> Column:
+        return northing.between(*NORTHINGS) & easting.between(*EASTINGS)
+
+    north, east = map(F.col, COORDINATE_COLUMNS)
+    problem = (
+        F.when(north.isNull() | east.isNull(), "missing")
+        .when((north == 0) | (east == 0), "zero")
+        .when(is_on_map(north, east), None)
+        .when(is_on_map(east, north), "swapped")
+        .otherwise("off_map")
+    )
+    suspects = nans_to_nulls(points).select("point_id", north, east, problem.alias("problem"))
+    return _with_measurement_counts(suspects.dropna(subset="problem"), measurements)
+
+
+def suspect_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find points with missing, zero or swapped coordinates, and how many readings they affect."""
+    return find_suspect_coordinates(
+        read_table(spark, data_dir, "puntos"), read_table(spark, data_dir, "mediciones")
+    )
+
+
+def _with_measurement_counts(points: DataFrame, measurements: DataFrame) -> DataFrame:
+    counts = measurements.groupBy("point_id").agg(F.count("*").alias("n_measurements"))
+    return points.join(counts, "point_id", "left").fillna(0, "n_measurements")
 
 
 def find_shared_names(points: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -20,11 +53,9 @@ def find_shared_names(points: DataFrame, measurements: DataFrame) -> DataFrame:
     def span(coordinate: str) -> Column:
         return F.max(coordinate) - F.min(coordinate)
 
-    uses = measurements.groupBy("point_id").agg(F.count("*").alias("uses"))
     return (
-        nans_to_nulls(points)
+        _with_measurement_counts(nans_to_nulls(points), measurements)
         .where(F.col("punto_muestreo").isNotNull())
-        .join(uses, "point_id", "left")
         .groupBy("punto_muestreo")
         .agg(
             F.count("*").alias("n_points"),
@@ -32,7 +63,7 @@ def find_shared_names(points: DataFrame, measurements: DataFrame) -> DataFrame:
             F.count_distinct("tipo_punto").alias("n_types"),
             span("coord_norte").alias("span_norte"),
             span("coord_este").alias("span_este"),
-            F.coalesce(F.sum("uses"), F.lit(0)).alias("n_measurements"),
+            F.sum("n_measurements").alias("n_measurements"),
         )
         .where(F.col("n_points") > 1)
     )

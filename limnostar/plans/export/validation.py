@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnostar.functions.numbers import holds_number
+from limnostar.functions.numbers import has_scattered_digits, holds_number, parse_decimal
 from limnostar.functions.text import parse_text
 from limnostar.operators.shaping import with_all_labels
 from limnostar.plans.export.cleaning import clean_columns, cleaned, has_result, rows_with_result
@@ -100,6 +100,21 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_cleaning_losses(read_table(spark, data_dir, "lecturas"))
 
 
+def find_misread_numbers(export: DataFrame) -> DataFrame:
+    """Every number cell whose separate runs of digits cleaning joins, and what it is read as."""
+    cell = F.col("cell")
+    return (
+        export.unpivot("fila", [*WHOLE_COLUMNS, *DECIMAL_COLUMNS], "columna", "cell")
+        .where(has_scattered_digits(cell) & holds_number(cell))
+        .withColumn("read_as", parse_decimal(cell))
+    )
+
+
+def misread_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List cells that load as a wrong number instead of null, such as ``2E3`` read as 23."""
+    return find_misread_numbers(read_table(spark, data_dir, "lecturas"))
+
+
 def find_discarded_values(export: DataFrame) -> DataFrame:
     """Every number that loses to an earlier value column of its row, beside the kept one."""
     numbers = clean_columns(export, ["fila", *VALUE_COLUMNS])

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows down building the wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM does not compile longer methods, so Spark should split the code of wide projections.

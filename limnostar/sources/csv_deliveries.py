@@ -22,20 +22,11 @@ logger = logging.getLogger(__name__)
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 
-def file_headers(records: DataFrame) -> DataFrame:
-    """Each file's first non-blank record: its ``header_id``, ``typed`` fields and ``names``."""
-    first = first_per_key(records.where(~is_blank(F.col("texto"))), ["archivo"], ["registro_id"])
-    typed = split_fields(F.regexp_replace("texto", "\\A\ufeff", ""))
-    return first.select(
-        "archivo", F.col("registro_id").alias("header_id"), typed.alias("typed")
-    ).withColumn("names", F.transform("typed", standard_column_name))
-
-
-def header_report(records: DataFrame) -> DataFrame:
+def header_report(headers: DataFrame) -> DataFrame:
     """One row per header field with its standard name, and whether that is known or a repeat."""
     normalized = F.col("normalized")
     return (
-        file_headers(records)
+        _split_headers(headers)
         .select("*", F.posexplode("names").alias("index", "normalized"))
         .select(
             "archivo",
@@ -50,7 +41,8 @@ def header_report(records: DataFrame) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the headers in ``registros_csv`` map to standard names, to spot lost columns."""
-    return header_report(read_table(spark, data_dir, "registros_csv"))
+    records = read_table(spark, data_dir, "registros_csv").where(~is_blank(F.col("texto")))
+    return header_report(first_per_key(records, ["archivo"], ["registro_id"]))
 
 
 class Deliveries:
@@ -64,8 +56,8 @@ class Deliveries:
     def __init__(self, spark: SparkSession, location: str) -> None:
         records = read_records(spark, location)
         self._unclosed = records.unclosed
-        self._layouts = materialize(_layouts(file_headers(records.complete)))
-        self._parsed = materialize(_parse(records.complete, self._layouts))
+        self._layouts = materialize(_layouts(records.headers))
+        self._parsed = materialize(_parse(records.data, self._layouts))
 
     def refused_files(self) -> DataFrame:
         """The files that lack a column without which no star can be built, with the reason."""
@@ -114,6 +106,13 @@ def scan_deliveries(spark: SparkSession, location: str, output: str | None = Non
     )
 
 
+def _split_headers(headers: DataFrame) -> DataFrame:
+    """Each file's ``typed`` header fields and their standard ``names``."""
+    typed = split_fields(F.regexp_replace("texto", "\\A\ufeff", ""))
+    fields = headers.select("archivo", typed.alias("typed"))
+    return fields.withColumn("names", F.transform("typed", standard_column_name))
+
+
 def _layouts(headers: DataFrame) -> DataFrame:
     """Per file: its ``width``, the field index of every known column, and any ``refusal``."""
     refusal = F.when(~F.array_contains("names", "cuc"), "no_campaign_column").when(
@@ -123,17 +122,18 @@ def _layouts(headers: DataFrame) -> DataFrame:
     indexes = F.transform(
         F.lit(list(EXPORT_COLUMNS)), lambda name: (F.array_position("names", name) - 1).cast("int")
     )
-    return headers.withColumns(
-        {"width": F.size("names"), "indexes": indexes, "refusal": refusal}
-    ).drop("typed", "names")
+    return _split_headers(headers).select(
+        "archivo",
+        F.size("names").alias("width"),
+        indexes.alias("indexes"),
+        refusal.alias("refusal"),
+    )
 
 
 def _parse(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """The known columns of every data record; one that is ``too_long`` keeps its text there."""
     widest = layouts.agg(F.max("width")).first()[0] or 0
-    data = lookup(records, layouts, ["archivo"], spread_by="registro_id").where(
-        (F.col("registro_id") > F.col("header_id")) & ~is_blank(F.col("texto"))
-    )
+    data = lookup(records, layouts, ["archivo"], spread_by="registro_id")
     fits = F.array_position("fields", END_MARK).between(1, F.col("width") + 1)
     split = data.withColumn("fields", marked_fields(F.col("texto"), widest))
     arranged = split.withColumn("fields", F.array("fields.*")).select(

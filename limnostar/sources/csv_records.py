@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from limnostar.functions.csv_fields import ends_inside_quotes
+from limnostar.functions.text import is_blank
 from limnostar.sources.scratch import materialize
 from limnostar.sources.text_files import read_lines, relative_path, source_name
 
@@ -21,11 +22,17 @@ _STARTS = {"outside": False, "inside": True}
 
 
 class Records(NamedTuple):
-    """Two tables of ``archivo``, ``registro_id`` (from 1 within the file) and ``texto``."""
+    """Three tables of ``archivo``, ``registro_id`` (from 1 within the file) and ``texto``.
 
-    complete: DataFrame
+    Attributes:
+        headers: Each file's first record that is not blank.
+        data: The records after it that are not blank.
+        unclosed: The single lines of a last record whose quote never closes.
+    """
+
+    headers: DataFrame
+    data: DataFrame
     unclosed: DataFrame
-    """The single lines of a last record whose quote never closes."""
 
 
 def read_records(spark: SparkSession, location: str) -> Records:
@@ -33,61 +40,75 @@ def read_records(spark: SparkSession, location: str) -> Records:
     scanned = materialize(_scan_blocks(read_lines(spark, location)))
     archivo = source_name(relative_path(spark, location, F.col("path")))
     blocks = materialize(_settle_blocks(scanned, archivo))
+    number = F.col("closed_before") + _settled("record")
+    lines = scanned.join(blocks, _BLOCK).select(
+        "archivo",
+        number.alias("registro_id"),
+        "texto",
+        "blank",
+        F.struct("block_number", "line").alias("place"),
+        (number == F.col("header_id")).alias("in_header"),
+        (number <= F.col("closed_in_file")).alias("in_closed"),
+        _settled("whole").alias("whole"),
+    )
 
-    def settled(name: str) -> Column:
-        return _for_start(name, F.col("starts_inside"))
-
-    lines = scanned.join(blocks, _BLOCK).withColumn(
-        "registro_id", F.col("closed_before") + settled("closed") + settled("open").cast("long")
+    # Nearly every line is a data record by itself. The few others are set apart in one pass.
+    is_ordinary = F.col("whole") & (F.col("blank") | ~F.col("in_header"))
+    others = materialize(lines.where(~is_ordinary))
+    joined = _join_lines(others.where("in_closed"))
+    one_line_data = _as_records(lines.where(is_ordinary & ~F.col("blank")))
+    return Records(
+        headers=_as_records(joined.where("in_header")),
+        data=one_line_data.unionByName(_as_records(joined.where(~F.col("in_header")))),
+        unclosed=_as_records(others.where(~F.col("in_closed"))),
     )
-    is_closed = F.col("registro_id") <= F.col("closed_in_file")
-    columns = ["archivo", "registro_id", "texto"]
-    one_line = lines.where(settled("whole")).select(*columns)
-    joined = _join_lines(lines.where(~settled("whole") & is_closed))
-    complete = one_line.unionByName(joined).withColumn("texto", _without_return(F.col("texto")))
-    return Records(complete, lines.where(~is_closed).select(*columns))
 
 
 def _scan_blocks(lines: DataFrame) -> DataFrame:
     """Describe every line for both ways in which its block can start.
 
     ``open_*`` tells whether a quoted field is open after the line, ``whole_*`` whether the line
-    is a record by itself, and ``closed_*`` how many records have ended in the block so far.
+    is a record by itself, and ``record_*`` which record of the block it belongs to.
     """
     in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    steps = lines.withColumns(
-        {
-            f"open_{start}": ends_inside_quotes(F.col("texto"), is_open)
-            for start, is_open in _STARTS.items()
-        }
-    )
-    descriptions = {}
+    effects, descriptions = {}, {"blank": is_blank(F.col("texto"))}
     for start, is_open in _STARTS.items():
+        effects[f"open_{start}"] = ends_inside_quotes(F.col("texto"), is_open)
         open_after = F.col(f"open_{start}")
         open_before = F.lag(open_after, default=is_open).over(in_block)
+        closed_so_far = F.count_if(~open_after).over(_so_far(in_block))
         descriptions[f"whole_{start}"] = ~open_before & ~open_after
-        descriptions[f"closed_{start}"] = F.count_if(~open_after).over(_so_far(in_block))
-    return _chain(steps, in_block).withColumns(descriptions)
+        descriptions[f"record_{start}"] = closed_so_far + open_after.cast("long")
+    return _chain(lines.withColumns(effects), in_block).withColumns(descriptions)
 
 
 def _settle_blocks(scanned: DataFrame, archivo: Column) -> DataFrame:
-    """One row per block: how it starts and how many of its file's records end before it."""
-    in_file = Window.partitionBy("archivo").orderBy(F.length("path"), *_BLOCK)
-    blocks = scanned.groupBy(*_BLOCK).agg(
-        *(F.max_by(f"open_{start}", "line").alias(f"open_{start}") for start in _STARTS),
-        *(F.max(f"closed_{start}").alias(f"closed_{start}") for start in _STARTS),
-    )
-    closed = _for_start("closed", F.col("starts_inside"))
+    """One row per block: how it starts, and where it stands among its file's records."""
+    summaries = []
+    for start in _STARTS:
+        is_open, record = F.col(f"open_{start}"), F.col(f"record_{start}")
+        summaries += [
+            F.max_by(is_open, "line").alias(f"open_{start}"),
+            F.count_if(~is_open).alias(f"closed_{start}"),
+            F.min(F.when(~F.col("blank"), record)).alias(f"first_filled_{start}"),
+        ]
+    blocks = scanned.groupBy(*_BLOCK).agg(*summaries).withColumn("archivo", archivo)
+
+    file = Window.partitionBy("archivo")
+    in_file = file.orderBy(F.length("path"), *_BLOCK)
+    closed = _settled("closed")
     return (
-        _chain(blocks.withColumn("archivo", archivo), in_file)
+        _chain(blocks, in_file)
         .withColumn("starts_inside", F.lag("open_outside", default=False).over(in_file))
+        .withColumn("closed_before", F.sum(closed).over(_so_far(in_file)) - closed)
         .select(
             *_BLOCK,
             "archivo",
             "starts_inside",
+            "closed_before",
             F.row_number().over(in_file).alias("block_number"),
-            (F.sum(closed).over(_so_far(in_file)) - closed).alias("closed_before"),
-            F.sum(closed).over(Window.partitionBy("archivo")).alias("closed_in_file"),
+            F.sum(closed).over(file).alias("closed_in_file"),
+            F.min(F.col("closed_before") + _settled("first_filled")).over(file).alias("header_id"),
         )
     )
 
@@ -114,19 +135,23 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("block_number", "line", "texto")))
-    return lines.groupBy("archivo", "registro_id").agg(
+    in_order = F.sort_array(F.collect_list(F.struct("place", "texto")))
+    return lines.groupBy("archivo", "registro_id", "in_header").agg(
         F.array_join(in_order["texto"], "\n").alias("texto")
     )
 
 
-def _for_start(name: str, starts_inside: Column) -> Column:
-    return F.when(starts_inside, F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
+def _as_records(rows: DataFrame) -> DataFrame:
+    text = F.col("texto")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return rows.select("archivo", "registro_id", without_return.alias("texto"))
 
 
-def _so_far(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _settled(name: str) -> Column:
+    """Of a column's two versions, the one for the way in which the block really starts."""
+    inside, outside = F.col(f"{name}_inside"), F.col(f"{name}_outside")
+    return F.when(F.col("starts_inside"), inside).otherwise(outside)
 
 
-def _without_return(record: Column) -> Column:
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

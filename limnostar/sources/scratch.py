@@ -58,3 +58,12 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     location = scratch_location(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a checkpoint, which keeps partitions and their order."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()

@@ -18,7 +18,8 @@ MOMENTS = [
     datetime(2021, 9, 5, 0, 30, 0, 123456),
     None,
 ]
-NUMBER_CELLS = ["<0,005", "12 mg/L", "0", "-3,5", "7.5", "1e-05", "1.234,5", "ND", ".5", "9" * 400]
+NUMBER_CELLS = ["<0,005", "12 mg/L", "0", "-3,5", "7.5", ".5", "2E3", "1 000"]
+NUMBER_CELLS += ["1e-05", "1.234,5", "ND", "9" * 400]
 EMPTY_CELLS = [None, None, "", "-", " \u2003"]
 DATE_CELLS = ["5/9/2021", "2020-01-01", "31-12-2019 23:59:59", "20210905", "31/02/2021", "-", None]
 

@@ -42,12 +42,12 @@ def test_quoted_line_feeds_survive_any_block_boundary(spark, tmp_path, tiny_bloc
 
 
 def test_records_end_where_a_sequential_reader_ends_them(spark, tmp_path, tiny_blocks):
-    text = "".join(random.Random(5).choices('aa,,""\n', k=6000)) + '\nx",y\n'
-    records = sorted(tuples(read_records(spark, write_files(tmp_path, {"a.csv": text})).complete))
-    assert [number for _, number, _ in records] == list(range(1, len(records) + 1))
-    assert [next(csv.reader([texto])) for _, _, texto in records] == list(
-        csv.reader(io.StringIO(text))
-    )
+    text = "\n" * 300 + "".join(random.Random(5).choices('aa,,""\n', k=6000)) + '\nx",y\n'
+    headers, data, _ = read_records(spark, write_files(tmp_path, {"a.csv": text}))
+    records = tuples(headers) + sorted(tuples(data))
+    assert [(number, next(csv.reader([texto]))) for _, number, texto in records] == [
+        (number, fields) for number, fields in enumerate(csv.reader(io.StringIO(text)), 1) if fields
+    ]
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, output):
@@ -85,7 +85,7 @@ def test_a_file_may_come_in_pieces(spark, tmp_path):
 @pytest.mark.parametrize("pattern", ["a.csv", "*.csv"])
 def test_a_location_may_be_a_file_or_a_glob(spark, tmp_path, pattern):
     folder = write_files(tmp_path, {"a.csv": "cuc", "notes.txt": "ignored"})
-    assert tuples(read_records(spark, f"{folder}/{pattern}").complete) == [("a.csv", 1, "cuc")]
+    assert tuples(read_records(spark, f"{folder}/{pattern}").headers) == [("a.csv", 1, "cuc")]
 
 
 def test_an_unclosed_quote_is_set_aside_line_by_line(spark, tmp_path):

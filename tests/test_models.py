@@ -22,6 +22,7 @@ from limnostar.ml.dataset import (
     label_threshold,
     labelled_splits,
     read_split_rows,
+    split_rows,
 )
 from limnostar.ml.evaluation import evaluate
 from limnostar.ml.features import (
@@ -33,7 +34,12 @@ from limnostar.ml.features import (
     rank_point_types,
     strict_features,
 )
-from limnostar.ml.forest_studies import cross_validate_sizes, forest_importance, forest_later_years
+from limnostar.ml.forest_studies import (
+    cross_validate_sizes,
+    forest_importance,
+    forest_later_years,
+    hold_out_places,
+)
 from limnostar.ml.scoring import (
     load_model,
     save_model,
@@ -44,7 +50,7 @@ from limnostar.ml.scoring import (
 )
 from limnostar.ml.training import ModelSettings, fit_forest, read_training_data
 from limnostar.operators.shaping import literal_table
-from limnostar.schemas import schema_of
+from limnostar.schemas import COORDINATE_COLUMNS, schema_of
 from limnostar.sql_files import duckdb_sql
 from tests.support import (
     assert_matches_sql,
@@ -274,6 +280,17 @@ def test_a_forest_from_earlier_years_predicts_later_ones(spark, medium_data, exp
     assert sum(right) / later.total() > majority_share(high for _, high in later.elements())
 
 
+def test_held_out_places_are_never_trained_on(spark, odd_data):
+    rows = read_split_rows(spark, odd_data)
+    by_place = dicts(split_rows(rows, by=COORDINATE_COLUMNS))
+    train, test = complete(by_place, "train"), complete(by_place, "test")
+    places = [{(row["coord_norte"], row["coord_este"]) for row in side} for side in (train, test)]
+    assert all(places) and places[0].isdisjoint(places[1])
+    result = hold_out_places(rows, SMALL_MODELS).first()
+    assert (result.n_train, result.n_test) == (len(train), len(test))
+    assert result.majority_share >= 0.5 and 0 <= result.accuracy <= 1
+
+
 def test_cross_validation_scores_each_training_row_once_per_size(data):
     stump, deeper = cross_validate_sizes(data, tree_counts=[5], max_depths=[1, 6]).collect()
     assert stump.n_scored == deeper.n_scored == data.labelled.n_train
