@@ -12,15 +12,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnostar.functions.numbers import nan_to_null
 from limnostar.operators.joins import join_null_safe
-from limnostar.operators.shaping import where_present
 from limnostar.sources.scratch import materialize
 
-OCCURRENCES = "occurrences"
+_OCCURRENCES = "occurrences"
 
 
 class Distribution:
-    """How often each value occurs in each group. Null and NaN values are left out.
+    """How often each value occurs in each group. Null and NaN count as rows, not as values.
 
     Building one reads ``rows`` once; every statistic then comes from the stored counts.
 
@@ -37,9 +37,9 @@ class Distribution:
         self._value = value
         columns = [*keys, value, *details]
         self._counts = materialize(
-            where_present(rows, value)
+            rows.withColumn(value, nan_to_null(F.col(value)))
             .groupBy(*columns)
-            .agg(F.count("*").alias(OCCURRENCES))
+            .agg(F.count("*").alias(_OCCURRENCES))
             .repartitionByRange(*columns)
             .withColumn("_slice", F.spark_partition_id())
         )
@@ -47,12 +47,13 @@ class Distribution:
     def count(self, condition: Column | None = None) -> Column:
         """An aggregate: the number of a group's rows, or of those that meet the condition."""
         if condition is None:
-            return F.sum(OCCURRENCES)
-        return F.sum(F.when(condition, F.col(OCCURRENCES)).otherwise(0))
+            return F.sum(_OCCURRENCES)
+        return F.sum(F.when(condition, F.col(_OCCURRENCES)).otherwise(0))
 
     def mean(self) -> Column:
         """An aggregate: the mean of a group's values."""
-        return F.sum(F.col(self._value) * F.col(OCCURRENCES)) / F.sum(OCCURRENCES)
+        value = F.col(self._value)
+        return F.try_divide(F.sum(value * F.col(_OCCURRENCES)), self.count(value.isNotNull()))
 
     def aggregate(self, *aggregates: Column) -> DataFrame:
         """One row per group. Use :meth:`count` and :meth:`mean` wherever repeats matter."""
@@ -62,19 +63,20 @@ class Distribution:
         """Per group of n values, the one at ascending position ``ceil(fraction * n)``."""
         if not 0 < fraction <= 1:
             raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
+        counts = self._counts.where(F.col(self._value).isNotNull())
         group_slice = [*self._keys, "_slice"]
         group = Window.partitionBy(*self._keys)
         before = F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")
         position = F.ceil(F.lit(Decimal(str(fraction))) * F.sum("_size").over(group))
         targets = (
-            self._counts.groupBy(*group_slice)
-            .agg(F.sum(OCCURRENCES).alias("_size"))
+            counts.groupBy(*group_slice)
+            .agg(F.sum(_OCCURRENCES).alias("_size"))
             .withColumn("_position", position.cast("bigint") - before)
             .where(F.col("_position").between(1, F.col("_size")))
         )
-        reached = F.sum(OCCURRENCES).over(Window.partitionBy(*group_slice).orderBy(self._value))
+        reached = F.sum(_OCCURRENCES).over(Window.partitionBy(*group_slice).orderBy(self._value))
         return (
-            join_null_safe(self._counts, targets, group_slice)
+            join_null_safe(counts, targets, group_slice)
             .withColumn("_reached", reached)
             .where(F.col("_reached") >= F.col("_position"))
             .groupBy(*group_slice)

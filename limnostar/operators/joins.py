@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from limnostar.operators.sizing import fits_broadcast
+
 # A key with more than this share of the rows is salted. At most 1 / share keys can have it.
 HOT_KEY_SHARE = 0.002
 
@@ -18,12 +20,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark puts the table's size within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

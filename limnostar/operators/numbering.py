@@ -40,8 +40,3 @@ def number_rows(
 
     number = F.col("_place") + F.get(F.lit(shifts), F.col("_slice"))
     return placed.select(number.alias(name), "*").drop("_slice", "_place")
-
-
-def largest_id(rows: DataFrame, name: str) -> int:
-    """The largest value of an id column, or 0 for an empty table."""
-    return rows.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]

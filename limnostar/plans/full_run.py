@@ -41,7 +41,7 @@ def run_everything(
     _claim_folder(spark, output, (csv_location, run_tag, repr(settings)))
     if not has_json_star(spark, output):
         csv_to_star(spark, csv_location, output)
-    star = load_json_star(spark, output).star
+    star = load_json_star(spark, base=output).star
 
     def comparison() -> DataFrame:
         rows = split_rows(read_table(spark, output, "modelling_table"))

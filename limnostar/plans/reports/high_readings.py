@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnostar.operators.distribution import Distribution
-from limnostar.operators.joins import fits_broadcast, lookup
+from limnostar.operators.joins import lookup
 from limnostar.operators.ranking import top_per_key
 from limnostar.operators.shaping import nans_to_nulls
+from limnostar.operators.sizing import fits_broadcast
 from limnostar.plans.star.joins import RECENT_SINCE, join_star, recent_total_metals, total_metals
 from limnostar.schemas import (
     ANALYTE_AND_TYPE,

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnostar.functions.numbers import nan_to_null
 from limnostar.operators.distribution import Distribution
 from limnostar.operators.shaping import where_present
+from limnostar.operators.sizing import estimated_bytes
 from limnostar.plans.star.joins import (
     RECENT_SINCE,
     join_campaigns,
@@ -30,6 +31,9 @@ SUMMARY_MEASURES = ("promedio", "maximo", "minimo", "mediana")
 SUMMARY_DECIMALS = 6
 REPORTED_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
 
+# One task merges a group's sketches from all scan tasks. Past some thousands of those, the exact
+# median is the better plan, because it spreads each group over the whole cluster.
+_MAX_SKETCHED_BYTES = 2**40
 _ANALYTE_TYPE_AND_UNIT = (*ANALYTE_AND_TYPE, "unidad_medida_parametro")
 
 
@@ -48,10 +52,34 @@ def result_statistics(measurements: DataFrame, keys: Sequence[str] = ANALYTE_AND
     )
 
 
-def summarize_results(measurements: DataFrame, keys: Sequence[str] = ANALYTE_AND_TYPE) -> DataFrame:
-    """:func:`result_statistics` as a report: six decimals, and the largest group first."""
+def exact_result_statistics(
+    measurements: DataFrame, keys: Sequence[str] = ANALYTE_AND_TYPE
+) -> DataFrame:
+    """:func:`result_statistics` of a table, with the exact lower median."""
+    results = Distribution(measurements, keys, "resultado")
+    groups = results.aggregate(results.count().alias("n_registros"), *_mean_and_extremes(results))
+    return results.with_quantile(groups, 0.5, "mediana")
+
+
+def _mean_and_extremes(results: Distribution) -> list[Column]:
+    return [
+        results.mean().alias("promedio"),
+        F.max("resultado").alias("maximo"),
+        F.min("resultado").alias("minimo"),
+    ]
+
+
+def summarize_results(
+    measurements: DataFrame, keys: Sequence[str] = ANALYTE_AND_TYPE, exact: bool = False
+) -> DataFrame:
+    """The statistics per group as a report: six decimals, and the largest group first.
+
+    Very large tables get exact medians even if ``exact`` is not set.
+    """
+    exact = exact or estimated_bytes(measurements) > _MAX_SKETCHED_BYTES
+    statistics = exact_result_statistics if exact else result_statistics
     return (
-        result_statistics(measurements, keys)
+        statistics(measurements, keys)
         .withColumns({name: F.round(name, SUMMARY_DECIMALS) for name in SUMMARY_MEASURES})
         .orderBy(F.desc("n_registros"), *keys)
     )
@@ -64,14 +92,13 @@ def parameter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_units(measurements: DataFrame) -> DataFrame:
     """Exact statistics per analyte, sample type and unit, over the readings with a value."""
-    flagged = measurements.withColumn("below", F.col("signo_parametro") == BELOW_DETECTION_LIMIT)
+    is_below = F.col("signo_parametro") == BELOW_DETECTION_LIMIT
+    flagged = where_present(measurements, "resultado").withColumn("below", is_below)
     results = Distribution(flagged, _ANALYTE_TYPE_AND_UNIT, "resultado", details=["below"])
     groups = results.aggregate(
         results.count().alias("n_registros"),
         results.count(F.col("below")).alias("n_below_limit"),
-        results.mean().alias("promedio"),
-        F.max("resultado").alias("maximo"),
-        F.min("resultado").alias("minimo"),
+        *_mean_and_extremes(results),
     )
     return results.with_quantile(groups, 0.5, "mediana")
 
@@ -103,18 +130,13 @@ def summarize_months(measurements: DataFrame, campaigns: DataFrame) -> DataFrame
     """Total metals per analyte, unit and campaign month, with the median's change on the year."""
     with_period = campaigns.dropna(subset=PERIOD_COLUMNS)
     dated = join_campaigns(total_metals(measurements), with_period, PERIOD_COLUMNS)
-    results = Distribution(dated, [*ANALYTE_AND_UNIT, *PERIOD_COLUMNS], "resultado")
-    months = results.aggregate(
-        results.count().alias("n_registros"),
-        results.mean().alias("promedio"),
-        F.max("resultado").alias("maximo"),
-    )
+    months = exact_result_statistics(dated, [*ANALYTE_AND_UNIT, *PERIOD_COLUMNS]).drop("minimo")
     same_month = Window.partitionBy(*ANALYTE_AND_UNIT, "mes_num").orderBy("anho")
     change = F.when(
         F.lag("anho").over(same_month) + 1 == F.col("anho"),
         F.col("mediana") - F.lag("mediana").over(same_month),
     )
-    return results.with_quantile(months, 0.5, "mediana").withColumn("change_on_year", change)
+    return months.withColumn("change_on_year", change)
 
 
 def monthly_metals(spark: SparkSession, data_dir: str) -> DataFrame:

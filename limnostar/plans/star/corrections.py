@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnostar.operators.fingerprint import fingerprint
-from limnostar.operators.joins import fits_broadcast, join_null_safe
+from limnostar.operators.joins import join_null_safe
 from limnostar.operators.ranking import last_per_key
 from limnostar.operators.shaping import nans_to_nulls
+from limnostar.operators.sizing import fits_broadcast
 from limnostar.plans.export.cleaning import clean_readings
 from limnostar.plans.star.build import LOCATED_READING, attach_point_ids, distinct_locations
 from limnostar.plans.star.store import StarStore
@@ -52,8 +53,8 @@ class CurrentReadings:
             return load
         with scratch_scope(export.sparkSession):
             readings = materialize(clean_readings(export, ["fila", *LOCATED_READING]))
-            self._store.add_points(load, distinct_locations(readings, "fila"))
-            keyed = attach_point_ids(readings, self._store.points.read(), "fila")
+            points = self._store.add_points(load, distinct_locations(readings, "fila"))
+            keyed = attach_point_ids(readings, points, "fila")
             incoming = last_per_key(
                 keyed.select("fila", *READING_KEY, *READING_VALUE), READING_KEY, ["fila"]
             )

@@ -6,31 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from limnostar.operators.fingerprint import fingerprint
 from limnostar.operators.joins import join_null_safe
-from limnostar.operators.numbering import largest_id
 from limnostar.operators.shaping import nans_to_nulls
 from limnostar.plans.star.build import (
     campaign_dimension,
     distinct_locations,
     export_locations,
     fact_table,
-    location_ids,
     number_points,
     number_readings,
 )
 from limnostar.schemas import CAMPAIGNS, LOCATION_COLUMNS, MEASUREMENTS, POINTS
 from limnostar.sources.incremental import AppendTable
-from limnostar.sources.scratch import scratch_location, scratch_scope
+from limnostar.sources.scratch import materialize, scratch_location, scratch_scope
 from limnostar.sources.tables import Star, read_star, read_table
 
 logger = logging.getLogger(__name__)
 
 
-def unknown_points(locations: DataFrame, points: DataFrame) -> DataFrame:
-    """Points for the distinct locations that ``points`` lacks, numbered after its largest id."""
-    unknown = join_null_safe(locations, location_ids(points), LOCATION_COLUMNS, "left_anti")
-    return number_points(unknown, after=largest_id(points, "point_id"))
-
-
 class StarStore:
     """The tables ``puntos``, ``campanas`` and ``mediciones`` in a folder.
 
@@ -52,10 +44,20 @@ class StarStore:
         for table, rows in zip((self.points, self.campaigns, self.measurements), star):
             table.initialize(nans_to_nulls(rows))
 
-    def add_points(self, load: str, locations: DataFrame) -> None:
-        """Add a point for each of the distinct locations that is not stored yet."""
-        if not self.points.has_load(load):
-            self.points.append(load, unknown_points(locations, self.points.read()))
+    def add_points(self, load: str, locations: DataFrame) -> DataFrame:
+        """Add a point for each distinct location not stored yet; return the locations' points.
+
+        The stored dimension is scanned once, and later steps see only the points they need.
+        """
+        locations = materialize(locations)
+        stored = nans_to_nulls(self.points.read())
+        known = materialize(join_null_safe(stored, locations, LOCATION_COLUMNS, "left_semi"))
+        if self.points.has_load(load):
+            return known
+        unknown = join_null_safe(locations, known, LOCATION_COLUMNS, "left_anti")
+        added = number_points(unknown, after=self.points.last_id("point_id"))
+        self.points.append(load, added)
+        return known.unionByName(added)
 
     def add_campaigns(self, load: str, campaigns: DataFrame) -> None:
         """Add the campaigns whose id is not stored yet; stored ones win every disagreement."""
@@ -74,11 +76,10 @@ class StarStore:
             logger.info("export %s is already loaded", load)
             return load
         with scratch_scope(export.sparkSession):
-            last_id = largest_id(self.measurements.read(), "measurement_id")
-            readings = number_readings(export, after=last_id)
-            self.add_points(load, distinct_locations(readings, "measurement_id"))
+            readings = number_readings(export, after=self.measurements.last_id("measurement_id"))
+            points = self.add_points(load, distinct_locations(readings, "measurement_id"))
             self.add_campaigns(load, campaign_dimension(export))
-            self.measurements.append(load, fact_table(readings, self.points.read()))
+            self.measurements.append(load, fact_table(readings, points))
         return load
 
 

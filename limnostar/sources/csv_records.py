@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from limnostar.functions.csv_fields import ends_inside_quotes
 from limnostar.functions.text import is_blank
+from limnostar.operators.sizing import fits_broadcast
 from limnostar.sources.scratch import materialize
 from limnostar.sources.text_files import read_lines, relative_path, source_name
 
 _BLOCK = ["path", "block"]
 # The two ways a stretch of lines can start, and whether a quoted field is open then.
 _STARTS = {"outside": False, "inside": True}
+# Short rows for 250 TB in blocks of 128 MB. Broadcasting them spares shuffling all the lines.
+_MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 class Records(NamedTuple):
@@ -40,8 +43,10 @@ def read_records(spark: SparkSession, location: str) -> Records:
     scanned = materialize(_scan_blocks(read_lines(spark, location)))
     archivo = source_name(relative_path(spark, location, F.col("path")))
     blocks = materialize(_settle_blocks(scanned, archivo))
+    if not fits_broadcast(blocks) and blocks.count() <= _MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
     number = F.col("closed_before") + _settled("record")
-    lines = scanned.join(blocks, _BLOCK).select(
+    lines = scanned.join(blocks, "block_id").select(
         "archivo",
         number.alias("registro_id"),
         "texto",
@@ -71,7 +76,8 @@ def _scan_blocks(lines: DataFrame) -> DataFrame:
     is a record by itself, and ``record_*`` which record of the block it belongs to.
     """
     in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    effects, descriptions = {}, {"blank": is_blank(F.col("texto"))}
+    effects = {}
+    descriptions = {"block_id": F.min("line").over(in_block), "blank": is_blank(F.col("texto"))}
     for start, is_open in _STARTS.items():
         effects[f"open_{start}"] = ends_inside_quotes(F.col("texto"), is_open)
         open_after = F.col(f"open_{start}")
@@ -92,7 +98,7 @@ def _settle_blocks(scanned: DataFrame, archivo: Column) -> DataFrame:
             F.count_if(~is_open).alias(f"closed_{start}"),
             F.min(F.when(~F.col("blank"), record)).alias(f"first_filled_{start}"),
         ]
-    blocks = scanned.groupBy(*_BLOCK).agg(*summaries).withColumn("archivo", archivo)
+    blocks = scanned.groupBy(*_BLOCK, "block_id").agg(*summaries).withColumn("archivo", archivo)
 
     file = Window.partitionBy("archivo")
     in_file = file.orderBy(F.length("path"), *_BLOCK)
@@ -102,7 +108,7 @@ def _settle_blocks(scanned: DataFrame, archivo: Column) -> DataFrame:
         .withColumn("starts_inside", F.lag("open_outside", default=False).over(in_file))
         .withColumn("closed_before", F.sum(closed).over(_so_far(in_file)) - closed)
         .select(
-            *_BLOCK,
+            "block_id",
             "archivo",
             "starts_inside",
             "closed_before",

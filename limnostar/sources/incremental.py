@@ -86,6 +86,17 @@ class AppendTable(_LoadedTable):
         """All rows."""
         return self._read(self._loads())
 
+    def last_id(self, column: str) -> int:
+        """The largest value of an id that rises from load to load, or 0 without rows.
+
+        Only the newest load that has rows is read.
+        """
+        for load in reversed(self._loads()):
+            largest = self._read([load]).agg(F.max(column)).first()[0]
+            if largest is not None:
+                return largest
+        return 0
+
     def read_marking(self, load: str) -> DataFrame:
         """All rows, with ``is_new`` true for those that the named load added."""
         loads = self._loads()

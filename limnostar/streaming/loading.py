@@ -71,8 +71,8 @@ class StarLoadJob(StreamingJob):
         return clean_readings(stream, ["fila", *LOCATED_READING])
 
     def store(self, batch: DataFrame, load: str) -> None:
-        self.star.add_points(load, distinct_locations(batch, "fila"))
-        self.facts.append(load, attach_point_ids(batch, self.star.points.read(), "fila"))
+        points = self.star.add_points(load, distinct_locations(batch, "fila"))
+        self.facts.append(load, attach_point_ids(batch, points, "fila"))
 
     def read(self) -> DataFrame:
         located = lookup(self.facts.read(), self.star.points.read(), ["point_id"], spread_by="fila")

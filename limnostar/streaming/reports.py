@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnostar.functions.numbers import nan_to_null
-from limnostar.plans.reports.high_readings import TOP_READINGS, highest_readings, keep_highest
+from limnostar.plans.reports.high_readings import (
+    TOP_READINGS,
+    TOP_SIZE,
+    highest_readings,
+    keep_highest,
+)
 from limnostar.plans.reports.summaries import SUMMARY_MEASURES, result_statistics
 from limnostar.plans.star.joins import total_metals
 from limnostar.schemas import ANALYTE_AND_TYPE, MEASUREMENT_CONTENT, schema_of
@@ -59,8 +64,12 @@ class TopReadingsJob(StreamingJob):
         )
 
     def store(self, batch: DataFrame, load: str) -> None:
+        listed = self.top.read()
+        n_listed, lowest = listed.agg(F.count("*"), F.min("resultado")).first()
+        if n_listed == TOP_SIZE:
+            batch = batch.where(F.col("resultado") >= lowest)
         contenders = highest_readings(Star(self._points, self._campaigns, batch))
-        self.top.replace(load, keep_highest(self.top.read().unionByName(contenders)))
+        self.top.replace(load, keep_highest(listed.unionByName(contenders)))
 
     def read(self) -> DataFrame:
         return keep_highest(self.top.read())

@@ -18,7 +18,9 @@ from limnostar.plans.reports.high_readings import top_readings
 from limnostar.plans.reports.summaries import (
     REPORTED_QUANTILES,
     approx_analyte_quantiles,
+    exact_result_statistics,
     parameter_summary,
+    summarize_results,
 )
 from limnostar.plans.star.joins import joined_measurements
 from limnostar.schemas import ANALYTE_AND_TYPE, ANALYTE_AND_UNIT
@@ -26,6 +28,7 @@ from limnostar.sources.tables import read_star
 from limnostar.sql_files import duckdb_sql
 from tests.odd_rows import odd_tables
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     dicts,
     make_table,
@@ -83,10 +86,16 @@ def test_the_summary_is_within_its_tolerances(spark, beyond_sketch_size):
         assert rank_distance(group, row["mediana"], len(group) / 2) <= len(group) / 10_000 + 1
 
 
-def test_the_summary_rounds_halves_away_from_zero(spark, tmp_path):
+def test_exact_statistics_count_rows_without_a_value(spark, beyond_sketch_size):
+    summary = exact_result_statistics(read_star(spark, beyond_sketch_size).measurements)
+    assert_matches_sql(summary, beyond_sketch_size, duckdb_sql("exact_parameter_summary"))
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_the_summary_rounds_halves_away_from_zero(spark, exact):
     groups = {"halves": [-0.0000025, 0.0000025], "no values": [None]}
-    folder = write_tables(tmp_path, mediciones=metal_readings(groups))
-    assert tuples(parameter_summary(spark, folder).drop("tipo_muestra")) == [
+    measurements = make_table(spark, "mediciones", metal_readings(groups))
+    assert tuples(summarize_results(measurements, exact=exact).drop("tipo_muestra")) == [
         ("halves", 2, 0.0, 0.000003, -0.000003, -0.000003),
         ("no values", 1, None, None, None, None),
     ]

@@ -70,6 +70,14 @@ def test_a_load_is_appended_once(spark, output):
     assert len(stored_rows(output, "pairs")) == 2
 
 
+def test_the_last_id_skips_empty_loads(spark, output):
+    table = AppendTable(spark, output, "pairs", PAIRS)
+    assert table.last_id("value") == 0
+    table.append("filled", pairs(spark, ("a", -7), ("b", -9)))
+    table.append("empty", pairs(spark, ("c", 1)).limit(0))
+    assert table.last_id("value") == -7
+
+
 def test_a_load_name_cannot_leave_its_table(spark, output):
     with pytest.raises(ValueError, match="load name"):
         AppendTable(spark, output, "pairs", PAIRS).append("../other", pairs(spark, ("a", 1)))
