@@ -16,7 +16,8 @@ from limnostar.plans.reports.ad_hoc import sql_over_views
 from limnostar.plans.star.etl import csv_to_star
 from limnostar.plans.star.store import StarStore
 from limnostar.session import create_session
-from limnostar.sources.csv_deliveries import read_export
+from limnostar.sources.csv_deliveries import header_report, read_export
+from limnostar.sources.csv_records import read_records
 from limnostar.sources.json_lines import infer_fields
 from limnostar.sources.json_star import JSON_TABLES, load_json_star
 from limnostar.sources.outputs import store_table
@@ -45,6 +46,12 @@ def _full_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_everything(spark, args.csv, args.output, args.run_tag, _model_settings(args))
 
 
+def _headers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show how the headers of CSV deliveries are understood, the ignored ones first."""
+    report = header_report(read_records(spark, args.csv).headers)
+    return report.orderBy(report.is_known & ~report.is_repeat, "archivo", "posicion")
+
+
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store CSV deliveries as a data folder's raw export, lecturas."""
     export = read_export(spark, args.csv, args.data_dir)
@@ -89,7 +96,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _model_settings(args: argparse.Namespace) -> ModelSettings:
-    return ModelSettings(n_trees=args.trees, max_depth=args.depth, max_iterations=args.iterations)
+    return ModelSettings(
+        max_iterations=args.iterations,
+        n_trees=args.trees,
+        max_depth=args.depth,
+        merge_equal_rows=args.merge_equal_rows,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("etl", _etl, "csv", "output")
     _add_model_options(add("full-run", _full_run, "csv", "output"))
+    add("headers", _headers, "csv")
     add("import-csv", _import_csv, "csv", "data_dir")
     add("import-json", _import_json, "base", "data_dir")
     add("infer-json", _infer_json, "base")
@@ -125,6 +138,9 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.n_trees)
     parser.add_argument("--depth", type=int, default=DEFAULT_SETTINGS.max_depth)
     parser.add_argument("--iterations", type=int, default=DEFAULT_SETTINGS.max_iterations)
+    parser.add_argument(
+        "--merge-equal-rows", action="store_true", help="fit the forest on weighted distinct rows"
+    )
 
 
 def _add_jobs(parser: argparse.ArgumentParser) -> None:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 END_MARK = "\ufdd0"
 # The parser's second escape character cannot be switched off, and by default it swallows NULs.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": "\ufdd1"}
+# The parser fails the job at 20,480 fields, so longer records have theirs counted first.
+_SURELY_PARSABLE_BYTES = 20_000
 
 # A quote opens a quoted stretch only at the start of a field, and is doubled inside one.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_NEXT_FIELD = rf"\G({_FIELD}),"
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
@@ -24,10 +27,14 @@ def marked_fields(record: Column, max_fields: int) -> Column:
     """A struct of the record's fields, then ``END_MARK``, then nulls.
 
     Spark's parser treats too few and too many fields alike. The mark's place tells how many
-    there were, and it is missing if there were more than ``max_fields``.
+    there were, and there is no mark if there were more than ``max_fields``.
     """
     schema = ", ".join(f"field_{index} string" for index in range(max_fields + 1))
-    return F.from_csv(F.concat(record, F.lit(f",{END_MARK}")), schema, _DOUBLED_QUOTES)
+    marked = F.concat(record, F.lit(f",{END_MARK}"))
+    is_safe = (F.octet_length(record) < _SURELY_PARSABLE_BYTES) | (
+        F.regexp_count(marked, F.lit(_NEXT_FIELD)) <= max_fields
+    )
+    return F.when(is_safe, F.from_csv(marked, schema, _DOUBLED_QUOTES))
 
 
 def split_fields(record: Column) -> Column:
@@ -38,5 +45,5 @@ def split_fields(record: Column) -> Column:
         single = F.replace(inner, F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), single).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     return F.transform(fields, unquote)

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -13,6 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnostar.ml.dataset import (
     PREDICTORS,
@@ -24,7 +25,7 @@ from limnostar.ml.dataset import (
     read_split_rows,
 )
 from limnostar.ml.features import FeatureOptions, FeatureSteps, fit_feature_steps
-from limnostar.sources.scratch import pin_partitions
+from limnostar.sources.scratch import materialize, pin_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -41,13 +42,20 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The sizes of the multilayer perceptron and of the random forest."""
+    """The sizes of the multilayer perceptron and of the random forest.
+
+    Attributes:
+        merge_equal_rows: Fit the forest on one weighted row per distinct vector and label. All
+            readings of a sample share their predictors, so this saves most of the time and
+            memory. But trees then draw such readings together, not singly, so it is off by default.
+    """
 
     hidden_layers: tuple[int, ...] = (16, 8)
     max_iterations: int = 80
     block_size: int = 128
     n_trees: int = 200
     max_depth: int = 10
+    merge_equal_rows: bool = False
     seed: int = SEED
 
 
@@ -81,13 +89,8 @@ def prepare(labelled: LabelledRows, options: FeatureOptions) -> TrainingData:
         raise NoTrainingRows("no training row has both a year and a month")
     rows = labelled.rows
     steps = fit_feature_steps(rows, options)
-    # Bootstrap draws follow row order. Fixing it lets a lost task redraw the very same sample,
-    # and with like rows side by side a tree visits the same node many times running.
-    train = (
-        rows.where(is_training())
-        .repartition(_training_tasks(rows.sparkSession, labelled.n_train), "measurement_id")
-        .sortWithinPartitions(*PREDICTORS, "measurement_id")
-    )
+    # With like rows side by side, a tree visits the same node many times running.
+    train = _arrange_for_training(rows.where(is_training()), labelled.n_train, PREDICTORS)
     vectors = steps.transform(train).select("measurement_id", "q75", "label", "features")
     return TrainingData(
         labelled,
@@ -97,9 +100,11 @@ def prepare(labelled: LabelledRows, options: FeatureOptions) -> TrainingData:
     )
 
 
-def _training_tasks(spark: SparkSession, n_rows: int) -> int:
-    busy = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
-    return max(busy, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+def _arrange_for_training(rows: DataFrame, n_rows: int, order: Sequence[str] = ()) -> DataFrame:
+    """Even tasks in a fixed row order, which the bootstrap draws follow, so that runs repeat."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, "measurement_id").sortWithinPartitions(*order, "measurement_id")
 
 
 def read_training_data(spark: SparkSession, folder: str, options: FeatureOptions) -> TrainingData:
@@ -123,14 +128,26 @@ def fit_forest(
     data: TrainingData, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> RandomForestClassificationModel:
     """Fit the random forest on the training vectors."""
-    return RandomForestClassifier(
+    forest = RandomForestClassifier(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
         # Remembering each row's node gives the same trees without shipping and walking them
         # at every level. MLlib checkpoints that state in the session's checkpoint folder.
         cacheNodeIds=True,
-    ).fit(data.train)
+    )
+    if settings.merge_equal_rows:
+        return forest.setWeightCol("weight").fit(_merge_equal_rows(data.train))
+    return forest.fit(data.train)
+
+
+def _merge_equal_rows(train: DataFrame) -> DataFrame:
+    merged = materialize(
+        train.groupBy("features", "label").agg(
+            F.count("*").alias("weight"), F.min("measurement_id").alias("measurement_id")
+        )
+    )
+    return pin_partitions(_arrange_for_training(merged, merged.count()))
 
 
 CLASSIFIERS: dict[str, Callable[[TrainingData, ModelSettings], Model]] = {

@@ -10,6 +10,8 @@ from limnostar.schemas import TABLE_SCHEMAS
 from limnostar.session import temporary_settings
 from limnostar.sources.scratch import materialize, scratch_scope
 
+# A long backlog is taken in several batches, so that a failure repeats only one of them.
+BYTES_PER_BATCH = 2**40
 # For state that grows with the data: keep it on disk, and checkpoint only what changed.
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +28,8 @@ def stream_table(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A plain path must be a folder. A glob also matches a table that is a single file.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 

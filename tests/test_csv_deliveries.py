@@ -95,3 +95,10 @@ def test_an_unclosed_quote_is_set_aside_line_by_line(spark, tmp_path):
         ('"cut', "unclosed_quote"),
         ("off", "unclosed_quote"),
     ]
+
+
+def test_very_long_and_very_wide_records_do_not_fail_the_job(spark, tmp_path):
+    text = "\n".join(["cuc,rs", "," * 30_000, 'c,"' + "," * 30_000 + '"'])
+    deliveries = Deliveries(spark, write_files(tmp_path, {"a.csv": text}))
+    assert tuples(deliveries.rows().select("cuc", "rs")) == [("c", "," * 30_000)]
+    assert tuples(deliveries.rejected_records().select("registro_id")) == [(2,)]

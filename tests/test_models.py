@@ -242,6 +242,11 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, medium_data, data, outp
     assert_same_rows(dicts(score(load_model(output), unprepared)), dicts(score(forest, data.test)))
 
 
+def test_a_forest_learns_from_merged_rows_too(data):
+    forest = fit_forest(data, ModelSettings(n_trees=20, merge_equal_rows=True))
+    assert gain_over_majority(dicts(score(forest, data.test))) >= 0.02
+
+
 def test_the_measures_agree_with_mllib(data):
     predictions = fit_forest(data, SMALL_MODELS).transform(data.test)
     measured = evaluate(predictions).first()
