@@ -21,7 +21,7 @@ from limnostar.sources.csv_records import read_records
 from limnostar.sources.json_lines import infer_fields
 from limnostar.sources.json_star import JSON_TABLES, load_json_star
 from limnostar.sources.outputs import store_table
-from limnostar.sources.tables import has_table, read_table
+from limnostar.sources.tables import read_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,10 +60,11 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _import_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Start a data folder's star from one stored as JSON Lines."""
-    if has_table(spark, args.data_dir, "mediciones"):
+    store = StarStore(spark, args.data_dir)
+    if store.measurements.is_started():
         raise SystemExit(f"{args.data_dir} already holds a star")
     loaded = load_json_star(spark, args.base, args.data_dir)
-    StarStore(spark, args.data_dir).initialize(loaded.star)
+    store.initialize(loaded.star)
     return loaded.counts
 
 

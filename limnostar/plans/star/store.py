@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from limnostar.operators.fingerprint import fingerprint
-from limnostar.operators.joins import join_null_safe
+from limnostar.operators.joins import join_null_safe, lookup
 from limnostar.operators.shaping import nans_to_nulls
 from limnostar.plans.star.build import (
     campaign_dimension,
     distinct_locations,
     export_locations,
     fact_table,
+    location_ids,
     number_points,
     number_readings,
 )
@@ -50,8 +51,15 @@ class StarStore:
         The stored dimension is scanned once, and later steps see only the points they need.
         """
         locations = materialize(locations)
-        stored = nans_to_nulls(self.points.read())
-        known = materialize(join_null_safe(stored, locations, LOCATION_COLUMNS, "left_semi"))
+        matches = lookup(
+            nans_to_nulls(self.points.read()),
+            locations,
+            LOCATION_COLUMNS,
+            spread_by="point_id",
+            how="left_semi",
+            null_safe=True,
+        )
+        known = materialize(location_ids(matches))
         if self.points.has_load(load):
             return known
         unknown = join_null_safe(locations, known, LOCATION_COLUMNS, "left_anti")

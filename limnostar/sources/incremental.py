@@ -41,9 +41,13 @@ class _LoadedTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Give a table without loads its first content; leave any other as it is."""
-        if not self._loads():
+        if not self.is_started():
             self._write("initial", rows)
 
+    def is_started(self) -> bool:
+        """Whether any load has been stored."""
+        return bool(self._loads())
+
     def has_load(self, load: str) -> bool:
         """Whether a load of that name has been stored."""
         return any(stored.name == load for stored in self._loads())

@@ -72,9 +72,11 @@ def infer_fields(spark: SparkSession, base: str) -> DataFrame:
     Gives ``archivo``, ``campo``, ``tipo`` and ``n_present``, the lines where the field is not
     null. Whole and other numbers together make ``double``; any other mixture makes ``string``.
     """
+    # Rejected records lie beside the JSON tables as Parquet.
+    lines = read_lines(spark, base).where(~F.col("path").endswith(".parquet"))
     # Read as a map of text, "12" and 12 would look alike, so every JSON string gets a mark.
     marked = F.regexp_replace("texto", _STRING_LITERAL, f'"{_TEXT_MARK}$1"')
-    objects = _with_object(read_lines(spark, base), marked, MapType(StringType(), StringType()))
+    objects = _with_object(lines, marked, MapType(StringType(), StringType()))
     # Lines come in a few shapes, so these are counted before being cut into their fields.
     shapes = objects.groupBy(
         "path",

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnostar.functions.numbers import nan_to_null
+from limnostar.operators.joins import join_null_safe
+from limnostar.operators.shaping import nans_to_nulls
 from limnostar.plans.reports.high_readings import (
     TOP_READINGS,
     TOP_SIZE,
@@ -79,7 +80,8 @@ class DailyCountsJob(StreamingJob):
     """Upserts ``daily_readings``: how many rows, and how many different ones, each day has.
 
     Results and their repeats come years late and none may be dropped, so there is no watermark.
-    The state holds every different reading once, on disk and spread evenly by its content.
+    The state holds every different reading once, on disk and spread evenly by its content. It is
+    an aggregate because ``dropDuplicates`` would send all copies of a reading to one task.
     """
 
     name = "daily_readings"
@@ -91,19 +93,27 @@ class DailyCountsJob(StreamingJob):
         self.counts = UpsertTable(spark, output, self.name, _DAILY_COUNTS, _DAY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # The state compares bytes, and adding zero turns -0.0 into 0.0.
-        value = nan_to_null(F.col("resultado")) + 0.0
-        received = stream.withColumn("resultado", value).select(*MEASUREMENT_CONTENT)
-        tagged = received.withColumn("is_first", F.lit(False)).unionByName(
-            received.dropDuplicates().withColumn("is_first", F.lit(True))
-        )
-        return tagged.groupBy(F.col("fecha_pto").cast("date").alias("dia"), "tipo_muestra").agg(
-            F.count_if(~F.col("is_first")).alias("n_received"),
-            F.count_if("is_first").alias("n_distinct"),
+        # Every row is counted twice: under its content, and under null for its day as a whole.
+        content = F.explode(F.array(F.struct(*MEASUREMENT_CONTENT), F.lit(None))).alias("content")
+        day = F.col("fecha_pto").cast("date").alias("dia")
+        # In a stream this is the time of the batch, and a replayed batch keeps its time.
+        batch_time = F.current_timestamp().alias("batch_time")
+        is_new = F.col("content").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
+        return (
+            nans_to_nulls(stream)
+            .select(day, "tipo_muestra", batch_time, content)
+            .groupBy(*_DAY, "content")
+            .agg(F.count("*").alias("n_so_far"), is_new.alias("is_new"))
+            .drop("content")
         )
 
     def store(self, batch: DataFrame, load: str) -> None:
-        self.counts.upsert(load, batch)
+        days = batch.groupBy(*_DAY).agg(
+            F.max("n_so_far").alias("n_received"), F.count_if("is_new").alias("n_new")
+        )
+        updated = join_null_safe(days, self.counts.read().drop("n_received"), _DAY, "left")
+        n_distinct = F.coalesce("n_distinct", F.lit(0)) + F.col("n_new")
+        self.counts.upsert(load, updated.withColumn("n_distinct", n_distinct))
 
     def read(self) -> DataFrame:
         return self.counts.read()
