@@ -20,3 +20,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
             if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
                 jobs[name] = function
     return dict(sorted(jobs.items()))
+
+
+def job_options(job: Callable[..., DataFrame]) -> dict[str, str | int | None]:
+    """The defaults of a job's optional parameters that take text, a whole number or a flag."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if isinstance(p.default, str | int | None)}

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from limnostar.catalog import find_jobs
+from limnostar.catalog import find_jobs, job_options
 from limnostar.ml.comparison import DEFAULT_RUN_TAG, compare_models, record_comparison
 from limnostar.ml.training import DEFAULT_SETTINGS, ModelSettings
 from limnostar.plans.audits.profile import count_rows, row_counts
@@ -92,7 +92,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the named jobs on a data folder."""
-    options = {"output": args.output} if "output" in args else {}
+    options = {name: getattr(args, name) for name in job_options(args.job)}
     return args.job(spark, args.data_dir, **options)
 
 
@@ -151,5 +151,10 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         subparser = jobs.add_parser(name, help=summary, description=inspect.getdoc(job))
         subparser.set_defaults(job=job)
         subparser.add_argument("data_dir")
-        if "output" in inspect.signature(job).parameters:
-            subparser.add_argument("--output", help="where to keep the tables that the job stores")
+        for option, default in job_options(job).items():
+            flag = f"--{option.replace('_', '-')}"
+            if default is False:
+                subparser.add_argument(flag, action="store_true")
+            else:
+                parse = int if isinstance(default, int) else str
+                subparser.add_argument(flag, type=parse, default=default)

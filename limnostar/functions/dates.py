@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from limnostar.functions.text import WHITE_SPACE, fold, strip
+from limnostar.functions.text import SPACE_CLASS, fold, strip
 
 # Spanish month names, with both spellings of September.
 MONTH_NUMBERS = {
@@ -26,7 +26,7 @@ MONTH_NUMBERS = {
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _DAY = rf"(?:\d\d?/\d\d?/{_YEAR}|\d\d?-\d\d?-{_YEAR}|{_YEAR}-\d\d-\d\d)"
 _TIME = r"[ T]\d\d?:\d\d(?::\d\d)?"
-_PADDING = f"[{WHITE_SPACE}]*"
+_PADDING = f"[{SPACE_CLASS}]*"
 _TYPED_DATE = rf"\A{_PADDING}(?:{_DAY}(?:{_TIME})?|{_YEAR}\d\d\d\d){_PADDING}\z"
 # Groups 1 to 3 hold a date that starts with its day, 4 to 6 one that starts with its year.
 _DATE_PARTS = rf"\A\D*(?:(\d\d?)[/-](\d\d?)[/-](\d+)|(\d\d\d\d)-?(\d\d)-?(\d\d))({_TIME})?\D*"

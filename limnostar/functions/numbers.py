@@ -10,7 +10,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from limnostar.functions.text import WHITE_SPACE
+from limnostar.functions.text import SPACE_CLASS
 
 # At least one digit, at most one minus sign ahead of all digits, at most one decimal mark.
 # Matching this first spares the cast an exception for every placeholder cell.
@@ -36,7 +36,7 @@ def holds_fraction(cell: Column) -> Column:
 
 def has_scattered_digits(cell: Column) -> Column:
     """Whether a letter or symbol stands between digits, which cleaning would run together."""
-    return cell.rlike(rf"[0-9][.,{WHITE_SPACE}]*+[^0-9.,{WHITE_SPACE}][^0-9]*+[0-9]")
+    return cell.rlike(rf"[0-9][.,{SPACE_CLASS}]*+[^0-9.,{SPACE_CLASS}][^0-9]*+[0-9]")
 
 
 def parse_decimal(cell: Column) -> Column:
@@ -46,6 +46,7 @@ def parse_decimal(cell: Column) -> Column:
 
 def parse_whole(cell: Column) -> Column:
     """The cell's number as a bigint; null, never truncated, for a fraction or an overflow."""
+    # The sign, a zero and the digits before the point, so that ".0" is a numeral too.
     digits = F.regexp_replace(_numeral(cell), r"\A(-?)0*([0-9]*).*", "$10$2")
     return F.when(cell.rlike(_ONE_NUMBER) & ~cell.rlike(_FRACTION), digits.try_cast("bigint"))
 

@@ -9,6 +9,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The same characters, for use between the brackets of a regular expression.
+SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 # What laboratories type into a cell that has no content.
 PLACEHOLDERS = ("", "-")
 
@@ -23,7 +25,7 @@ def strip(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or holds nothing but white space."""
-    return ~text.rlike(f"[^{WHITE_SPACE}]")
+    return ~text.rlike(f"[^{SPACE_CLASS}]")
 
 
 def parse_text(cell: Column) -> Column:

@@ -35,12 +35,12 @@ class Distribution:
     ) -> None:
         self._keys = list(keys)
         self._value = value
-        columns = [*keys, value, *details]
         self._counts = materialize(
             rows.withColumn(value, nan_to_null(F.col(value)))
-            .groupBy(*columns)
+            .groupBy(*keys, value, *details)
             .agg(F.count("*").alias(_OCCURRENCES))
-            .repartitionByRange(*columns)
+            # The order of the groups is irrelevant, and hashes compare faster than texts.
+            .repartitionByRange(F.xxhash64(*keys), value, *details)
             .withColumn("_slice", F.spark_partition_id())
         )
 
@@ -63,12 +63,15 @@ class Distribution:
         """Per group of n values, the one at ascending position ``ceil(fraction * n)``."""
         if not 0 < fraction <= 1:
             raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
-        counts = self._counts.where(F.col(self._value).isNotNull())
-        group_slice = [*self._keys, "_slice"]
-        group = Window.partitionBy(*self._keys)
+        # As one struct the keys match on nulls too, so the join and the search share a shuffle.
+        counts = self._counts.where(F.col(self._value).isNotNull()).select(
+            F.struct(*self._keys).alias("_group"), "_slice", self._value, _OCCURRENCES
+        )
+        group_slice = ["_slice", "_group"]
+        group = Window.partitionBy("_group")
         before = F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")
         position = F.ceil(F.lit(Decimal(str(fraction))) * F.sum("_size").over(group))
-        targets = (
+        targets = materialize(
             counts.groupBy(*group_slice)
             .agg(F.sum(_OCCURRENCES).alias("_size"))
             .withColumn("_position", position.cast("bigint") - before)
@@ -76,12 +79,12 @@ class Distribution:
         )
         reached = F.sum(_OCCURRENCES).over(Window.partitionBy(*group_slice).orderBy(self._value))
         return (
-            join_null_safe(counts, targets, group_slice)
+            counts.join(targets, group_slice)
             .withColumn("_reached", reached)
             .where(F.col("_reached") >= F.col("_position"))
             .groupBy(*group_slice)
             .agg(F.min(self._value).alias(name))
-            .drop("_slice")
+            .select("_group.*", name)
         )
 
     def with_quantile(self, groups: DataFrame, fraction: float, name: str) -> DataFrame:

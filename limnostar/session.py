@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM does not compile longer methods, so Spark should split the code of wide projections.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With more groups than this, a task sorts its rows before sketching them, at twice the cost.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Iterative and multi-step jobs meet the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

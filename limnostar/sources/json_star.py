@@ -87,9 +87,9 @@ def convert_measurements(spark: SparkSession, base: str, output: str | None = No
     return store_table(_accepted(lines), output, "mediciones")
 
 
-def export_star_json(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Write the star as JSON Lines under ``base``; return each line with its table and key."""
-    base = base or scratch_location(spark)
+def export_star_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the star as JSON Lines under ``output``; return each line with its table and key."""
+    base = output or scratch_location(spark)
     write_json_star(read_star(spark, data_dir), base)
     return union_all(
         read_lines(spark, json_location(base, table)).select(

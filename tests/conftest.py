@@ -13,7 +13,12 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving at midnight shows up any accidental conversion of dates.
         "spark.sql.session.timeZone": "America/Santiago",
+        # The plan tests read whole lists of pushed filters.
         "spark.sql.maxMetadataStringLength": "1000",
+        # The history of thousands of small queries would otherwise fill the default heap.
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "100",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -17,6 +17,7 @@ from limnostar.functions.text import (
     WHITE_SPACE,
     fill_blank,
     fold,
+    is_blank,
     parse_text,
     standard_column_name,
 )
@@ -36,6 +37,11 @@ def test_white_space_is_all_that_unicode_calls_so():
     assert set(WHITE_SPACE) == {c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()}
 
 
+def test_blank_text_is_made_of_that_white_space(spark):
+    characters = [chr(code) for code in range(0x3100)]
+    assert apply_to_cells(spark, is_blank, characters) == [c in WHITE_SPACE for c in characters]
+
+
 def test_text_is_stripped_and_placeholders_become_null(spark):
     kept = {cell: cell for cell in ("--", "A-1", "NA", "a  b", "\u200bx", "x\ufeff", "e\u0301")}
     stripped = {" Río ": "Río", "\tx": "x", "x\n": "x", f"{WHITE_SPACE}é{WHITE_SPACE}": "é"}

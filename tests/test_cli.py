@@ -32,6 +32,11 @@ def test_deliveries_become_a_star_that_grows_and_answers_questions(spark, tmp_pa
         main(["import-json", f"{tmp_path}/json", data])
 
 
+def test_a_job_takes_its_options_as_flags(spark, odd_data, output):
+    main(["--save", output, "run", "preview_readings", odd_data, "--size", "3"])
+    assert pq.read_table(output).num_rows == 3
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

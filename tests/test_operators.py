@@ -98,6 +98,16 @@ def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark, as_if_large, h
     assert max(tasks.values()) < 0.25 * tasks.total()
 
 
+def test_numbers_and_salts_survive_the_loss_of_all_shuffle_files(spark, as_if_large):
+    numbered = number_rows(skewed_rows(spark, 4), ["id"], "number")
+    joined = lookup(numbered, spark.range(1001).toDF("key"), ["key"], spread_by="id")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = sorted(tuples(placed))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(tuples(placed)) == before
+
+
 def test_a_small_table_is_broadcast_without_salt(spark):
     joined = lookup(skewed_rows(spark, 4), spark.range(9).toDF("key"), ["key"], spread_by="id")
     plan = final_plan(joined)
