@@ -36,6 +36,9 @@ FOREST = "RandomForest"
 # those of a scan. Below the lower bound, scheduling costs more than a further task gains.
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 200_000
+# A large group of equal rows is merged into several weighted shares rather than one.
+_ROWS_PER_SHARE = 50
+_MAX_SHARES = 100
 # Declaring both classes spares MLlib a pass, and holds even if training meets only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -45,9 +48,10 @@ class ModelSettings:
     """The sizes of the multilayer perceptron and of the random forest.
 
     Attributes:
-        merge_equal_rows: Fit the forest on one weighted row per distinct vector and label. All
-            readings of a sample share their predictors, so this saves most of the time and
-            memory. But trees then draw such readings together, not singly, so it is off by default.
+        merge_above_rows: With more training rows than this, the forest is fitted on weighted
+            distinct rows. All readings of a sample share their predictors, so that takes about a
+            tenth of the time and memory. Every row still counts, but a tree's bootstrap then draws
+            equal rows together instead of one by one.
     """
 
     hidden_layers: tuple[int, ...] = (16, 8)
@@ -55,7 +59,7 @@ class ModelSettings:
     block_size: int = 128
     n_trees: int = 200
     max_depth: int = 10
-    merge_equal_rows: bool = False
+    merge_above_rows: int = 1_000_000
     seed: int = SEED
 
 
@@ -136,18 +140,22 @@ def fit_forest(
         # at every level. MLlib checkpoints that state in the session's checkpoint folder.
         cacheNodeIds=True,
     )
-    if settings.merge_equal_rows:
+    if data.labelled.n_train > settings.merge_above_rows:
         return forest.setWeightCol("weight").fit(_merge_equal_rows(data.train))
     return forest.fit(data.train)
 
 
 def _merge_equal_rows(train: DataFrame) -> DataFrame:
-    merged = materialize(
-        train.groupBy("features", "label").agg(
-            F.count("*").alias("weight"), F.min("measurement_id").alias("measurement_id")
-        )
+    groups = train.groupBy("features", "label").agg(
+        F.count("*").alias("size"), F.min("measurement_id").alias("measurement_id")
     )
-    return pin_partitions(_arrange_for_training(merged, merged.count()))
+    # As one row, a busy station's whole class would be missing from a third of the trees.
+    n_shares = F.least(F.ceil(F.col("size") / _ROWS_PER_SHARE), F.lit(_MAX_SHARES)).cast("int")
+    weights = F.explode(F.array_repeat(F.col("size") / n_shares, n_shares))
+    merged = materialize(groups.withColumn("weight", weights))
+    n_rows = merged.count()
+    logger.info("fitting the forest on %d weighted rows", n_rows)
+    return pin_partitions(_arrange_for_training(merged, n_rows))
 
 
 CLASSIFIERS: dict[str, Callable[[TrainingData, ModelSettings], Model]] = {

@@ -48,7 +48,7 @@ from limnostar.ml.scoring import (
     score_forest,
     score_new_readings,
 )
-from limnostar.ml.training import ModelSettings, fit_forest, read_training_data
+from limnostar.ml.training import ModelSettings, fit_forest, prepare, read_training_data
 from limnostar.operators.shaping import literal_table
 from limnostar.schemas import COORDINATE_COLUMNS, schema_of
 from limnostar.sql_files import duckdb_sql
@@ -243,10 +243,18 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, medium_data, data, outp
 
 
 def test_a_forest_learns_from_merged_rows_too(data):
-    forest = fit_forest(data, ModelSettings(n_trees=20, merge_equal_rows=True))
+    forest = fit_forest(data, ModelSettings(n_trees=20, merge_above_rows=0))
     assert gain_over_majority(dicts(score(forest, data.test))) >= 0.02
 
 
+def test_merging_keeps_the_class_shares_of_a_dominant_station(spark):
+    station = tiny_rows(spark, ("train", "Río", 2020.0))
+    rows = station.withColumn("measurement_id", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    data = prepare(label_rows(rows.withColumn("resultado", rows.measurement_id * 1.0)), LENIENT)
+    forest = fit_forest(data, ModelSettings(merge_above_rows=0))
+    assert score(forest, data.train).first().probability == pytest.approx([0.75, 0.25], abs=0.01)
+
+
 def test_the_measures_agree_with_mllib(data):
     predictions = fit_forest(data, SMALL_MODELS).transform(data.test)
     measured = evaluate(predictions).first()
