@@ -9,6 +9,8 @@ from limnostar.operators.sizing import fits_broadcast
 
 # A key with more than this share of the rows is salted. At most 1 / share keys can have it.
 HOT_KEY_SHARE = 0.002
+# Salts reach partitions by hash, so it takes several per partition to fill all of them.
+_SALTS_PER_PARTITION = 4
 
 
 def join_null_safe(
@@ -47,14 +49,7 @@ def lookup(
     keys = list(keys)
     if not fits_broadcast(table):
         hot_hashes = _hot_key_hashes(rows if keys_from is None else keys_from, keys)
-        is_hot = F.xxhash64(*keys).isin(hot_hashes)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-        rows = rows.withColumn(
-            "_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-        )
-        table = table.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        )
+        rows, table = _with_salt(rows, table, keys, hot_hashes, spread_by)
         keys.append("_salt")
     joined = join_null_safe(rows, table, keys, how) if null_safe else rows.join(table, keys, how)
     return joined.drop("_salt")
@@ -63,3 +58,17 @@ def lookup(
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
     return hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
+
+
+def _with_salt(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot_hashes: list[int], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    # Equal keys of different types hash differently, so both sides hash them in the rows' types.
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    is_hot = F.xxhash64(*typed_keys).isin(hot_hashes)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1)
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
+    )

@@ -90,6 +90,12 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how, null_safe):
     assert fingerprint(salted) == fingerprint(plain)
 
 
+@pytest.mark.parametrize("key_type", ["int", "double"])
+def test_hot_keys_match_although_the_table_types_them_differently(spark, as_if_large, key_type):
+    names = spark.range(1001).select(F.col("id").cast(key_type).alias("key"))
+    assert lookup(skewed_rows(spark, 4), names, ["key"], spread_by="id").count() == 20_000
+
+
 @pytest.mark.parametrize("hot_key", [4, None])
 def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark, as_if_large, hot_key):
     names = spark.range(1001).toDF("key")
