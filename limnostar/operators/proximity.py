@@ -90,7 +90,7 @@ def _linked_cells(pairs: DataFrame, members: DataFrame, side: float, radius: flo
     while True:
         pairs = materialize(pairs.where(_squared_gap() <= radius**2))
         links.append(pairs.where(_squared_distance() <= radius**2).select(*_CELL_PAIR).distinct())
-        unsettled = pairs.join(links[-1], _CELL_PAIR, "left_anti")
+        unsettled = materialize(pairs.join(links[-1], _CELL_PAIR, "left_anti"))
         if unsettled.isEmpty():
             return union_all(links).toDF("a", "b")
         pairs = _refine(unsettled, members, side)
@@ -99,7 +99,9 @@ def _linked_cells(pairs: DataFrame, members: DataFrame, side: float, radius: flo
 
 def _refine(pairs: DataFrame, members: DataFrame, side: float) -> DataFrame:
     """Replace both boxes of each pair by the boxes of their occupied smaller squares."""
-    parts = members.groupBy(
+    cells = pairs.select(F.explode(F.array(*_CELL_PAIR)).alias("cell")).distinct()
+    concerned = lookup(members, cells, ["cell"], spread_by="id", how="left_semi")
+    parts = concerned.groupBy(
         "cell", _square(side).alias("square"), _square(side / _ZOOM).alias("part")
     ).agg(_box())
     for end in ("a", "b"):
