@@ -77,9 +77,7 @@ def fit_feature_steps(rows: DataFrame, options: FeatureOptions) -> FeatureSteps:
     if options.unseen_slot:
         indicators.append("tipo_punto unseen")
 
-    stages = [
-        StringIndexerModel.from_labels(point_types, "tipo_punto", "tipo_punto_idx", "keep"),
-    ]
+    stages = [StringIndexerModel.from_labels(point_types, "tipo_punto", "tipo_punto_idx", "keep")]
     inputs = list(NUMERIC_PREDICTORS)
     if indicators:
         encoder = OneHotEncoder(inputCol="tipo_punto_idx", outputCol="indicators")

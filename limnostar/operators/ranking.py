@@ -1,4 +1,4 @@
-"""Picking rows by their rank within a key. Every map task thins its rows before the shuffle."""
+"""Picking rows by their rank. Every map task thins its rows before the shuffle."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,6 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def first_rows(rows: DataFrame, order: str, size: int) -> DataFrame:
+    """The ``size`` rows that come first in a column without nulls.
+
+    The cut-off is found in that column alone, so the other columns of a wide table are read
+    only where its statistics allow such rows.
+    """
+    cutoff = rows.select(order).orderBy(order).limit(size).agg(F.max(order)).first()[0]
+    return rows.where(F.col(order) <= F.lit(cutoff)).orderBy(order).limit(size)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row, nulls included, that comes first in ``order`` for each key."""
     return _one_per_key(rows, keys, order, F.min_by)

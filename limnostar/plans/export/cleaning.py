@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from limnostar.functions.dates import parse_date, parse_month
 from limnostar.functions.numbers import holds_fraction, holds_number, parse_decimal, parse_whole
 from limnostar.functions.text import parse_text
+from limnostar.operators.ranking import first_rows
 from limnostar.operators.shaping import add_missing_columns
 from limnostar.schemas import (
     DATE_COLUMNS,
@@ -99,7 +100,7 @@ def count_fractions(export: DataFrame) -> dict[str, int]:
 
 def preview_readings(spark: SparkSession, data_dir: str, size: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of the export in its own order, untouched."""
-    return read_table(spark, data_dir, "lecturas").orderBy("fila").limit(size)
+    return first_rows(read_table(spark, data_dir, "lecturas"), "fila", size)
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
