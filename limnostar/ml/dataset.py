@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from limnostar.functions.numbers import is_present
 from limnostar.functions.text import fill_blank
 from limnostar.operators.distribution import Distribution
-from limnostar.operators.joins import lookup
+from limnostar.operators.joins import HotKeys, lookup
 from limnostar.operators.shaping import where_present, with_all_labels
 from limnostar.plans.reports.high_readings import HIGH_QUANTILE
 from limnostar.plans.star.joins import join_star, total_metals
@@ -219,7 +219,7 @@ def explain_losses(star: Star) -> DataFrame:
     dated = F.col("anho").isNotNull() & F.col("mes_num").isNotNull()
     points = star.points.select("point_id", located.alias("located"))
     campaigns = star.campaigns.select("campaign_id", dated.alias("dated"))
-    options = {"how": "left", "keys_from": star.measurements}
+    options = {"how": "left", "hot_keys": HotKeys(star.measurements, ["point_id"], ["campaign_id"])}
     visits = lookup(visits, points, ["point_id"], spread_by="campaign_id", **options)
     visits = lookup(visits, campaigns, ["campaign_id"], spread_by="point_id", **options)
 

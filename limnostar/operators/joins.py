@@ -1,16 +1,59 @@
 """Joins for tables in which keys may be null and one key may hold much of the data."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnostar.operators.sizing import fits_broadcast
+from limnostar.operators.sizing import fits_broadcast, shuffle_partitions
 
-# A key with more than this share of the rows is salted. At most 1 / share keys can have it.
-HOT_KEY_SHARE = 0.002
-# Salts reach partitions by hash, so it takes several per partition to fill all of them.
+# Salts reach partitions by hash, so it takes several per partition to fill all of them evenly.
 _SALTS_PER_PARTITION = 4
+# Fewer rows than this are not worth a copy of their table row.
+_MIN_ROWS_PER_SALT = 16
+
+
+class HotKeys:
+    """The keys that would crowd a partition, with as many salts for each as its rows call for.
+
+    A key is hot when it holds more than half of a shuffle partition's fair share of the rows, so
+    there are fewer than two per partition. All ``key_sets`` are counted in one pass over the
+    rows, which runs when a join first needs the answer.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self._rows = rows
+        self._key_sets = [tuple(keys) for keys in key_sets]
+
+    def salts(self, keys: Sequence[str]) -> Column:
+        """The number of salts of a row's key, which is 1 unless the key is hot."""
+        # Equal keys of different types hash differently, so they are hashed in the counted types.
+        typed_keys = [F.col(key).try_cast(self._rows.schema[key].dataType) for key in keys]
+        n_salts = F.lit(1)
+        for count, hashes in self._hashes_by_salts[self._key_sets.index(tuple(keys))].items():
+            n_salts = F.when(F.xxhash64(*typed_keys).isin(hashes), count).otherwise(n_salts)
+        return n_salts
+
+    @cached_property
+    def _hashes_by_salts(self) -> list[dict[int, list[int]]]:
+        hashes = F.array(*(F.xxhash64(*keys) for keys in self._key_sets))
+        sizes = (
+            self._rows.select(F.posexplode(hashes).alias("key_set", "key_hash"))
+            .groupBy("key_set", "key_hash")
+            .agg(F.count("*").alias("size"))
+        )
+        n_rows = sizes.agg(F.sum("size")).scalar() / len(self._key_sets)
+        all_salts = shuffle_partitions(self._rows.sparkSession) * _SALTS_PER_PARTITION
+        needed = F.col("size") / F.greatest(n_rows / all_salts, F.lit(_MIN_ROWS_PER_SALT))
+        # Powers of two keep the expression short, however many keys are hot.
+        hot = sizes.select("key_set", "key_hash", F.ceil(F.log2(needed)).alias("doublings"))
+
+        found = [defaultdict(list) for _ in self._key_sets]
+        for key_set, key_hash, doublings in hot.where(F.col("doublings") > 1).collect():
+            found[key_set][2**doublings].append(key_hash)
+        return found
 
 
 def join_null_safe(
@@ -30,45 +73,27 @@ def lookup(
     spread_by: str,
     how: str = "inner",
     null_safe: bool = False,
-    keys_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key, however skewed the rows are.
 
     A table within the session's broadcast threshold is left for Spark to broadcast. A larger
-    one is joined by shuffle, with the rows of each hot key salted across all partitions and
-    only the table rows of those keys copied to meet them.
+    one is joined by shuffle: the rows of each hot key are salted in proportion to their number,
+    and only the table rows of those keys are copied to meet them.
 
     Args:
         spread_by: A column of ``rows`` that varies within a key, ideally an id. The salt comes
             from it rather than from chance, so a retried task sends every row the same way.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         null_safe: Whether a null key matches a null key.
-        keys_from: A cheaper table to find the hot keys in when ``rows`` is costly to compute.
-            It affects the balance of the join only, never its result.
+        hot_keys: Counts to share between joins, or taken from a cheaper table than ``rows``.
+            They affect the balance of the join only, never its result.
     """
     keys = list(keys)
     if not fits_broadcast(table):
-        hot_hashes = _hot_key_hashes(rows if keys_from is None else keys_from, keys)
-        rows, table = _with_salt(rows, table, keys, hot_hashes, spread_by)
+        n_salts = (hot_keys or HotKeys(rows, keys)).salts(keys)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         keys.append("_salt")
     joined = join_null_safe(rows, table, keys, how) if null_safe else rows.join(table, keys, how)
     return joined.drop("_salt")
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    return hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-
-
-def _with_salt(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot_hashes: list[int], spread_by: str
-) -> tuple[DataFrame, DataFrame]:
-    # Equal keys of different types hash differently, so both sides hash them in the rows' types.
-    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    is_hot = F.xxhash64(*typed_keys).isin(hot_hashes)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1)
-    return (
-        rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
-    )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnostar.operators.joins import lookup
+from limnostar.operators.joins import HotKeys, lookup
 from limnostar.operators.shaping import nans_to_nulls, where_present
 from limnostar.schemas import CAMPAIGNS, LOCATION_COLUMNS, TOTAL_METALS
 from limnostar.sources.outputs import store_table
@@ -41,12 +41,20 @@ def recent_total_metals(star: Star, since: int = RECENT_SINCE) -> Star:
 
 
 def join_campaigns(
-    measurements: DataFrame, campaigns: DataFrame, columns: Sequence[str], null_safe: bool = False
+    measurements: DataFrame,
+    campaigns: DataFrame,
+    columns: Sequence[str],
+    null_safe: bool = False,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """The measurements whose campaign exists, with the named columns of that campaign."""
-    narrow = campaigns.select("campaign_id", *columns)
     return lookup(
-        measurements, narrow, ["campaign_id"], spread_by="measurement_id", null_safe=null_safe
+        measurements,
+        campaigns.select("campaign_id", *columns),
+        ["campaign_id"],
+        spread_by="measurement_id",
+        null_safe=null_safe,
+        hot_keys=hot_keys,
     )
 
 
@@ -61,13 +69,16 @@ def join_star(
     A null ``campaign_id`` matches nothing, unless ``keep_null_campaign`` lets it match the
     dimension row that stands for readings without a campaign.
     """
-    dated = join_campaigns(star.measurements, star.campaigns, campaign_columns, keep_null_campaign)
+    hot_keys = HotKeys(star.measurements, ["campaign_id"], ["point_id"])
+    dated = join_campaigns(
+        star.measurements, star.campaigns, campaign_columns, keep_null_campaign, hot_keys
+    )
     located = lookup(
         dated,
         star.points.select("point_id", *point_columns),
         ["point_id"],
         spread_by="measurement_id",
-        keys_from=star.measurements,
+        hot_keys=hot_keys,
     )
     return located.select(*star.measurements.columns, *point_columns, *campaign_columns)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from limnostar.operators.components import connected_components
 from limnostar.operators.distribution import Distribution
 from limnostar.operators.fingerprint import fingerprint
-from limnostar.operators.joins import join_null_safe, lookup
+from limnostar.operators.joins import HotKeys, join_null_safe, lookup
 from limnostar.operators.numbering import number_rows
 from limnostar.operators.proximity import cluster_nearby
 from limnostar.operators.ranking import first_per_key, last_per_key, top_per_key
@@ -104,6 +104,14 @@ def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark, as_if_large, h
     assert max(tasks.values()) < 0.25 * tasks.total()
 
 
+def test_only_hot_keys_are_copied_and_larger_ones_more_often(spark):
+    row = F.col("id")
+    key = F.when(row < 10_000, -1).when(row < 12_000, -2).otherwise(row % 100)
+    n_salts = HotKeys(spark.range(20_000).select(key.alias("key")), ["key"]).salts(["key"])
+    copies = dict(tuples(spark.range(-2, 100).toDF("key").select("key", n_salts)))
+    assert copies == {-1: 16, -2: 4, **dict.fromkeys(range(100), 1)}
+
+
 def test_numbers_and_salts_survive_the_loss_of_all_shuffle_files(spark, as_if_large):
     numbered = number_rows(skewed_rows(spark, 4), ["id"], "number")
     joined = lookup(numbered, spark.range(1001).toDF("key"), ["key"], spread_by="id")
