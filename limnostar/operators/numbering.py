@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnostar.sources.scratch import materialize
@@ -15,11 +15,12 @@ def number_rows(
     after: int = 0,
     columns: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
-    """Add a first column ``name`` that counts from ``after + 1`` along a unique ``order``.
+    """Add a first column ``name`` that counts from ``after + 1`` along ``order``.
 
     The rows are sorted into consecutive slices and numbered within each. Shifting every slice
-    by the size of those before it closes the gaps, and takes one number per shuffle partition.
-    The slices are stored first, so the numbers hold however often they are read.
+    by the size of those before it closes the gaps; the shifts are a table with one row per
+    shuffle partition. The slices are stored first, so the numbers hold however often they are
+    read. Rows that tie in ``order`` get their numbers in any order.
 
     ``columns`` selects what the result holds besides the number. A sort reads its input twice,
     whereas these expressions are evaluated once, so costly ones belong here.
@@ -30,13 +31,11 @@ def number_rows(
         .select(*columns)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    slices = sorted(placed.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
-
-    shifts = [0] * (slices[-1]["_slice"] + 1 if slices else 1)
-    next_number = after + 1
-    for index, first_place, size in slices:
-        shifts[index] = next_number - first_place
-        next_number += size
-
-    number = F.col("_place") + F.get(F.lit(shifts), F.col("_slice"))
-    return placed.select(number.alias(name), "*").drop("_slice", "_place")
+    slices = placed.groupBy("_slice").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
+    rows_before = F.sum("n").over(Window.orderBy("_slice")) - F.col("n")
+    shift = rows_before + (after + 1) - F.col("first")
+    shifts = materialize(slices.select("_slice", shift.alias("_shift")))
+
+    number = F.col("_place") + F.col("_shift")
+    numbered = placed.join(shifts, "_slice").select(number.alias(name), *placed.columns)
+    return numbered.drop("_slice", "_place")
