@@ -3,25 +3,33 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import limnostar
+# The subpackages that work on the monitoring tables.
+_JOB_PACKAGES = ("sources", "plans", "ml", "streaming")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The package's jobs by name, so that a new one needs no registration."""
+    """The monitoring jobs by name, so that a new one needs no registration."""
     jobs = {}
-    for found in pkgutil.walk_packages(limnostar.__path__, f"{limnostar.__name__}."):
-        module = importlib.import_module(found.name)
+    for module in _job_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(function).parameters)
-            if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
+            if function.__module__ == module.__name__ and parameters[:2] == ["spark", "data_dir"]:
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"limnostar.{name}")
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)
+
+
 def job_options(job: Callable[..., DataFrame]) -> dict[str, str | int | None]:
     """The defaults of a job's optional parameters that take text, a whole number or a flag."""
     parameters = inspect.signature(job).parameters.values()

@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,15 @@ from limnostar.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the edges ``a``-``b`` with a ``component``, one of its nodes.
+    """Label every ``node`` of the edges ``a``-``b`` with a ``component``, one of its nodes."""
+    rest, merges = contract(edges, max_edges=0)
+    if not merges:
+        return rest.toDF("node", "component")
+    return expand(merges[-1], merges[:-1])
+
+
+def contract(edges: DataFrame, max_edges: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Merge linked nodes until at most ``max_edges`` are left; gives those and each step's merges.
 
     Each step merges every node into whichever of itself and its neighbours has the lowest hash.
     That shrinks the graph by a constant factor on average, whatever its shape, so even a long
@@ -16,13 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("a", "b").distinct())
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > max_edges:
         merges.append(materialize(_choose_merges(edges, step=len(merges))))
         edges = materialize(_apply_merges(edges, merges[-1]))
-    if not merges:
-        return edges.toDF("node", "component")
+    return edges, merges
+
 
-    labels = merges.pop()
+def expand(labels: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
+    """Hand the labels of a contracted graph down to the nodes that were merged into it."""
     for merge in reversed(merges):
         labels = materialize(relabel(merge, "component", labels, spread_by="node"))
     return labels

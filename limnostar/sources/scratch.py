@@ -8,9 +8,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from limnostar.session import temporary_settings
 from limnostar.sources.filesystem import TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,12 +53,14 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """Compute the rows once into shared Parquet and return them with their lineage cut.
 
     Unlike a cache this survives the loss of executors, and readers get column pruning, filter
-    pushdown and a true size for choosing a join. The result belongs to ``session``, by default
-    that of the rows.
+    pushdown and a true size for choosing a join. The shuffle files that led to the rows are
+    freed at once, so a job of many steps needs the disk of its largest one. The result belongs
+    to ``session``, by default that of the rows.
     """
     spark = session or rows.sparkSession
     location = scratch_location(spark)
-    rows.write.parquet(location)
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
