@@ -101,7 +101,7 @@ def _model_settings(args: argparse.Namespace) -> ModelSettings:
         max_iterations=args.iterations,
         n_trees=args.trees,
         max_depth=args.depth,
-        merge_above_rows=args.merge_above_rows,
+        max_training_rows=args.max_training_rows,
     )
 
 
@@ -139,7 +139,7 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.n_trees)
     parser.add_argument("--depth", type=int, default=DEFAULT_SETTINGS.max_depth)
     parser.add_argument("--iterations", type=int, default=DEFAULT_SETTINGS.max_iterations)
-    parser.add_argument("--merge-above-rows", type=int, default=DEFAULT_SETTINGS.merge_above_rows)
+    parser.add_argument("--max-training-rows", type=int, help="fit on a sample of at most so many")
 
 
 def _add_jobs(parser: argparse.ArgumentParser) -> None:

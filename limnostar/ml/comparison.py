@@ -84,7 +84,7 @@ def compare_classifiers(
         try:
             labelled = label_rows(rows)
             started = perf_counter()
-            data = prepare(labelled, LENIENT)
+            data = prepare(labelled, LENIENT, settings)
             prep_sec = perf_counter() - started
         except NoTrainingRows as error:
             logger.warning("no models to compare: %s", error)

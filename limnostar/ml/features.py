@@ -25,9 +25,6 @@ from limnostar.sources.scratch import materialize, scratch_location
 
 logger = logging.getLogger(__name__)
 
-# Every point type becomes a slot of every vector, and the fitted steps hold the list of them.
-MAX_POINT_TYPES = 10_000
-
 _SCALES = schema_of(slot="long", feature="string", mean="double", std="double")
 
 
@@ -92,11 +89,9 @@ def fit_feature_steps(rows: DataFrame, options: FeatureOptions) -> FeatureSteps:
 
 
 def _point_types_by_frequency(train: DataFrame) -> list[str]:
+    """One entry per indicator. The list is part of the fitted steps, however long it is."""
     counts = train.groupBy("tipo_punto").count().orderBy(F.desc("count"), "tipo_punto")
-    ranked = counts.take(MAX_POINT_TYPES + 1)
-    if len(ranked) > MAX_POINT_TYPES:
-        raise ValueError(f"over {MAX_POINT_TYPES} point types: too many for one indicator each")
-    return [row.tipo_punto for row in ranked]
+    return [row.tipo_punto for row in counts.collect()]
 
 
 def _scaling_rows(train: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def backtest_forest(
         labelled = label_rows(rows.where(is_complete()).withColumn("split", side), exact=True)
     except NoTrainingRows:
         return empty_table(rows.sparkSession, _BACKTEST)
-    data = prepare(labelled, LENIENT)
+    data = prepare(labelled, LENIENT, settings)
     years = evaluate(fit_forest(data, settings).transform(data.test), ["anho", "q75"])
     return years.withColumns(
         {
@@ -106,7 +106,7 @@ def hold_out_places(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS)
     A split by row puts readings of the same sample on both sides, so a forest can do well on it
     by remembering places. ``majority_share`` is the accuracy of always guessing one class.
     """
-    data = prepare(label_rows(split_rows(rows, by=COORDINATE_COLUMNS)), LENIENT)
+    data = prepare(label_rows(split_rows(rows, by=COORDINATE_COLUMNS)), LENIENT, settings)
     n_majority = F.greatest(F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp"))
     return evaluate(fit_forest(data, settings).transform(data.test)).select(
         F.lit(data.labelled.n_train).cast("bigint").alias("n_train"),

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -20,12 +20,14 @@ from limnostar.ml.dataset import (
     SEED,
     LabelledRows,
     NoTrainingRows,
+    is_complete,
     is_training,
     label_rows,
     read_split_rows,
 )
 from limnostar.ml.features import FeatureOptions, FeatureSteps, fit_feature_steps
-from limnostar.sources.scratch import materialize, pin_partitions
+from limnostar.operators.sampling import bounded_sample
+from limnostar.sources.scratch import pin_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -36,9 +38,6 @@ FOREST = "RandomForest"
 # those of a scan. Below the lower bound, scheduling costs more than a further task gains.
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 200_000
-# A large group of equal rows is merged into several weighted shares rather than one.
-_ROWS_PER_SHARE = 50
-_MAX_SHARES = 100
 # Declaring both classes spares MLlib a pass, and holds even if training meets only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -48,10 +47,8 @@ class ModelSettings:
     """The sizes of the multilayer perceptron and of the random forest.
 
     Attributes:
-        merge_above_rows: With more training rows than this, the forest is fitted on weighted
-            distinct rows. All readings of a sample share their predictors, so that takes about a
-            tenth of the time and memory. Every row still counts, but a tree's bootstrap then draws
-            equal rows together instead of one by one.
+        max_training_rows: If set, the classifiers are fitted on at most so many training rows,
+            drawn by a hash of their id. Counts, threshold, scales and scoring use all rows.
     """
 
     hidden_layers: tuple[int, ...] = (16, 8)
@@ -59,7 +56,7 @@ class ModelSettings:
     block_size: int = 128
     n_trees: int = 200
     max_depth: int = 10
-    merge_above_rows: int = 1_000_000
+    max_training_rows: int | None = None
     seed: int = SEED
 
 
@@ -81,7 +78,9 @@ class TrainingData:
         return len(self.steps.slot_names)
 
 
-def prepare(labelled: LabelledRows, options: FeatureOptions) -> TrainingData:
+def prepare(
+    labelled: LabelledRows, options: FeatureOptions, settings: ModelSettings = DEFAULT_SETTINGS
+) -> TrainingData:
     """Fit the feature steps on the training side and apply them to both sides.
 
     Raises:
@@ -93,8 +92,11 @@ def prepare(labelled: LabelledRows, options: FeatureOptions) -> TrainingData:
         raise NoTrainingRows("no training row has both a year and a month")
     rows = labelled.rows
     steps = fit_feature_steps(rows, options)
-    # With like rows side by side, a tree visits the same node many times running.
-    train = _arrange_for_training(rows.where(is_training()), labelled.n_train, PREDICTORS)
+    train, n_train = rows.where(is_training() & is_complete()), labelled.n_train
+    if settings.max_training_rows:
+        n_train = min(n_train, settings.max_training_rows)
+        train = bounded_sample(train, F.xxhash64("measurement_id", F.lit(settings.seed)), n_train)
+    train = _arrange_for_training(train, n_train)
     vectors = steps.transform(train).select("measurement_id", "q75", "label", "features")
     return TrainingData(
         labelled,
@@ -104,11 +106,13 @@ def prepare(labelled: LabelledRows, options: FeatureOptions) -> TrainingData:
     )
 
 
-def _arrange_for_training(rows: DataFrame, n_rows: int, order: Sequence[str] = ()) -> DataFrame:
+def _arrange_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
     """Even tasks in a fixed row order, which the bootstrap draws follow, so that runs repeat."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, "measurement_id").sortWithinPartitions(*order, "measurement_id")
+    # With like rows side by side, a tree visits the same node many times running.
+    order = [*PREDICTORS, "measurement_id"]
+    return rows.repartition(tasks, "measurement_id").sortWithinPartitions(*order)
 
 
 def read_training_data(spark: SparkSession, folder: str, options: FeatureOptions) -> TrainingData:
@@ -132,30 +136,14 @@ def fit_forest(
     data: TrainingData, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> RandomForestClassificationModel:
     """Fit the random forest on the training vectors."""
-    forest = RandomForestClassifier(
+    return RandomForestClassifier(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
         # Remembering each row's node gives the same trees without shipping and walking them
         # at every level. MLlib checkpoints that state in the session's checkpoint folder.
         cacheNodeIds=True,
-    )
-    if data.labelled.n_train > settings.merge_above_rows:
-        return forest.setWeightCol("weight").fit(_merge_equal_rows(data.train))
-    return forest.fit(data.train)
-
-
-def _merge_equal_rows(train: DataFrame) -> DataFrame:
-    groups = train.groupBy("features", "label").agg(
-        F.count("*").alias("size"), F.min("measurement_id").alias("measurement_id")
-    )
-    # As one row, a busy station's whole class would be missing from a third of the trees.
-    n_shares = F.least(F.ceil(F.col("size") / _ROWS_PER_SHARE), F.lit(_MAX_SHARES)).cast("int")
-    weights = F.explode(F.array_repeat(F.col("size") / n_shares, n_shares))
-    merged = materialize(groups.withColumn("weight", weights))
-    n_rows = merged.count()
-    logger.info("fitting the forest on %d weighted rows", n_rows)
-    return pin_partitions(_arrange_for_training(merged, n_rows))
+    ).fit(data.train)
 
 
 CLASSIFIERS: dict[str, Callable[[TrainingData, ModelSettings], Model]] = {

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from limnostar.functions.numbers import nan_to_null
 from limnostar.operators.distribution import Distribution
 from limnostar.operators.shaping import where_present
-from limnostar.operators.sizing import estimated_bytes
 from limnostar.plans.star.joins import (
     RECENT_SINCE,
     join_campaigns,
@@ -31,9 +30,6 @@ SUMMARY_MEASURES = ("promedio", "maximo", "minimo", "mediana")
 SUMMARY_DECIMALS = 6
 REPORTED_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
 
-# One task merges a group's sketches from all scan tasks. Past some thousands of those, the exact
-# median is the better plan, because it spreads each group over the whole cluster.
-_MAX_SKETCHED_BYTES = 2**40
 _ANALYTE_TYPE_AND_UNIT = (*ANALYTE_AND_TYPE, "unidad_medida_parametro")
 
 
@@ -74,9 +70,9 @@ def summarize_results(
 ) -> DataFrame:
     """The statistics per group as a report: six decimals, and the largest group first.
 
-    Very large tables get exact medians even if ``exact`` is not set.
+    Without ``exact``, one task merges a group's sketches from all scan tasks. Past some thousands
+    of those, the exact median is also the better plan, since it spreads a group over the cluster.
     """
-    exact = exact or estimated_bytes(measurements) > _MAX_SKETCHED_BYTES
     statistics = exact_result_statistics if exact else result_statistics
     return (
         statistics(measurements, keys)
@@ -85,9 +81,9 @@ def summarize_results(
     )
 
 
-def parameter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def parameter_summary(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
     """Summarise the readings per analyte and sample type, pooling units and signs."""
-    return summarize_results(read_table(spark, data_dir, "mediciones"))
+    return summarize_results(read_table(spark, data_dir, "mediciones"), exact=exact)
 
 
 def summarize_units(measurements: DataFrame) -> DataFrame:

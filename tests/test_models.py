@@ -3,6 +3,7 @@
 import logging
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -31,6 +32,7 @@ from limnostar.ml.features import (
     IncompleteRows,
     describe_scales,
     feature_vectors,
+    fit_feature_steps,
     rank_point_types,
     strict_features,
 )
@@ -161,6 +163,12 @@ def test_unseen_types_share_an_index_and_constant_slots_are_zero(spark):
         ]
 
 
+def test_every_point_type_gets_a_slot_however_many_there_are(spark):
+    names = F.explode(F.sequence(F.lit(1), F.lit(10_001)).cast("array<string>"))
+    rows = tiny_rows(spark, ("train", "", 2020.0)).withColumn("tipo_punto", names)
+    assert len(fit_feature_steps(rows, STRICT).slot_names) == 4 + 10_001
+
+
 def test_scales_are_null_without_a_complete_training_row(spark):
     rows = tiny_rows(spark, ("train", "Río", None), ("test", "Río", 2020.0))
     assert tuples(describe_scales(rows))[3:] == [
@@ -242,17 +250,19 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, medium_data, data, outp
     assert_same_rows(dicts(score(load_model(output), unprepared)), dicts(score(forest, data.test)))
 
 
-def test_a_forest_learns_from_merged_rows_too(data):
-    forest = fit_forest(data, ModelSettings(n_trees=20, merge_above_rows=0))
-    assert gain_over_majority(dicts(score(forest, data.test))) >= 0.02
+def test_the_number_of_rows_does_not_choose_how_a_forest_is_fitted(data):
+    huge = replace(data, labelled=replace(data.labelled, n_train=10**12))
+    scores = [dicts(score(fit_forest(each, SMALL_MODELS), data.test)) for each in (data, huge)]
+    assert_same_rows(*scores)
 
 
-def test_merging_keeps_the_class_shares_of_a_dominant_station(spark):
-    station = tiny_rows(spark, ("train", "Río", 2020.0))
-    rows = station.withColumn("measurement_id", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
-    data = prepare(label_rows(rows.withColumn("resultado", rows.measurement_id * 1.0)), LENIENT)
-    forest = fit_forest(data, ModelSettings(merge_above_rows=0))
-    assert score(forest, data.train).first().probability == pytest.approx([0.75, 0.25], abs=0.01)
+def test_a_bound_on_training_rows_leaves_scales_and_test_rows_alone(data):
+    settings = ModelSettings(n_trees=20, max_training_rows=4000)
+    bounded = prepare(data.labelled, LENIENT, settings)
+    assert bounded.train.count() == 4000 < data.train.count() == data.labelled.n_train
+    assert bounded.steps.model.stages[-1].std == data.steps.model.stages[-1].std
+    scored = dicts(score(fit_forest(bounded, settings), bounded.test))
+    assert len(scored) == data.labelled.n_test and gain_over_majority(scored) >= 0.02
 
 
 def test_the_measures_agree_with_mllib(data):

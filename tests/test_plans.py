@@ -5,6 +5,7 @@ import re
 import pytest
 
 from limnostar.catalog import find_jobs
+from limnostar.plans.reports.summaries import summarize_results
 from tests.support import final_plan
 
 JOBS = find_jobs()
@@ -45,6 +46,13 @@ def test_the_summary_reads_three_columns(spark, small_data):
     assert "struct<parametro:string,tipo_muestra:string,resultado:double>" in plan
 
 
+@pytest.mark.parametrize("n_rows", [10, 10**15])
+def test_the_size_of_a_table_does_not_choose_its_median(spark, n_rows):
+    readings = spark.range(n_rows).selectExpr("id AS parametro", "id * 1d AS resultado")
+    summary = summarize_results(readings, ["parametro"])
+    assert "percentile_approx" in summary._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_top_list_filters_at_the_scans_and_never_sorts_everything(spark, small_data):
     plan = plan_of(spark, small_data, "top_readings")
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
