@@ -36,16 +36,6 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(1, math.ceil(amount / per_task), min(worthwhile, shuffle_partitions(spark)))
 
 
-def bounded_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
-    """At most ``size`` rows: those with the lowest 64-bit hash ``draw``, which is added to them.
-
-    Rows without a real chance are dropped where they lie, so few more than ``size`` ever meet.
-    """
-    share = (2 * size + 100) / max(1, rows.count())
-    drawn = rows.withColumn("draw", draw)
-    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
-
-
 def drop_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is null or is not among the unwanted ones."""
     ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnostar.llm.batches import pack, unpack
-from limnostar.llm.documents import bounded_sample, id_and_text
+from limnostar.llm.documents import id_and_text
 from limnostar.llm.network import Network, fit_network
 from limnostar.llm.word_vectors import N_FEATURES, learn_context_vectors, pool
+from limnostar.operators.sampling import bounded_sample
 from limnostar.sources.scratch import materialize
 
 # Documents that score at least this are kept. It is below one half, since a lost good document
