@@ -1,3 +1,10 @@
 """Spark jobs that load, audit, summarise and model surface-water monitoring data."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with its job, so executors need NumPy and Arrow but not this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,11 +1,10 @@
 """Questions about the forest: what it relies on, how far it carries, how small it can be."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from limnostar.ml.training import (
 from limnostar.operators.shaping import empty_table, literal_table, union_all
 from limnostar.plans.star.joins import RECENT_SINCE
 from limnostar.schemas import COORDINATE_COLUMNS, schema_of
+from limnostar.session import run_together
 from limnostar.sources.scratch import materialize
 from limnostar.sources.tables import read_star
 
@@ -143,13 +143,10 @@ def cross_validate_sizes(
 
     spark = data.train.sparkSession
     # A forest leaves the executors idle between levels, so the folds of a size run together.
-    with ThreadPoolExecutor(max_workers=n_folds) as pool:
-        trials = [
-            pool.submit(inheritable_thread_target(spark)(score_fold), *trial)
-            for trial in product(tree_counts, max_depths, range(n_folds))
-        ]
+    trials = product(tree_counts, max_depths, range(n_folds))
+    scored = run_together(spark, (partial(score_fold, *trial) for trial in trials), n_folds)
     size = ["n_trees", "max_depth"]
-    quality = evaluate(union_all(trial.result() for trial in trials), size)
+    quality = evaluate(union_all(scored), size)
     sizes = sorted(quality.select(*size, "n_rows", "accuracy", "log_loss").collect())
     best = min(sizes, key=lambda row: row.log_loss)
     return literal_table(spark, [(*row, row is best) for row in sizes], _SEARCH)

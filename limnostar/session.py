@@ -1,8 +1,11 @@
 """Session helpers. The jobs themselves work with any session and leave its settings alone."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -34,11 +37,16 @@ def create_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings for the length of a block.
+
+    A setting that is in force already is left to whoever made it, so that threads which ask for
+    the same one cannot restore each other's.
+    """
+    current = {key: spark.conf.get(key, None) for key in settings}
+    earlier = {key: value for key, value in current.items() if value != settings[key]}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in earlier:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in earlier.items():
@@ -46,3 +54,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable], at_once: int = 3) -> list:
+    """Run independent actions side by side, so that one uses the cores that another leaves idle.
+
+    Gives their results in order. An error is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in futures]

@@ -21,10 +21,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
+    return sorted(entry.rpartition("/")[2] for entry in _paths(spark, file_system.listStatus(path)))
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations of the files and folders that match, hidden ones included."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path)
+    return _paths(spark, matches) if matches else []
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
     # Fetching the entries as one text takes a fixed number of JVM calls, however many they are.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
+    return [entry for entry in listing.split("\0") if entry]
 
 
 def root_folder(spark: SparkSession, location: str) -> str:
@@ -36,6 +47,13 @@ def root_folder(spark: SparkSession, location: str) -> str:
     return path.toUri().getPath().rstrip("/")
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and any missing parents."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.mkdirs(path):
+        raise OSError(f"could not create {location}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     file_system, source_path = _resolve(spark, source)
@@ -57,8 +75,7 @@ class TemporaryFolder:
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._path = _resolve(spark, self.location)
-        if not self._file_system.mkdirs(self._path):
-            raise OSError(f"could not create {self.location}")
+        make_folder(spark, self.location)
         self._file_system.deleteOnExit(self._path)
 
     def __enter__(self) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from limnostar.session import temporary_settings
 from limnostar.sources.filesystem import TemporaryFolder
@@ -64,6 +64,13 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """Like :func:`materialize`, and also an aggregate of the rows, without a second pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
+
+
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a checkpoint, which keeps partitions and their order."""
     spark = rows.sparkSession

@@ -94,6 +94,20 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def count_executions(spark, action):
+    """How many queries Spark runs for an action."""
+
+    def last_execution():
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        history = spark._jsparkSession.sharedState().statusStore()
+        return history.executionsList().last().executionId()
+
+    before = last_execution()
+    action()
+    return last_execution() - before - 1
+
+
 def assert_same_rows(actual, expected):
     """Two lists of dictionaries hold the same rows in any order, up to floating-point noise."""
     assert len(actual) == len(expected)
