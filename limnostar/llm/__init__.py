@@ -3,10 +3,3 @@
 They take documents as a DataFrame with a whole-number ``doc_id`` and a ``text``. Nothing else in
 the library depends on this subpackage.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need NumPy and Arrow but not this library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

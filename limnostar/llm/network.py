@@ -7,7 +7,7 @@ import numpy as np
 from limnostar.llm.optimizer import Adam
 
 _HIDDEN_UNITS = 48
-_STEPS = 2500
+_STEPS = 1500
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.002
@@ -25,6 +25,7 @@ class Network:
 
     mean: np.ndarray
     spread: np.ndarray
+    scales: np.ndarray | float
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     output_weights: np.ndarray
@@ -33,7 +34,8 @@ class Network:
 
     def standardize(self, features: np.ndarray) -> np.ndarray:
         """The features as the first layer takes them."""
-        return ((features - self.mean) / self.spread).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        deviations = (features - self.mean) / self.spread
+        return deviations.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS) * self.scales
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         """The output before calibration."""
@@ -47,12 +49,17 @@ class Network:
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
-    """Train and calibrate on rows in random order. Without rows, every probability is 0.5."""
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, scales: np.ndarray | float = 1.0, seed: int = 0
+) -> Network:
+    """Train and calibrate on rows in random order. Without rows, every probability is 0.5.
+
+    ``scales`` gives the standard deviation with which each feature enters the first layer.
+    """
     calibrating = np.arange(len(labels)) % _CALIBRATION_STRIDE == 0
     if calibrating.sum() < _MIN_CALIBRATION_ROWS:
-        return _fit_weights(features, labels, seed)
-    network = _fit_weights(features[~calibrating], labels[~calibrating], seed)
+        return _fit_weights(features, labels, scales, seed)
+    network = _fit_weights(features[~calibrating], labels[~calibrating], scales, seed)
     temperature = fit_temperature(network.logits(features[calibrating]), labels[calibrating])
     return replace(network, temperature=temperature)
 
@@ -73,19 +80,21 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit_weights(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
+def _fit_weights(
+    features: np.ndarray, labels: np.ndarray, scales: np.ndarray | float, seed: int
+) -> Network:
     random = np.random.default_rng(seed)
     n_rows, width = features.shape
     weights = [
-        random.normal(scale=width**-0.5, size=(width, _HIDDEN_UNITS)),
+        random.normal(scale=0.1 / width**0.5, size=(width, _HIDDEN_UNITS)),
         np.zeros(_HIDDEN_UNITS),
         np.zeros(_HIDDEN_UNITS),
         np.zeros(1),
     ]
     if not n_rows:
-        return Network(np.zeros(width), np.ones(width), *weights)
+        return Network(np.zeros(width), np.ones(width), scales, *weights)
     spread = features.std(axis=0, dtype=float) + 0.01
-    network = Network(features.mean(axis=0, dtype=float), spread, *weights)
+    network = Network(features.mean(axis=0, dtype=float), spread, scales, *weights)
 
     inputs, optimizer = network.standardize(features), Adam(weights)
     for step in range(_STEPS):

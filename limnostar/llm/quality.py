@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from limnostar.llm.batches import pack, unpack
 from limnostar.llm.documents import id_and_text
 from limnostar.llm.network import Network, fit_network
-from limnostar.llm.word_vectors import N_FEATURES, learn_context_vectors, pool
+from limnostar.llm.word_vectors import FEATURE_SCALES, N_FEATURES, learn_context_vectors, pool
 from limnostar.operators.sampling import bounded_sample
 from limnostar.sources.scratch import materialize
 
@@ -88,4 +88,5 @@ def fit_quality_model(
     sample = one_per_id.toArrow().sort_by("draw")
 
     features = unpack(sample["features"], np.float32)[0].reshape(-1, N_FEATURES)
-    return QualityModel(vectors, fit_network(features, sample["quality"].to_numpy(), seed))
+    network = fit_network(features, sample["quality"].to_numpy(), FEATURE_SCALES, seed)
+    return QualityModel(vectors, network)

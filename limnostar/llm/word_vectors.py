@@ -23,7 +23,11 @@ SPELLING_DIMENSIONS = 96
 
 # The lengths of the word sequences whose share of repeats is a feature.
 _REPEAT_LENGTHS = (1, 4)
-N_FEATURES = CONTEXT_DIMENSIONS + SPELLING_DIMENSIONS + len(_REPEAT_LENGTHS) + 2
+# At full scale, the many dimensions of the vectors would drown the few measures that follow them.
+FEATURE_SCALES = np.repeat(
+    [0.25, 1.0], [CONTEXT_DIMENSIONS + SPELLING_DIMENSIONS, len(_REPEAT_LENGTHS) + 3]
+)
+N_FEATURES = len(FEATURE_SCALES)
 
 # The table is summed in parts, each first by several tasks and then by one.
 _TABLE_PARTS = 64
@@ -60,7 +64,7 @@ def pool(texts: pa.Array, context_vectors: np.ndarray) -> np.ndarray:
         words = split_words(texts[rows])
         n_words = words.counts.clip(min=1)
         sums = np.hstack((_context_sums(words, context_vectors), _spelling_sums(words)))
-        repeats = [_repeated_share(words, length) for length in _REPEAT_LENGTHS]
+        repeats = [_echo_share(words), *(_repeated_share(words, n) for n in _REPEAT_LENGTHS)]
         sizes = [np.log1p(words.counts), n_words**-0.5]
         features[rows] = np.column_stack((sums / n_words[:, None], *repeats, *sizes))
     return features
@@ -127,6 +131,12 @@ def _spelling_sums(words: Tokens) -> np.ndarray:
     return sums.reshape(-1, SPELLING_DIMENSIONS)
 
 
+def _echo_share(words: Tokens) -> np.ndarray:
+    """The share of words that are their own next neighbour."""
+    echoes = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & words.fits(2)[:-1])
+    return np.diff(np.searchsorted(echoes, words.offsets)) / words.counts.clip(min=1)
+
+
 def _repeated_share(words: Tokens, length: int) -> np.ndarray:
     at = np.flatnonzero(words.fits(length))
     offsets = np.searchsorted(at, words.offsets)
