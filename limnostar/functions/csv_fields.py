@@ -1,14 +1,19 @@
 """Expressions over the text of one comma-separated line or record."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode reserves U+FDD0 and U+FDD1 for use inside programs, so no delivery holds them.
-END_MARK = "\ufdd0"
+# Spark's parser treats too few and too many fields alike, so a mark is added as a last field.
+_END_MARK = "\ufdd0"
 # The parser's second escape character cannot be switched off, and by default it swallows NULs.
-_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": "\ufdd1"}
-# The parser fails the job at 20,480 fields, so longer records have theirs counted first.
+_SPARE_ESCAPE = "\ufdd1"
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": _SPARE_ESCAPE}
+# The parser takes this character for the end of its input, and then damages the next record.
+_END_OF_INPUT = "\uffff"
+# The parser fails the job at 20,480 fields.
 _SURELY_PARSABLE_BYTES = 20_000
+# The parser's cost follows its width, so one very wide file must not set it for all others.
+_MAX_PARSER_WIDTH = 128
 
 # A quote opens a quoted stretch only at the start of a field, and is doubled inside one.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
@@ -23,22 +28,30 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return F.when(line.contains('"'), ~closed).otherwise(starts_inside)
 
 
-def marked_fields(record: Column, max_fields: int) -> Column:
-    """A struct of the record's fields, then ``END_MARK``, then nulls.
+def with_fields(records: DataFrame, record: Column, usual_width: int) -> DataFrame:
+    """Add the array ``fields``.
 
-    Spark's parser treats too few and too many fields alike. The mark's place tells how many
-    there were, and there is no mark if there were more than ``max_fields``.
+    Spark's parser takes the records with up to ``usual_width`` fields that are safe for it, and
+    :func:`split_fields` the few others.
     """
-    schema = ", ".join(f"field_{index} string" for index in range(max_fields + 1))
-    marked = F.concat(record, F.lit(f",{END_MARK}"))
-    is_safe = (F.octet_length(record) < _SURELY_PARSABLE_BYTES) | (
-        F.regexp_count(marked, F.lit(_NEXT_FIELD)) <= max_fields
+    width = min(usual_width, _MAX_PARSER_WIDTH)
+    schema = ", ".join(f"field_{index} string" for index in range(width + 1))
+    is_safe = F.octet_length(record) < _SURELY_PARSABLE_BYTES
+    for character in (_END_MARK, _SPARE_ESCAPE, _END_OF_INPUT):
+        is_safe &= ~record.contains(character)
+    parsed = F.from_csv(F.concat(record, F.lit(f",{_END_MARK}")), schema, _DOUBLED_QUOTES)
+
+    n_fields = F.array_position("fields", _END_MARK) - 1
+    fields = F.when(n_fields > 0, F.slice("fields", 1, n_fields)).otherwise(split_fields(record))
+    return (
+        records.withColumn("fields", F.when(is_safe, parsed))
+        .withColumn("fields", F.array("fields.*"))
+        .withColumn("fields", fields)
     )
-    return F.when(is_safe, F.from_csv(marked, schema, _DOUBLED_QUOTES))
 
 
 def split_fields(record: Column) -> Column:
-    """An array of the record's fields. Slower than :func:`marked_fields`, but of any width."""
+    """An array of the record's fields. Slower than Spark's parser, but fit for any record."""
 
     def unquote(field: Column) -> Column:
         inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")

@@ -18,15 +18,21 @@ def csv_to_star(spark: SparkSession, csv_location: str, output: str) -> Star:
     """Build the star from CSV deliveries, store it under ``output`` and return it read back.
 
     Rows count in order of file name, then of place in the file, so running again gives the same
-    ids. Files without a campaign or a location column are listed in the table ``refused_files``
-    and malformed records are kept in ``rejected_records``.
+    ids. Files without a campaign or a location column, and those whose name Spark hides, are listed
+    in the table ``refused_files``. Malformed records are kept in ``rejected_records``.
     """
-    with scratch_scope(spark):
-        deliveries = Deliveries(spark, csv_location)
+
+    def store_star() -> None:
+        export = deliveries.rows(skip_refused=True)
+        write_json_star(build_star(export, order=["archivo", "registro_id"]), output)
+
+    def report_losses() -> None:
         deliveries.store_rejected_records(output)
         n_refused = store_table(deliveries.refused_files(), output, "refused_files").count()
         if n_refused:
-            logger.warning("refused %d files that lack required columns; see %s", n_refused, output)
-        export = deliveries.rows(skip_refused=True)
-        write_json_star(build_star(export, order=["archivo", "registro_id"]), output)
+            logger.warning("refused %d files; see %s", n_refused, output)
+
+    with scratch_scope(spark):
+        deliveries = Deliveries(spark, csv_location)
+        run_together(spark, [store_star, report_losses])
     return read_json_star(spark, output)

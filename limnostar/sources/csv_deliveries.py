@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnostar.functions.csv_fields import END_MARK, marked_fields, split_fields
+from limnostar.functions.csv_fields import split_fields, with_fields
 from limnostar.functions.text import is_blank, standard_column_name
 from limnostar.operators.joins import lookup
 from limnostar.operators.numbering import number_rows
@@ -13,8 +13,9 @@ from limnostar.operators.ranking import first_per_key
 from limnostar.schemas import EXPORT_COLUMNS, LOCATION_COLUMNS
 from limnostar.sources.csv_records import read_records
 from limnostar.sources.outputs import store_table
-from limnostar.sources.scratch import materialize, scratch_location
+from limnostar.sources.scratch import materialize, materialize_measuring, scratch_location
 from limnostar.sources.tables import read_table
+from limnostar.sources.text_files import hidden_entries
 
 logger = logging.getLogger(__name__)
 
@@ -56,12 +57,19 @@ class Deliveries:
     def __init__(self, spark: SparkSession, location: str) -> None:
         records = read_records(spark, location)
         self._unclosed = records.unclosed
-        self._layouts = materialize(_layouts(records.headers))
-        self._parsed = materialize(_parse(records.data, self._layouts))
+        self._layouts, widest = materialize_measuring(_layouts(records.headers), F.max("width"))
+        self._parsed = materialize(_parse(records.data, self._layouts, widest or 0))
+        self._hidden = hidden_entries(spark, location)
+        for name in self._hidden:
+            logger.warning("%s is not read, because Spark hides its name; rename it", name)
 
     def refused_files(self) -> DataFrame:
-        """The files that lack a column without which no star can be built, with the reason."""
-        return self._layouts.select("archivo", F.col("refusal").alias("reason")).dropna()
+        """The files that give no star, for a missing column or a hidden name, with the reason."""
+        refused = self._layouts.select("archivo", F.col("refusal").alias("reason")).dropna()
+        if not self._hidden:
+            return refused
+        hidden = [(name, "hidden_name") for name in self._hidden]
+        return refused.union(refused.sparkSession.createDataFrame(hidden, refused.schema))
 
     def rows(self, skip_refused: bool = False) -> DataFrame:
         """``archivo``, ``registro_id`` and the known columns of every accepted record."""
@@ -130,17 +138,14 @@ def _layouts(headers: DataFrame) -> DataFrame:
     )
 
 
-def _parse(records: DataFrame, layouts: DataFrame) -> DataFrame:
+def _parse(records: DataFrame, layouts: DataFrame, widest: int) -> DataFrame:
     """The known columns of every data record; one that is ``too_long`` keeps its text there."""
-    widest = layouts.agg(F.max("width")).first()[0] or 0
     data = lookup(records, layouts, ["archivo"], spread_by="registro_id")
-    fits = F.array_position("fields", END_MARK).between(1, F.col("width") + 1)
-    split = data.withColumn("fields", marked_fields(F.col("texto"), widest))
-    arranged = split.withColumn("fields", F.array("fields.*")).select(
+    arranged = with_fields(data, F.col("texto"), widest).select(
         "archivo",
         "registro_id",
         "refusal",
-        F.when(fits, None).otherwise(F.col("texto")).alias("too_long"),
+        F.when(F.size("fields") > F.col("width"), F.col("texto")).alias("too_long"),
         F.transform("indexes", lambda index: _null_if_missing(F.get("fields", index))).alias("row"),
     )
     row = F.col("row")
@@ -148,4 +153,4 @@ def _parse(records: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _null_if_missing(cell: Column) -> Column:
-    return F.when(~cell.isin(*MISSING_TOKENS, END_MARK), cell)
+    return F.when(~cell.isin(*MISSING_TOKENS), cell)

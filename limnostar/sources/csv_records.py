@@ -2,8 +2,9 @@
 
 Spark's ``multiLine`` option reads each file in a single task, and one delivery can be a large
 share of all the data. So the files are read as ordinary splittable text. A block cannot know
-whether it starts inside a quoted field, so its lines are worked out for both cases. A second,
-tiny step over one summary row per block then settles which case applies to each.
+whether it starts inside a quoted field, so the task that reads it works its lines out for both
+cases. A second, tiny step over one summary row per block then settles which case applies to each.
+Only the lines of headers and of multi-line records are shuffled.
 """
 
 from typing import NamedTuple
@@ -11,17 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from limnostar.functions.csv_fields import ends_inside_quotes
 from limnostar.functions.text import is_blank
-from limnostar.operators.sizing import fits_broadcast
-from limnostar.sources.scratch import materialize
+from limnostar.operators.joins import lookup
+from limnostar.sources.quote_states import STARTS, follow_quotes
+from limnostar.sources.scratch import materialize, materialize_measuring
 from limnostar.sources.text_files import read_lines, relative_path, source_name
 
 _BLOCK = ["path", "block"]
-# The two ways a stretch of lines can start, and whether a quoted field is open then.
-_STARTS = {"outside": False, "inside": True}
-# Short rows for 250 TB in blocks of 128 MB. Broadcasting them spares shuffling all the lines.
-_MAX_BROADCAST_BLOCKS = 2_000_000
+_RECORD = ["archivo", "registro_id"]
+# Lines that make a record longer than this lie between two stray quotes.
+MAX_RECORD_BYTES = 64 << 20
 
 
 class Records(NamedTuple):
@@ -30,7 +30,7 @@ class Records(NamedTuple):
     Attributes:
         headers: Each file's first record that is not blank.
         data: The records after it that are not blank.
-        unclosed: The single lines of a last record whose quote never closes.
+        unclosed: The single lines of a record whose quote closes never, or too late.
     """
 
     headers: DataFrame
@@ -40,11 +40,10 @@ class Records(NamedTuple):
 
 def read_records(spark: SparkSession, location: str) -> Records:
     """Read the CSV files at a location as records without their line ends."""
-    scanned = materialize(_scan_blocks(read_lines(spark, location)))
+    raw = read_lines(spark, location).withColumn("blank", is_blank(F.col("texto")))
+    scanned = materialize(follow_quotes(raw))
     archivo = source_name(relative_path(spark, location, F.col("path")))
     blocks = materialize(_settle_blocks(scanned, archivo))
-    if not fits_broadcast(blocks) and blocks.count() <= _MAX_BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
     number = F.col("closed_before") + _settled("record")
     lines = scanned.join(blocks, "block_id").select(
         "archivo",
@@ -59,7 +58,12 @@ def read_records(spark: SparkSession, location: str) -> Records:
 
     # Nearly every line is a data record by itself. The few others are set apart in one pass.
     is_ordinary = F.col("whole") & (F.col("blank") | ~F.col("in_header"))
-    others = materialize(lines.where(~is_ordinary))
+    n_bytes = F.sum(F.octet_length("texto") + 1)
+    others, others_bytes = materialize_measuring(lines.where(~is_ordinary), n_bytes)
+    if (others_bytes or 0) > MAX_RECORD_BYTES:
+        sizes = others.groupBy(*_RECORD).agg((n_bytes <= MAX_RECORD_BYTES).alias("fits"))
+        sized = lookup(others, materialize(sizes), _RECORD, spread_by="place")
+        others = materialize(sized.withColumn("in_closed", F.col("in_closed") & F.col("fits")))
     joined = _join_lines(others.where("in_closed"))
     one_line_data = _as_records(lines.where(is_ordinary & ~F.col("blank")))
     return Records(
@@ -69,29 +73,10 @@ def read_records(spark: SparkSession, location: str) -> Records:
     )
 
 
-def _scan_blocks(lines: DataFrame) -> DataFrame:
-    """Describe every line for both ways in which its block can start.
-
-    ``open_*`` tells whether a quoted field is open after the line, ``whole_*`` whether the line
-    is a record by itself, and ``record_*`` which record of the block it belongs to.
-    """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    effects = {}
-    descriptions = {"block_id": F.min("line").over(in_block), "blank": is_blank(F.col("texto"))}
-    for start, is_open in _STARTS.items():
-        effects[f"open_{start}"] = ends_inside_quotes(F.col("texto"), is_open)
-        open_after = F.col(f"open_{start}")
-        open_before = F.lag(open_after, default=is_open).over(in_block)
-        closed_so_far = F.count_if(~open_after).over(_so_far(in_block))
-        descriptions[f"whole_{start}"] = ~open_before & ~open_after
-        descriptions[f"record_{start}"] = closed_so_far + open_after.cast("long")
-    return _chain(lines.withColumns(effects), in_block).withColumns(descriptions)
-
-
 def _settle_blocks(scanned: DataFrame, archivo: Column) -> DataFrame:
     """One row per block: how it starts, and where it stands among its file's records."""
     summaries = []
-    for start in _STARTS:
+    for start in STARTS:
         is_open, record = F.col(f"open_{start}"), F.col(f"record_{start}")
         summaries += [
             F.max_by(is_open, "line").alias(f"open_{start}"),
@@ -104,8 +89,7 @@ def _settle_blocks(scanned: DataFrame, archivo: Column) -> DataFrame:
     in_file = file.orderBy(F.length("path"), *_BLOCK)
     closed = _settled("closed")
     return (
-        _chain(blocks, in_file)
-        .withColumn("starts_inside", F.lag("open_outside", default=False).over(in_file))
+        _with_starts(blocks, in_file)
         .withColumn("closed_before", F.sum(closed).over(_so_far(in_file)) - closed)
         .select(
             "block_id",
@@ -119,30 +103,24 @@ def _settle_blocks(scanned: DataFrame, archivo: Column) -> DataFrame:
     )
 
 
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each row's own effect on the quote state into that of all rows up to it.
+def _with_starts(blocks: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``starts_inside``, from the effect of all earlier blocks on the quote state.
 
-    A row keeps the state, flips it, or forces it to one value. So the state after a row is the
-    last forced value, or else the starting one, flipped as often as rows have flipped it since.
+    A block keeps the state, flips it, or forces it to one value. So the state after a block is
+    the last forced value, flipped as often as blocks have flipped it since.
     """
-    outside, inside, flipped = F.col("open_outside"), F.col("open_inside"), F.col("_flipped")
-    forced = F.when(outside == inside, outside != flipped)
+    outside, inside, flipped = F.col("open_outside"), F.col("open_inside"), F.col("flipped")
+    forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
     return (
-        steps.withColumn("_flipped", F.count_if(outside & ~inside).over(_so_far(order)) % 2 == 1)
-        .withColumn("_forced", F.last(forced, ignorenulls=True).over(_so_far(order)))
-        .withColumns(
-            {
-                f"open_{start}": F.coalesce("_forced", F.lit(is_open)) != flipped
-                for start, is_open in _STARTS.items()
-            }
-        )
-        .drop("_flipped", "_forced")
+        blocks.withColumn("flipped", F.count_if(outside & ~inside).over(_so_far(order)) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(forced.over(_so_far(order)), F.lit(False)) != flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(order))
     )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "texto")))
-    return lines.groupBy("archivo", "registro_id", "in_header").agg(
+    return lines.groupBy(*_RECORD, "in_header").agg(
         F.array_join(in_order["texto"], "\n").alias("texto")
     )
 
@@ -150,7 +128,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 def _as_records(rows: DataFrame) -> DataFrame:
     text = F.col("texto")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return rows.select("archivo", "registro_id", without_return.alias("texto"))
+    return rows.select(*_RECORD, without_return.alias("texto"))
 
 
 def _settled(name: str) -> Column:

@@ -1,12 +1,18 @@
 """Reading UTF-8 text files line by line, in parallel, with each line's origin."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnostar.sources.filesystem import root_folder
+from limnostar.sources.filesystem import glob, root_folder
 
 # A folder named ``archivo=<name>`` holds one file cut into consecutive, numbered pieces.
 _PIECES_FOLDER = r"\Aarchivo=([^/]*)"
+_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
+# The names that Spark's readers pass over, and those of them that only hold bookkeeping.
+_HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_")
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_superseded|_checkpoints|_staging-\w+|\..*\.crc")
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -23,9 +29,23 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def hidden_entries(spark: SparkSession, location: str) -> list[str]:
+    """The relative paths of the files and folders that :func:`read_lines` skips for their name."""
+    root, pattern, hidden = root_folder(spark, location), location, []
+    while entries := glob(spark, pattern):
+        for entry in entries:
+            relative = re.sub(_SCHEME_AND_HOST, "", entry)[len(root) + 1 :]
+            *folders, name = relative.split("/")
+            is_outermost = not any(map(_HIDDEN.fullmatch, folders))
+            if is_outermost and _HIDDEN.fullmatch(name) and not _BOOKKEEPING.fullmatch(name):
+                hidden.append(relative)
+        pattern += "/*"
+    return hidden
+
+
 def relative_path(spark: SparkSession, location: str, path: Column) -> Column:
     """A ``path`` from :func:`read_lines` as plain text relative to the location read."""
-    absolute = _percent_decode(F.regexp_replace(path, r"\A[^:/]+:(//[^/]*)?", ""))
+    absolute = _percent_decode(F.regexp_replace(path, _SCHEME_AND_HOST, ""))
     return F.substr(absolute, F.lit(len(root_folder(spark, location)) + 2))
 
 

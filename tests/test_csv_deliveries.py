@@ -8,10 +8,12 @@ import random
 import pytest
 
 from limnostar.session import temporary_settings
+from limnostar.sources import csv_records
 from limnostar.sources.csv_deliveries import MISSING_TOKENS, Deliveries, scan_deliveries
 from limnostar.sources.csv_records import read_records
+from limnostar.sources.quote_states import follow_quotes
 from limnostar.sources.text_files import read_lines
-from tests.support import stored_rows, tuples, write_files
+from tests.support import final_plan, stored_rows, tuples, write_files
 
 
 @pytest.fixture
@@ -24,6 +26,7 @@ def tiny_blocks(spark):
 def test_quoted_line_feeds_survive_any_block_boundary(spark, tmp_path, tiny_blocks, as_if_large):
     draw = random.Random(4)
     pieces = ["a", "ñ", " ", "\t", ",", '"', '""', "\n", "\n\n", "\r\n", "\\", "#", "\0", "NA", "😀"]
+    pieces = pieces * 3 + ["\uffff", "\ufdd0", "\ufdd1"]
     rows = [
         [str(index), *("".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(3))]
         for index in range(600)
@@ -102,3 +105,41 @@ def test_very_long_and_very_wide_records_do_not_fail_the_job(spark, tmp_path):
     deliveries = Deliveries(spark, write_files(tmp_path, {"a.csv": text}))
     assert tuples(deliveries.rows().select("cuc", "rs")) == [("c", "," * 30_000)]
     assert tuples(deliveries.rejected_records().select("registro_id")) == [(2,)]
+
+
+def test_characters_that_upset_the_parser_harm_no_record(spark, tmp_path):
+    rows = [("c1", "a\uffffb"), ("CAMP-2", "river"), ("\ufdd0", "\ufdd1"), ("CAMP-4", "lake")]
+    text = "\n".join(["cuc,rs", *map(",".join, rows)])
+    read = Deliveries(spark, write_files(tmp_path, {"a.csv": text})).rows()
+    assert tuples(read.orderBy("registro_id").select("cuc", "rs")) == rows
+
+
+def test_a_file_far_wider_than_the_others_is_read_whole(spark, tmp_path):
+    files = {"a.csv": "cuc\nc1", "b.csv": "x," * 300 + "cuc\n" + "," * 300 + '"c,2"'}
+    rows = Deliveries(spark, write_files(tmp_path, files)).rows()
+    assert sorted(tuples(rows.select("cuc"))) == [("c,2",), ("c1",)]
+
+
+def test_files_whose_name_spark_hides_are_reported(spark, tmp_path, caplog):
+    hidden = ["_b.csv", "2024/.c.csv", "_late/d.csv", "_late/_e.csv"]
+    bookkeeping = ["_SUCCESS", ".old.csv.crc", "_superseded/1/_f.csv"]
+    files = dict.fromkeys(["a.csv", *hidden, *bookkeeping], "cuc,txzona\nc,18")
+    deliveries = Deliveries(spark, write_files(tmp_path, files))
+    assert tuples(deliveries.rows().select("archivo")) == [("a.csv",)]
+    refused = dict.fromkeys(["_b.csv", "2024/.c.csv", "_late"], "hidden_name")
+    assert dict(tuples(deliveries.refused_files())) == refused
+    assert "_b.csv is not read" in caplog.text
+
+
+def test_the_lines_between_two_distant_quotes_are_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    text = "\n".join(["cuc", '"stray', *["swallowed"] * 20, 'stray"', '"two', 'lines"'])
+    records = read_records(spark, write_files(tmp_path, {"a.csv": text}))
+    assert tuples(records.data) == [("a.csv", 3, '"two\nlines"')]
+    assert records.unclosed.count() == 22
+
+
+def test_quotes_are_followed_without_a_shuffle_or_a_forced_broadcast(spark, tmp_path, as_if_large):
+    location = write_files(tmp_path, {"a.csv": "cuc\nc1"})
+    assert "Exchange" not in final_plan(follow_quotes(read_lines(spark, location)))
+    assert "Broadcast" not in final_plan(read_records(spark, location).data)
