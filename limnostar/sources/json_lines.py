@@ -1,10 +1,12 @@
 """Reading and writing JSON Lines, and finding the fields of files without a declared schema."""
 
+import uuid
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    DataType,
     MapType,
     StringType,
     StructField,
@@ -15,18 +17,29 @@ from pyspark.sql.types import (
 from limnostar.functions.dates import parse_iso_timestamp
 from limnostar.functions.text import is_blank
 from limnostar.operators.shaping import nans_to_nulls
+from limnostar.session import temporary_settings
+from limnostar.sources.scratch import materialize
 from limnostar.sources.text_files import read_lines, relative_path, source_name
 
 REJECTED_LINE = "rejected_line"
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+# A name that no line can know, and so cannot imitate.
+_OURS = f"_{uuid.uuid4().hex[:16]}"
+_CORRUPT = f"{_OURS}_corrupt"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": _CORRUPT,
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_NEXT_NUMBER = rf'\G(?<before>(?:[^"0-9-]++|{_STRING_LITERAL})*+)(?<number>[0-9-][0-9.eE+-]*+)'
 _TEXT_MARK = "s"
+_NESTED_KINDS = ("struct", "array")
+_AS_JSON_HAS_IT = {
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 
 
 def write_json_lines(rows: DataFrame, location: str) -> None:
@@ -45,27 +58,47 @@ def read_json_lines(spark: SparkSession, location: str, schema: StructType) -> D
 
     A line is accepted if it is exactly one JSON object whose declared fields are absent, null
     or of their type; unknown fields are ignored. Any other line gives a row of nulls with its
-    text in the extra column ``rejected_line``.
+    text in the extra column ``rejected_line``. A text field takes any value, as its JSON text.
     """
     timestamps = [field.name for field in schema if isinstance(field.dataType, TimestampNTZType)]
     as_written = StructType(
         [StructField(f.name, StringType()) if f.name in timestamps else f for f in schema]
     )
     lines = read_lines(spark, location).select("texto").where(~is_blank(F.col("texto")))
-    parsed = _with_object(lines, F.col("texto"), as_written).withColumns(
-        {name: parse_iso_timestamp(F.col("object")[name]) for name in timestamps}
-    )
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    parsed, values = _parse_keeping_numerals(lines, as_written, texts)
+    parsed = parsed.withColumns({name: parse_iso_timestamp(values[name]) for name in timestamps})
 
     accepted = F.col("object").isNotNull()
     for name in timestamps:
-        accepted &= F.col("object")[name].isNull() | F.col(name).isNotNull()
-    values = {n: F.col(n) if n in timestamps else F.col("object")[n] for n in schema.names}
+        accepted &= values[name].isNull() | F.col(name).isNotNull()
+        values[name] = F.col(name)
     return parsed.select(
         *(F.when(accepted, value).alias(name) for name, value in values.items()),
         F.when(~accepted, F.col("texto")).alias(REJECTED_LINE),
     )
 
 
+def load_inferred_lines(spark: SparkSession, location: str, kinds: Mapping[str, str]) -> DataFrame:
+    """Load every line that is one JSON object, under the field types from :func:`infer_fields`.
+
+    A ``string`` field takes any value as its JSON text, and nested values become variants. An
+    integer beyond 64 bits is null. The text is parsed once, however often the table is used.
+    """
+    as_text = StructType([StructField(name, StringType()) for name in kinds])
+    texts = [name for name, kind in kinds.items() if kind in ("string", *_NESTED_KINDS)]
+    parsed, values = _parse_keeping_numerals(read_lines(spark, location), as_text, texts)
+    typed = [
+        F.try_parse_json(values[name]) if kind in _NESTED_KINDS else values[name].try_cast(kind)
+        for name, kind in kinds.items()
+    ]
+    # Parquet takes neither names that differ only in case nor a table without columns.
+    numbered = (value.alias(f"field_{index}") for index, value in enumerate(typed))
+    with temporary_settings(spark, _AS_JSON_HAS_IT):
+        stored = materialize(parsed.where(F.col("object").isNotNull()).select("block", *numbered))
+    return stored.drop("block").toDF(*kinds)
+
+
 def infer_fields(spark: SparkSession, base: str) -> DataFrame:
     """The top-level fields of each JSON Lines table under ``base``, judged from all its lines.
 
@@ -105,24 +138,46 @@ def infer_fields(spark: SparkSession, base: str) -> DataFrame:
     ).agg(common_kind.alias("tipo"), n_present.alias("n_present"))
 
 
-def _with_object(lines: DataFrame, text: Column, object_type: DataType) -> DataFrame:
-    """Add ``object``: the text parsed, or null unless it is exactly one object of the type.
+def _parse_keeping_numerals(
+    lines: DataFrame, schema: StructType, texts: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The lines with their ``object``, and each field's value, with numbers in ``texts`` as typed.
 
-    Spark stops reading after a line's first value. Wrapping the line makes it read to the end,
-    so that two objects run together or trailing debris are noticed instead of being lost.
+    Spark passes such numbers through a double. So the rare lines that may have one are parsed a
+    second time, with every number disguised as a string.
     """
-    wrapper = (
-        StructType()
-        .add("values", ArrayType(object_type))
-        .add("ended", "boolean")
-        .add("corrupt", "string")
+    line = F.col("texto")
+    plain = "|".join(name for name in texts if name.isidentifier())
+    # A name with a symbol in it may be any of the fields, written with escapes.
+    is_suspect = line.rlike(rf'"(?:{plain}|\w*+[^\w"][^"]*+)"\s*+:\s*+[0-9\[{{-]')
+    disguised = F.regexp_replace(line, _NEXT_NUMBER, f'${{before}}"{_OURS}${{number}}{_OURS}"')
+    as_text = StructType([schema[name] for name in texts])
+    parsed = _with_object(lines, line, schema).withColumn(
+        "as_typed", F.when(is_suspect, F.from_json(disguised, as_text))
     )
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
-    parsed = F.col("_parsed")
-    is_one_object = parsed["ended"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
+
+    values = {name: F.col("object")[name] for name in schema.names}
+    for name in texts:
+        as_typed = F.regexp_replace(F.col("as_typed")[name], f'"?{_OURS}"?', "")
+        values[name] = F.coalesce(as_typed, values[name])
+    return parsed, values
+
+
+def _with_object(lines: DataFrame, text: Column, object_type: StructType | MapType) -> DataFrame:
+    """Add ``object``: the text parsed, or null unless it is exactly one object of the type.
+
+    Spark stops reading after a line's first value. So the line is put into an array ahead of a
+    sentinel, and passes only if the parser finds just these two.
+    """
+    if isinstance(object_type, StructType):
+        object_type = StructType([*object_type, StructField(_OURS, StringType())])
+    wrapper = StructType().add(_OURS, ArrayType(object_type)).add(_CORRUPT, "string")
+    wrapped = F.concat(F.lit(f'{{"{_OURS}":['), text, F.lit(f',{{"{_OURS}":"end"}}]}}'))
+    values, corrupt = F.col("_parsed")[_OURS], F.col("_parsed")[_CORRUPT]
+    is_one_object = corrupt.isNull() & (F.size(values) == 2) & (F.get(values, 1)[_OURS] == "end")
     return (
         lines.withColumn("_parsed", F.from_json(wrapped, wrapper, _STRICT_JSON))
-        .withColumn("object", F.when(is_one_object, F.get(parsed["values"], 0)))
+        .withColumn("object", F.when(is_one_object, F.get(values, 0)))
         .drop("_parsed")
     )
 

@@ -1,6 +1,7 @@
 """The star stored as three JSON Lines tables under a base location."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,15 @@ from pyspark.sql import functions as F
 
 from limnostar.operators.shaping import union_all
 from limnostar.schemas import CAMPAIGNS, MEASUREMENTS, POINTS
+from limnostar.session import run_together
 from limnostar.sources.filesystem import exists
-from limnostar.sources.json_lines import REJECTED_LINE, read_json_lines, write_json_lines
+from limnostar.sources.json_lines import (
+    REJECTED_LINE,
+    infer_fields,
+    load_inferred_lines,
+    read_json_lines,
+    write_json_lines,
+)
 from limnostar.sources.outputs import publishing, store_table
 from limnostar.sources.scratch import materialize, scratch_location
 from limnostar.sources.tables import Star, read_star
@@ -40,9 +48,10 @@ def has_json_star(spark: SparkSession, base: str) -> bool:
 
 def write_json_star(star: Star, base: str) -> None:
     """Write the three tables, which replace earlier ones only once all are complete."""
-    with publishing(star.points.sparkSession, base) as staging:
-        for table, rows in zip(JSON_TABLES, star):
-            write_json_lines(rows, json_location(staging, table))
+    spark = star.points.sparkSession
+    with publishing(spark, base) as staging:
+        locations = [json_location(staging, table) for table in JSON_TABLES]
+        run_together(spark, (partial(write_json_lines, *job) for job in zip(star, locations)))
 
 
 def read_json_star(spark: SparkSession, base: str) -> Star:
@@ -61,7 +70,8 @@ def load_json_star(spark: SparkSession, base: str, output: str | None = None) ->
     The text is parsed once, however many jobs use the tables. Lines that do not fit their
     table's schema are kept in the table ``rejected_lines`` under ``output``.
     """
-    parsed = {table: _parse(spark, base, table) for table in JSON_TABLES}
+    tables = run_together(spark, (partial(_parse, spark, base, table) for table in JSON_TABLES))
+    parsed = dict(zip(JSON_TABLES, tables))
     _store_rejected_lines(parsed, output or scratch_location(spark))
     star = Star(*map(_accepted, parsed.values()))
     star.register_views()
@@ -76,6 +86,30 @@ def load_json_star(spark: SparkSession, base: str, output: str | None = None) ->
     return LoadedStar(star, counts)
 
 
+def load_inferred_json_star(spark: SparkSession, base: str) -> Star:
+    """Load a star whose schema nobody declared, keeping every field that its files hold.
+
+    The tables are offered as ``puntos``, ``campanas`` and ``mediciones``, with their columns in
+    alphabetical order and dates as text. Their sizes are logged. Broken lines are skipped.
+    """
+    all_three = json_location(base, f"{{{','.join(JSON_TABLES)}}}")
+    fields = sorted(infer_fields(spark, all_three).collect())
+    tables = []
+    for table in JSON_TABLES:
+        kinds = {field.campo: field.tipo for field in fields if field.archivo == f"{table}.json"}
+        tables.append(load_inferred_lines(spark, json_location(base, table), kinds))
+        logger.info("%s has %d rows", table, tables[-1].count())
+    star = Star(*tables)
+    star.register_views()
+    return star
+
+
+def as_json_rows(star: Star) -> DataFrame:
+    """Every row as its ``tabla``, its ``row_key`` and a JSON ``linea`` with explicit nulls."""
+    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("texto")
+    return _label_lines([rows.select(line) for rows in star])
+
+
 def convert_measurements(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Store the JSON Lines measurements as the typed table ``mediciones`` and return it.
 
@@ -91,13 +125,17 @@ def export_star_json(spark: SparkSession, data_dir: str, output: str | None = No
     """Write the star as JSON Lines under ``output``; return each line with its table and key."""
     base = output or scratch_location(spark)
     write_json_star(read_star(spark, data_dir), base)
+    return _label_lines([read_lines(spark, json_location(base, table)) for table in JSON_TABLES])
+
+
+def _label_lines(tables: list[DataFrame]) -> DataFrame:
     return union_all(
-        read_lines(spark, json_location(base, table)).select(
+        lines.select(
             F.lit(table).alias("tabla"),
             F.get_json_object("texto", f"$.{schema.names[0]}").alias("row_key"),
             F.col("texto").alias("linea"),
         )
-        for table, schema in JSON_TABLES.items()
+        for lines, (table, schema) in zip(tables, JSON_TABLES.items())
     )
 
 

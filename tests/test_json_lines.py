@@ -1,6 +1,7 @@
 """Reading and writing JSON Lines. The damaged lines are made up for these tests."""
 
 import json
+import logging
 from datetime import datetime
 from pathlib import Path
 
@@ -8,8 +9,10 @@ from limnostar.schemas import MEASUREMENTS
 from limnostar.sources.json_lines import infer_fields
 from limnostar.sources.json_star import (
     JSON_TABLES,
+    as_json_rows,
     convert_measurements,
     export_star_json,
+    load_inferred_json_star,
     load_json_star,
 )
 from limnostar.sources.tables import STAR_TABLES
@@ -29,6 +32,16 @@ ACCEPTED = {
         "hora_pto": "930",
         "campaign_id": "",
     },
+    '{"hora_pto":9.30,"parametro":12345678901234567890.5,"resultado":9.30,"x":"\\" 1"}': {
+        "hora_pto": "9.30",
+        "parametro": "12345678901234567890.5",
+        "resultado": 9.3,
+    },
+    r'{"hor\u0061_pto" : 1e400,"campaign_id":"C 1.50"}': {
+        "hora_pto": "1e400",
+        "campaign_id": "C 1.50",
+    },
+    '{"parametro":[-0,{"a":1.10,"b":"2.20"}]}': {"parametro": '[-0,{"a":1.10,"b":"2.20"}]'},
     " {} \r": {},
 }
 REJECTED = [
@@ -37,6 +50,11 @@ REJECTED = [
     '{"point_id":1},{"point_id":2}',
     '{"point_id":1} debris',
     '{"point_id":1}]}',
+    '{"point_id":1}],"x":[1',
+    '{"point_id":2}],"ended":true} debris',
+    '{"point_id":1},{}]}',
+    '{"point_id":1},{}],"x":[1',
+    '{"hora_pto":09.30}',
     '[{"point_id":1}]',
     "{'point_id':1}",
     "null",
@@ -115,6 +133,8 @@ def test_field_types_follow_from_all_values(spark, tmp_path):
         r'{"spoilt":"{\"s\\","Whole":"true","twice":"a","twice":1,"nested":{"a":1,"a":2}}',
         '{"whole":"cut off',
         '{"whole":"debris"} x',
+        '{"whole":"closes the wrapper"}],"x":[1',
+        '{"whole":"closes the wrapper"}],"ended":true} debris',
         '[{"whole":"listed"}]',
         "",
     ]
@@ -134,3 +154,30 @@ def test_field_types_follow_from_all_values(spark, tmp_path):
         ("a.json", "", "bigint", 1),
         ("b.json", "x", "string", 2),
     }
+
+
+def test_a_star_without_a_schema_keeps_every_field(spark, tmp_path, caplog):
+    first = {"measurement_id": 2**60, "real": 1, "a.b": True, "deep": {"x": [1.5, None]}, "": "é"}
+    second = {"real": 0.25, "Real": "sin dato", "fecha_pto": "2021-04-03T00:00:00.000", "list": []}
+    lines = [*map(json.dumps, [first, second, second]), '{"Real":0.50}', '{"cut":', "", "[]"]
+    files = {
+        "fact_mediciones.json": "\n".join(lines),
+        "dim_campanas.json/part-0": '{"campaign_id":"null"}\n{"campaign_id":null}',
+        "dim_puntos.json": "{}",
+        "other.json": '{"ignored":1}',
+    }
+    with caplog.at_level(logging.INFO, "limnostar"):
+        star = load_inferred_json_star(spark, write_files(tmp_path, files))
+    rows = [(table, key, json.loads(line)) for table, key, line in tuples(as_json_rows(star))]
+
+    absent = dict.fromkeys(first | second)
+    assert rows == [
+        ("dim_puntos", None, {}),
+        ("dim_campanas", "null", {"campaign_id": "null"}),
+        ("dim_campanas", None, {"campaign_id": None}),
+        ("fact_mediciones", str(2**60), absent | first),
+        *[("fact_mediciones", None, absent | second)] * 2,
+        ("fact_mediciones", None, absent | {"Real": "0.50"}),
+    ]
+    assert dict(spark.table("mediciones").dtypes)["real"] == "double"
+    assert "fact_mediciones has 4 rows" in caplog.text
