@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from limnostar.functions.text import SPACE_CLASS, fold, strip
+from limnostar.functions.text import SPACE_CLASS, fold_towards, strip
 
 # Spanish month names, with both spellings of September.
 MONTH_NUMBERS = {
@@ -53,4 +53,4 @@ def parse_iso_timestamp(text: Column) -> Column:
 def parse_month(cell: Column) -> Column:
     """The number of a Spanish month name in any case or accents; null for anything else."""
     months = F.map_from_arrays(F.lit(list(MONTH_NUMBERS)), F.lit(list(MONTH_NUMBERS.values())))
-    return F.try_element_at(months, fold(strip(cell))).cast("bigint")
+    return F.try_element_at(months, fold_towards(strip(cell), MONTH_NUMBERS)).cast("bigint")

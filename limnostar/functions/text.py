@@ -1,5 +1,8 @@
 """Expressions that tidy and compare hand-typed text."""
 
+import unicodedata
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ PLACEHOLDERS = ("", "-")
 
 # Most cells start and end with visible ASCII, and seeing that is much cheaper than stripping.
 _ALREADY_CLEAN = r"(?s)\A[0-9A-Za-z].*(?<=[!-~])\z"
+# No character beyond the first two planes of Unicode decomposes into Latin letters.
+_DECOMPOSABLE = range(0x80, 0x20000)
 
 
 def strip(text: Column) -> Column:
@@ -43,11 +48,16 @@ def strip_accents(text: Column) -> Column:
     """Decompose the text (NFKD) and drop its combining marks.
 
     Spark has no normalisation function, so this calls the ICU library that Spark bundles for
-    its collations. ASCII text, which is nearly all of it, skips the call.
+    its collations. Such a call stops code generation and filter pushdown, so use it on distinct
+    names only, and :func:`fold_towards` on every row.
     """
     decomposed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True)
     )
+    return _without_marks(text, decomposed)
+
+
+def _without_marks(text: Column, decomposed: Column) -> Column:
     beyond_ascii = F.octet_length(text) > F.length(text)
     return F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{M}+", "")).otherwise(text)
 
@@ -57,6 +67,24 @@ def fold(text: Column) -> Column:
     return F.upper(strip_accents(text))
 
 
+def fold_towards(text: Column, words: Collection[str]) -> Column:
+    """Like :func:`fold` wherever that gives one of the upper-case Latin ``words``, and faster.
+
+    Only the characters that decompose into a part of those words are replaced.
+    """
+    letters, ligatures = {}, {}
+    for character in filter(unicodedata.decomposition, map(chr, _DECOMPOSABLE)):
+        parts = unicodedata.normalize("NFKD", character)
+        plain = "".join(part for part in parts if unicodedata.category(part)[0] != "M").upper()
+        if plain and any(plain in word for word in words):
+            (letters if len(plain) == 1 else ligatures)[character] = plain
+
+    decomposed = F.translate(text, "".join(letters), "".join(letters.values()))
+    for ligature, plain in ligatures.items():
+        decomposed = F.replace(decomposed, F.lit(ligature), F.lit(plain))
+    return F.upper(_without_marks(text, decomposed))
+
+
 def standard_column_name(header: Column) -> Column:
     """Turn a typed header into unaccented lower snake case.
 

@@ -11,12 +11,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from limnostar.functions.dates import parse_date, parse_iso_timestamp, parse_month
+from limnostar.functions.dates import MONTH_NUMBERS, parse_date, parse_iso_timestamp, parse_month
 from limnostar.functions.numbers import holds_fraction, holds_number, parse_decimal, parse_whole
 from limnostar.functions.text import (
     WHITE_SPACE,
     fill_blank,
     fold,
+    fold_towards,
     is_blank,
     parse_text,
     standard_column_name,
@@ -143,6 +144,19 @@ def test_month_names_in_any_case_or_accents(spark):
     check(spark, parse_month, names | compatible | dict.fromkeys(["Abr", "4", "mayo.", "", None]))
 
 
+def test_no_character_folds_into_a_month_name_unnoticed(spark):
+    codes = range(sys.maxunicode + 1)
+    characters = [c for c in map(chr, codes) if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
+
+    def differs_within_a_month(cell):
+        full, quick = fold(cell), fold_towards(cell, MONTH_NUMBERS)
+        names = F.lit(list(MONTH_NUMBERS))
+        matters = F.exists(names, lambda name: name.contains(full) | name.contains(quick))
+        return (full != quick) & matters
+
+    assert not any(apply_to_cells(spark, differs_within_a_month, characters))
+
+
 @pytest.mark.parametrize("text", ["Arsénico", "ﬁbra µg²", "Łódź", "straße", "ǅ", " Ñ ", "😀", ""])
 def test_folding_matches_unicode_decomposition(spark, text):
     decomposed = unicodedata.normalize("NFKD", text)
