@@ -16,6 +16,9 @@ from limnostar.functions.text import SPACE_CLASS
 # Matching this first spares the cast an exception for every placeholder cell.
 _ONE_NUMBER = r"\A(?=[^0-9]*+[0-9])[^0-9.,-]*+-?[^.,-]*+[.,]?[^.,-]*+\z"
 _FRACTION = r"[.,][^1-9]*+[1-9]"
+_SPACE = f"[{SPACE_CLASS}]"
+_WHOLE_PART = rf"(?:[1-9]\d{{0,2}}(?:{_SPACE}\d{{3}})++|\d++)"
+_ONE_RUN_OF_DIGITS = rf"\A\D*+{_WHOLE_PART}(?:{_SPACE}*+[.,]{_SPACE}*+\d++)?\D*+\z"
 
 
 def _numeral(cell: Column) -> Column:
@@ -35,8 +38,11 @@ def holds_fraction(cell: Column) -> Column:
 
 
 def has_scattered_digits(cell: Column) -> Column:
-    """Whether a letter or symbol stands between digits, which cleaning would run together."""
-    return cell.rlike(rf"[0-9][.,{SPACE_CLASS}]*+[^0-9.,{SPACE_CLASS}][^0-9]*+[0-9]")
+    """Whether digits stand apart that cleaning would run together.
+
+    A decimal mark may divide them, and single spaces that group thousands.
+    """
+    return cell.rlike("[0-9]") & ~cell.rlike(_ONE_RUN_OF_DIGITS)
 
 
 def parse_decimal(cell: Column) -> Column:

@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnostar.functions.numbers import has_scattered_digits, holds_number, parse_decimal
+from limnostar.functions.numbers import (
+    has_scattered_digits,
+    holds_number,
+    parse_decimal,
+    parse_whole,
+)
 from limnostar.functions.text import parse_text
 from limnostar.operators.shaping import with_all_labels
 from limnostar.plans.export.cleaning import clean_columns, cleaned, has_result, rows_with_result
@@ -15,6 +20,7 @@ from limnostar.schemas import (
     VALUE_COLUMNS,
     WHOLE_COLUMNS,
 )
+from limnostar.sources.filesystem import TemporaryFolder, exists, move
 from limnostar.sources.outputs import publishing
 from limnostar.sources.scratch import scratch_location
 from limnostar.sources.tables import read_table, table_location
@@ -49,12 +55,16 @@ def with_reasons(export: DataFrame) -> DataFrame:
 
 
 def quarantine_export(export: DataFrame, output: str) -> None:
-    """Store every raw row once: in ``quarantine`` with its reasons, or else in ``accepted``."""
-    judged = with_reasons(export)
-    is_fit = F.size("reasons") == 0
-    with publishing(export.sparkSession, output) as staging:
-        judged.where(~is_fit).write.parquet(table_location(staging, "quarantine"))
-        judged.where(is_fit).drop("reasons").write.parquet(table_location(staging, "accepted"))
+    """Store every raw row once, with its ``reasons``: in ``accepted`` or in ``quarantine``."""
+    spark, judged = export.sparkSession, with_reasons(export)
+    verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantine")
+    with publishing(spark, output) as staging, TemporaryFolder(spark, staging, "split") as split:
+        judged.withColumn("verdict", verdict).write.parquet(f"{split}/rows", partitionBy="verdict")
+        for name in ("accepted", "quarantine"):
+            if exists(spark, written := f"{split}/rows/verdict={name}"):
+                move(spark, written, table_location(staging, name))
+            else:
+                judged.limit(0).write.parquet(table_location(staging, name))
 
 
 def validate_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -102,11 +112,12 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_misread_numbers(export: DataFrame) -> DataFrame:
     """Every number cell whose separate runs of digits cleaning joins, and what it is read as."""
-    cell = F.col("cell")
+    cell, is_whole = F.col("cell"), F.col("columna").isin(*WHOLE_COLUMNS)
+    read_as = F.when(is_whole, parse_whole(cell).cast("double")).otherwise(parse_decimal(cell))
     return (
         export.unpivot("fila", [*WHOLE_COLUMNS, *DECIMAL_COLUMNS], "columna", "cell")
-        .where(has_scattered_digits(cell) & holds_number(cell))
-        .withColumn("read_as", parse_decimal(cell))
+        .where(has_scattered_digits(cell) & read_as.isNotNull())
+        .withColumn("read_as", read_as)
     )
 
 

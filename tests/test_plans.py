@@ -5,8 +5,11 @@ import re
 import pytest
 
 from limnostar.catalog import find_jobs
+from limnostar.plans.export.validation import quarantine_export
 from limnostar.plans.reports.summaries import summarize_results
-from tests.support import final_plan
+from limnostar.plans.star.joins import join_star
+from limnostar.sources.tables import read_star, read_table
+from tests.support import count_executions, final_plan
 
 JOBS = find_jobs()
 
@@ -41,6 +44,21 @@ def test_grouping_jobs_aggregate_before_their_only_shuffle(spark, small_data, na
     assert "partial_" in before_shuffle
 
 
+@pytest.mark.parametrize("name", ["clean_dates", "month_number"])
+def test_cleaning_keeps_code_generation_and_filter_pushdown(spark, small_data, name):
+    plan = final_plan(JOBS[name](spark, small_data).where("fila < 10"))
+    assert "*(1) Project" in plan and "LessThan(fila,10)" in plan
+
+
+def test_a_star_join_looks_for_hot_keys_once(spark, small_data, as_if_large):
+    assert count_executions(spark, lambda: join_star(read_star(spark, small_data), [], [])) == 1
+
+
+def test_validation_judges_the_export_in_one_pass(spark, odd_data, output):
+    export = read_table(spark, odd_data, "lecturas")
+    assert count_executions(spark, lambda: quarantine_export(export, output)) == 1
+
+
 def test_the_summary_reads_three_columns(spark, small_data):
     plan = plan_of(spark, small_data, "parameter_summary")
     assert "struct<parametro:string,tipo_muestra:string,resultado:double>" in plan
