@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from limnostar.sources.tables import Star, read_star
 
-# The question asked when no other is given. As an example it shows a habit worth copying:
-# counting before joining keeps a busy station or campaign from crowding one task.
+# The question asked when no other is given. It shows how plain SQL can keep a busy station or
+# campaign from crowding one task: the rows of the thousand busiest keys are joined where they lie,
+# to a broadcast of only those keys, and only the other rows are shuffled.
 EFFORT_PER_OFFICE_SQL = """
 WITH visits AS (
     SELECT campaign_id,
@@ -16,15 +17,32 @@ WITH visits AS (
            count(*) FILTER (WHERE signo_parametro = '<') AS n_below_limit
     FROM mediciones
     GROUP BY campaign_id, point_id
+), busy_points AS (
+    SELECT point_id FROM mediciones GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1000
+), busy_campaigns AS (
+    SELECT campaign_id FROM mediciones GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1000
+), located AS (
+    SELECT /*+ BROADCAST(busy) */ visits.*, txubigeo
+    FROM visits
+    JOIN (SELECT * FROM puntos SEMI JOIN busy_points USING (point_id)) AS busy USING (point_id)
+    UNION ALL
+    SELECT /*+ BROADCAST(busy_points) */ visits.*, txubigeo
+    FROM visits ANTI JOIN busy_points USING (point_id) JOIN puntos USING (point_id)
+), dated AS (
+    SELECT /*+ BROADCAST(busy) */ located.*, coordinacion, anho
+    FROM located
+    JOIN (SELECT * FROM campanas SEMI JOIN busy_campaigns USING (campaign_id)) AS busy
+        USING (campaign_id)
+    UNION ALL
+    SELECT /*+ BROADCAST(busy_campaigns) */ located.*, coordinacion, anho
+    FROM located ANTI JOIN busy_campaigns USING (campaign_id) JOIN campanas USING (campaign_id)
 )
 SELECT coordinacion,
        anho,
        CAST(sum(n_registros) AS BIGINT) AS n_registros,
        CAST(sum(n_below_limit) AS BIGINT) AS n_below_limit,
        count(DISTINCT txubigeo) AS n_districts
-FROM visits
-JOIN puntos USING (point_id)
-JOIN campanas USING (campaign_id)
+FROM dated
 GROUP BY coordinacion, anho
 """
 
