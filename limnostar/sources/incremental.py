@@ -2,10 +2,14 @@
 
 Each load is a partition folder, ``load=<number>-<name>``, that appears whole or not at all and
 is never touched again. A name is accepted once, which makes repeated exports and replayed
-micro-batches harmless. A table takes one writer at a time.
+micro-batches harmless.
+
+A table takes one writer at a time, which signs it with a ``_writer-<id>`` folder. While that
+signature stands, nobody else has written, so a stream lists the loads only once.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,10 +20,11 @@ from pyspark.sql.types import StructType
 from limnostar.operators.joins import join_null_safe
 from limnostar.operators.ranking import last_per_key
 from limnostar.operators.shaping import empty_table, union_all
-from limnostar.sources.filesystem import list_names
+from limnostar.sources.filesystem import exists, list_names, make_folder, move
 from limnostar.sources.outputs import publishing
 from limnostar.sources.tables import table_location
 
+_SIGNATURE = "_writer-"
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _LOAD_FOLDER = re.compile(rf"load=(?P<number>\d+)-(?P<name>{_LOAD_NAME.pattern})")
 
@@ -38,6 +43,8 @@ class _LoadedTable:
         self._spark = spark
         self._location = table_location(folder, name)
         self._schema = schema
+        self._signature = f"{self._location}/{_SIGNATURE}{uuid.uuid4().hex}"
+        self._known_loads: list[_Load] | None = None
 
     def initialize(self, rows: DataFrame) -> None:
         """Give a table without loads its first content; leave any other as it is."""
@@ -54,6 +61,8 @@ class _LoadedTable:
 
     def _loads(self) -> list[_Load]:
         """Every stored load, oldest first."""
+        if (known := self._known_loads) and exists(self._spark, self._signature):
+            return known
         names = list_names(self._spark, self._location)
         matches = [_LOAD_FOLDER.fullmatch(name) for name in names if name[0] not in "_."]
         if not all(matches):
@@ -61,7 +70,8 @@ class _LoadedTable:
         return [_Load(int(match["number"]), match["name"]) for match in matches]
 
     def _next_number(self) -> int:
-        return max((load.number + 1 for load in self._loads()), default=0)
+        loads = self._loads()
+        return loads[-1].number + 1 if loads else 0
 
     def _read(self, loads: Sequence[_Load]) -> DataFrame:
         folders = [f"{self._location}/{load.folder}" for load in loads]
@@ -74,9 +84,22 @@ class _LoadedTable:
             raise ValueError(f"a load name holds only letters, digits, '_', '.' and '-': {load!r}")
         if self.has_load(load):
             return
+        loads = [*self._loads(), _Load(self._next_number(), load)]
+        # If the write fails, only a new listing can tell whether the load has arrived.
+        self._known_loads = None
+        self._sign()
         with publishing(self._spark, self._location) as staging:
-            folder = _Load(self._next_number(), load).folder
-            rows.select(*self._schema.names).write.parquet(f"{staging}/{folder}")
+            rows.select(*self._schema.names).write.parquet(f"{staging}/{loads[-1].folder}")
+        self._known_loads = loads
+
+    def _sign(self) -> None:
+        if exists(self._spark, self._signature):
+            return
+        for name in list_names(self._spark, self._location):
+            if name.startswith(_SIGNATURE):
+                move(self._spark, f"{self._location}/{name}", self._signature)
+                return
+        make_folder(self._spark, self._signature)
 
 
 class AppendTable(_LoadedTable):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnostar.operators.joins import join_null_safe
-from limnostar.operators.shaping import nans_to_nulls
+from limnostar.operators.shaping import nans_to_nulls, union_all
 from limnostar.plans.reports.high_readings import (
     TOP_READINGS,
     TOP_SIZE,
@@ -16,13 +16,15 @@ from limnostar.plans.star.joins import total_metals
 from limnostar.schemas import ANALYTE_AND_TYPE, MEASUREMENT_CONTENT, schema_of
 from limnostar.sources.incremental import SnapshotTable, UpsertTable
 from limnostar.sources.scratch import scratch_location
-from limnostar.sources.tables import Star, read_table
-from limnostar.streaming.job import DISK_BACKED_STATE, StreamingJob, stream_table
+from limnostar.sources.tables import Star, read_table, table_location
+from limnostar.streaming.job import StreamingJob, stream_table
+from limnostar.streaming.seen import SeenByDay
 
 _SUMMARY = schema_of(
     *ANALYTE_AND_TYPE, n_registros="long", **dict.fromkeys(SUMMARY_MEASURES, "double")
 )
 _DAY = ("dia", "tipo_muestra")
+_DIGEST_BYTES = 16
 _DAILY_COUNTS = schema_of(dia="date", tipo_muestra="string", n_received="long", n_distinct="long")
 
 
@@ -80,40 +82,39 @@ class DailyCountsJob(StreamingJob):
     """Upserts ``daily_readings``: how many rows, and how many different ones, each day has.
 
     Results and their repeats come years late and none may be dropped, so there is no watermark.
-    The state holds every different reading once, on disk and spread evenly by its content. It is
-    an aggregate because ``dropDuplicates`` would send all copies of a reading to one task.
+    Instead of streaming state, the table ``seen_readings`` holds a digest of every different
+    reading, and a batch reads it only for the days that it touches.
     """
 
     name = "daily_readings"
-    output_mode = "update"
-    state_settings = DISK_BACKED_STATE
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.counts = UpsertTable(spark, output, self.name, _DAILY_COUNTS, _DAY)
+        self.seen = SeenByDay(spark, table_location(output, "seen_readings"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Every row is counted twice: under its content, and under null for its day as a whole.
-        content = F.explode(F.array(F.struct(*MEASUREMENT_CONTENT), F.lit(None))).alias("content")
-        day = F.col("fecha_pto").cast("date").alias("dia")
-        # In a stream this is the time of the batch, and a replayed batch keeps its time.
-        batch_time = F.current_timestamp().alias("batch_time")
-        is_new = F.col("content").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
-        return (
-            nans_to_nulls(stream)
-            .select(day, "tipo_muestra", batch_time, content)
-            .groupBy(*_DAY, "content")
-            .agg(F.count("*").alias("n_so_far"), is_new.alias("is_new"))
-            .drop("content")
+        # As JSON, a time would lose its microseconds, and the two zeros would differ.
+        comparable = nans_to_nulls(stream).withColumns(
+            {
+                "dia": F.col("fecha_pto").cast("date"),
+                "fecha_pto": F.col("fecha_pto").cast("string"),
+                "resultado": F.col("resultado") + 0.0,
+            }
         )
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*MEASUREMENT_CONTENT)), 256))
+        return comparable.select(*_DAY, digest.substr(1, _DIGEST_BYTES).alias("digest"))
 
     def store(self, batch: DataFrame, load: str) -> None:
-        days = batch.groupBy(*_DAY).agg(
-            F.max("n_so_far").alias("n_received"), F.count_if("is_new").alias("n_new")
-        )
-        updated = join_null_safe(days, self.counts.read().drop("n_received"), _DAY, "left")
-        n_distinct = F.coalesce("n_distinct", F.lit(0)) + F.col("n_new")
-        self.counts.upsert(load, updated.withColumn("n_distinct", n_distinct))
+        new = self.seen.add(load, batch.distinct())
+        arrived = batch.groupBy(*_DAY).agg(F.count("*").alias("n_received"))
+        stored = join_null_safe(self.counts.read(), arrived, _DAY, "left_semi")
+        additions = [
+            arrived.withColumn("n_distinct", F.lit(0)),
+            new.select(*_DAY, F.lit(0).alias("n_received"), F.lit(1).alias("n_distinct")),
+        ]
+        totals = [F.sum(name).alias(name) for name in ("n_received", "n_distinct")]
+        self.counts.upsert(load, union_all([stored, *additions]).groupBy(*_DAY).agg(*totals))
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -7,11 +7,12 @@ import pytest
 
 from limnostar.operators.shaping import literal_table
 from limnostar.schemas import schema_of
+from limnostar.sources import incremental
 from limnostar.sources.filesystem import exists
 from limnostar.sources.incremental import AppendTable, SnapshotTable, UpsertTable
 from limnostar.sources.outputs import SUPERSEDED, publishing, store_table
 from limnostar.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import stored_rows, tuples
+from tests.support import stop_at_call, stored_rows, tuples
 
 PAIRS = schema_of(key="string", value="long")
 
@@ -70,6 +71,19 @@ def test_a_load_is_appended_once(spark, output):
     assert len(stored_rows(output, "pairs")) == 2
 
 
+def test_a_writer_lists_the_loads_again_only_after_another_has_written(spark, output):
+    ours, theirs = (AppendTable(spark, output, "pairs", PAIRS) for _ in range(2))
+    ours.append("first", pairs(spark, ("a", 1)))
+    with stop_at_call(incremental, "list_names"):
+        ours.append("second", pairs(spark, ("b", 2)))
+        ours.append("first", pairs(spark, ("again", 0)))
+    theirs.append("third", pairs(spark, ("c", 3)))
+    ours.append("third", pairs(spark, ("again", 0)))
+    ours.append("fourth", pairs(spark, ("d", 4)))
+    assert sorted(tuples(theirs.read())) == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
+    assert theirs.last_id("value") == 4
+
+
 def test_the_last_id_skips_empty_loads(spark, output):
     table = AppendTable(spark, output, "pairs", PAIRS)
     assert table.last_id("value") == 0

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,11 +28,13 @@ from limnostar.streaming.reports import (
     TopReadingsJob,
     stream_parameter_summary,
 )
+from limnostar.streaming.seen import SeenByDay
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
     dicts,
+    final_plan,
     stop_at_call,
     stored_rows,
 )
@@ -76,6 +79,18 @@ def test_stateful_jobs_resume(spark, odd_data, output, arrivals, job, table, sta
     assert {key: spark.conf.get(key, None) for key in settings} == settings
 
 
+def test_a_batch_reads_only_the_days_that_it_touches(spark, output):
+    days = [date(2021, 4, 3), date(2021, 4, 4), date(2015, 1, 1), None]
+    rows = spark.createDataFrame([(day, str(day).encode()) for day in days], ["dia", "digest"])
+    seen = SeenByDay(spark, output)
+    assert [seen.add(load, rows).count() for load in ("first", "first", "second")] == [4, 4, 0]
+
+    touched = seen.read([days[0], None, date(2030, 1, 1)])
+    assert {row.dia for row in touched.collect()} == {days[0], None}
+    assert {file.split("/")[-2] for file in touched.inputFiles()} == {"month=2021-04", "month=none"}
+    assert "In(dia, [2021-04-03,2030-01-01])" in final_plan(touched)
+
+
 def test_every_row_is_typed_or_set_aside_once(spark, odd_data, output, arrivals):
     job = TypedReadingsJob(spark, output)
     typed = run_with_a_stop(job, arrivals, "lecturas")
