@@ -1,17 +1,21 @@
 """What plain SQL cannot check: estimates, iterations, row order and stored side tables."""
 
+import logging
 import math
 import random
+import re
 import statistics
 from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from limnostar.ml.dataset import point_type_frequency
+from limnostar.ml.dataset import modelling_table, point_type_frequency
+from limnostar.plans.audits.readings import dedup_measurements
 from limnostar.plans.export.cleaning import clean_numbers, clean_readings
-from limnostar.plans.export.validation import validate_readings
-from limnostar.plans.reports.ad_hoc import query_star
+from limnostar.plans.export.validation import find_misread_numbers, validate_readings
+from limnostar.plans.reports.ad_hoc import query_star, sql_over_views
 from limnostar.plans.reports.background import background_levels, estimate_background
 from limnostar.plans.reports.coverage import approx_coverage
 from limnostar.plans.reports.high_readings import top_readings
@@ -22,6 +26,8 @@ from limnostar.plans.reports.summaries import (
     parameter_summary,
     summarize_results,
 )
+from limnostar.plans.reports.trends import find_trends
+from limnostar.plans.star.harmonization import harmonize_measurements
 from limnostar.plans.star.joins import joined_measurements
 from limnostar.schemas import ANALYTE_AND_TYPE, ANALYTE_AND_UNIT
 from limnostar.sources.tables import read_star
@@ -31,6 +37,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     dicts,
+    final_plan,
     make_table,
     rank_distance,
     run_sql,
@@ -188,6 +195,27 @@ def test_the_top_list_is_exact_whether_or_not_the_top_percent_fills_it(
     assert ids == list(range(n_unjoinable, n_unjoinable + 50))
 
 
+def test_the_default_question_is_a_plain_star_join_whose_busy_keys_are_split_off(
+    spark, as_if_large, tmp_path
+):
+    keys = [(key, key) for key in range(1500)] + [(7, key) for key in range(900)] + [(404_404, 3)]
+    folder = write_tables(
+        tmp_path,
+        puntos=[{"point_id": key, "txubigeo": str(key % 50)} for key in range(1400)],
+        campanas=[{"campaign_id": str(key), "anho": key % 3} for key in range(2, 1500)],
+        mediciones=[{"point_id": point, "campaign_id": str(campaign)} for point, campaign in keys],
+    )
+    plain = """
+        SELECT anho, count(*) AS n_registros, count(DISTINCT txubigeo) AS n_districts
+        FROM mediciones JOIN puntos USING (point_id) JOIN campanas USING (campaign_id)
+        GROUP BY anho
+    """
+    effort = sql_over_views(spark, folder).drop("coordinacion", "n_below_limit")
+    assert assert_matches_sql(effort, folder, plain) == 3
+    anti_joins = re.findall(r"(\w+Join) \[([a-z_]+).*LeftAnti", final_plan(effort))
+    assert set(anti_joins) == {("BroadcastHashJoin", key) for key in ("point_id", "campaign_id")}
+
+
 def test_sql_text_takes_parameters(spark, odd_data):
     text = "SELECT anho FROM campanas WHERE campaign_id = :campaign"
     assert tuples(query_star(read_star(spark, odd_data), text, {"campaign": "C0"})) == [(2020,)]
@@ -198,9 +226,65 @@ def test_quarantine_and_accepted_hold_every_raw_row_once(spark, odd_data, output
     quarantined, accepted = stored_rows(output, "quarantine"), stored_rows(output, "accepted")
     stored = [(row["fila"], reason) for row in quarantined for reason in row.pop("reasons")]
     assert sorted(stored) == sorted(reasons) and accepted
+    assert all(row.pop("reasons") == [] for row in accepted)
     assert_same_rows(quarantined + accepted, stored_rows(odd_data, "lecturas"))
 
 
+def test_misread_numbers_are_those_that_load_with_their_digits_joined(spark):
+    misread = {
+        ("otros", "5 10"): 510,
+        ("otros", "2E3"): 23,
+        ("otros", "1234 567"): 1234567,
+        ("otros", "0,5 mg/m3"): 0.53,
+        ("anho", "2020 2021"): 20202021,
+    }
+    read_rightly = ["<0,005", "1 000", "8\u202f500\u202f000,5 m", "7 , 5", "12 mg/L"]
+    read_as_null = [("txzona", "18S 0,5"), ("otros", "1e-05"), ("otros", "1.234,5")]
+    cells = [*misread, *(("otros", cell) for cell in read_rightly), *read_as_null]
+    export = make_table(spark, "lecturas", [{"fila": 1, name: cell} for name, cell in cells])
+    assert {row[1:3]: row[3] for row in tuples(find_misread_numbers(export))} == misread
+
+
+def test_harmonised_measurements_replace_the_stored_ones_and_then_stay(spark, tmp_path):
+    cases = [
+        (("Plomo", "\u00b5g/l", 5.0), ("Plomo", "mg/L", 0.005)),
+        (("Plomo", "\u03bcg/L", math.nan), ("Plomo", "mg/L", None)),
+        (("PLÓMO", "mg/l", 2.0), ("Plomo", "mg/L", 2.0)),
+        ((None, " mg/l", 3.0), (None, " mg/l", 3.0)),
+    ]
+    names = [*ANALYTE_AND_UNIT, "resultado"]
+    rows = [dict(zip(names, raw), measurement_id=index) for index, (raw, _) in enumerate(cases)]
+    folder = write_tables(tmp_path, mediciones=rows)
+    for _ in range(2):
+        harmonize_measurements(spark, folder, output=folder)
+        stored = read_star(spark, folder).measurements.orderBy("measurement_id")
+        assert tuples(stored.select(names)) == [expected for _, expected in cases]
+
+
+def test_a_trend_worked_out_by_hand(spark):
+    values = {(2020, 1): [1.0, 9.0], (2020, 7): [2.0], (2021, 1): [2.0], (2022, 1): [5.0]}
+    rows = [
+        reading | {"parametro": "Plomo", "fecha_pto": datetime(*reading["parametro"], 15)}
+        for reading in metal_readings(values)
+    ]
+    (trend,) = find_trends(make_table(spark, "mediciones", rows)).collect()
+    assert trend[3:] == pytest.approx((4, 5, 2.0, 4 / math.sqrt((4 * 3 * 13 - 2 * 1 * 9) / 18)))
+
+
+def test_the_distinct_measurements_are_stored(spark, odd_data, output):
+    dedup_measurements(spark, odd_data, output)
+    expected = run_sql(odd_data, duckdb_sql("dedup_measurements")).to_pylist()
+    assert_same_rows(stored_rows(output, "distinct_measurements"), expected)
+
+
+def test_the_modelling_table_reports_its_size(spark, odd_data, output, caplog):
+    with caplog.at_level(logging.INFO, "limnostar"):
+        modelling_table(spark, odd_data, output)
+    n_rows = run_sql(odd_data, duckdb_sql("modelling_table")).num_rows
+    assert f"has {n_rows} rows" in caplog.text
+    assert len(stored_rows(output, "modelling_table")) == n_rows > 0
+
+
 def test_the_wide_table_has_a_folder_per_year(spark, odd_data, output):
     sizes = [joined_measurements(spark, odd_data, output).count() for _ in range(2)]
     assert sizes[0] == sizes[1]
