@@ -8,7 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from limnostar.catalog import find_jobs, job_options
-from limnostar.ml.comparison import DEFAULT_RUN_TAG, compare_models, record_comparison
+from limnostar.ml.comparison import (
+    DEFAULT_RUN_TAG,
+    compare_models,
+    duration_view,
+    quality_view,
+    record_comparison,
+    run_history,
+)
 from limnostar.ml.training import DEFAULT_SETTINGS, ModelSettings
 from limnostar.plans.audits.profile import count_rows, row_counts
 from limnostar.plans.full_run import run_everything
@@ -85,6 +92,12 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return record_comparison(comparison, args.history) if args.history else comparison
 
 
+def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tabulate the quality or the durations of the recorded comparisons."""
+    view = duration_view if args.durations else quality_view
+    return view(run_history(spark, args.history).read())
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer SQL text over puntos, campanas and mediciones."""
     return sql_over_views(spark, args.data_dir, args.text)
@@ -129,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     compare = add("compare", _compare, "data_dir")
     compare.add_argument("--history", help="a folder in which to keep the figures of all runs")
     _add_model_options(compare)
+    add("runs", _runs, "history").add_argument("--durations", action="store_true")
     add("sql", _sql, "data_dir", "text")
     _add_jobs(add("run", _run))
     return parser

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from limnostar.ml.training import (
     prepare,
     read_training_data,
 )
-from limnostar.operators.shaping import empty_table, literal_table
+from limnostar.operators.shaping import empty_table, literal_table, union_all
 from limnostar.schemas import schema_of
 from limnostar.sources.incremental import AppendTable
 from limnostar.sources.scratch import materialize, scratch_location, scratch_scope
@@ -111,7 +112,7 @@ def _trial(data: TrainingData, classifier: str, settings: ModelSettings) -> tupl
 
 
 def quality_view(comparisons: DataFrame) -> DataFrame:
-    """The quality measures of comparison rows, sorted by model."""
+    """The quality measures of the rows of any number of tagged comparisons, sorted by model."""
     return comparisons.select(*MODEL_RUN, *QUALITIES).orderBy(*MODEL_RUN)
 
 
@@ -120,9 +121,14 @@ def duration_view(comparisons: DataFrame) -> DataFrame:
     return comparisons.select(*MODEL_RUN, *DURATIONS).orderBy(*MODEL_RUN)
 
 
+def run_history(spark: SparkSession, folder: str) -> AppendTable:
+    """The table ``model_runs`` in a folder, which holds the recorded comparisons."""
+    return AppendTable(spark, folder, "model_runs", COMPARISON)
+
+
 def record_comparison(comparison: DataFrame, folder: str) -> DataFrame:
-    """Add a comparison to the table ``model_runs`` in a folder and return all runs so far."""
-    history = AppendTable(comparison.sparkSession, folder, "model_runs", COMPARISON)
+    """Add a comparison to a folder's history and return all runs so far."""
+    history = run_history(comparison.sparkSession, folder)
     history.append(uuid.uuid4().hex, comparison)
     return history.read()
 
@@ -150,3 +156,18 @@ def duration_report(
     """
     comparison = compare_models(spark, data_dir, run_tag, settings)
     return duration_view(record_comparison(comparison, output or scratch_location(spark)))
+
+
+def quality_report(
+    spark: SparkSession,
+    data_dir: str,
+    run_tags: Sequence[str] = ("single", DEFAULT_RUN_TAG),
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Run the comparison once per tag, and tabulate each model's quality across the runs.
+
+    A tag only names a run. Rows, split and seed are the same, so the figures should agree. Runs
+    that were recorded at other times are tabulated by :func:`quality_view` alone.
+    """
+    rows = read_split_rows(spark, data_dir)
+    return quality_view(union_all(compare_classifiers(rows, tag, settings) for tag in run_tags))

@@ -10,6 +10,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnostar.operators.numbering import with_running_totals
 from limnostar.sources.tables import read_table
 
 # Keeps the loss of a certain but wrong prediction finite.
@@ -86,6 +87,33 @@ def measure_calibration(
     )
 
 
+def measure_ranking(predictions: DataFrame, keys: Sequence[str] = MODEL_RUN) -> DataFrame:
+    """Per group: both class sizes, the area under the ROC curve, and the average precision.
+
+    Both are exact. A tie counts half for the area, and is included in a precision. The area is
+    null unless both classes occur, and the precision is null without a positive row.
+    """
+    is_high = F.col("label") == 1
+    scores = (
+        with_probability_array(predictions)
+        .groupBy(*keys, F.get("probability", 1).alias("score"))
+        .agg(F.count_if(is_high).alias("pos"), F.count_if(~is_high).alias("neg"))
+    )
+    pos, neg, pos_so_far = F.col("pos"), F.col("neg"), F.col("pos_so_far")
+    pairs_won = F.sum(neg * (pos_so_far - pos / 2))
+    precision = pos_so_far / (pos_so_far + F.col("neg_so_far"))
+    return (
+        with_running_totals(scores, keys, F.desc("score"), ["pos", "neg"])
+        .groupBy(*keys)
+        .agg(
+            F.sum(pos).alias("n_pos"),
+            F.sum(neg).alias("n_neg"),
+            F.try_divide(F.try_divide(pairs_won, F.sum(pos)), F.sum(neg)).alias("roc_auc"),
+            F.try_divide(F.sum(pos * precision), F.sum(pos)).alias("average_precision"),
+        )
+    )
+
+
 def _confusion_counts(called_high: Column, weight: Column) -> list[Column]:
     is_high = F.col("label") == 1
     cells = {
@@ -131,3 +159,8 @@ def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each run's probabilities can be taken at face value."""
     return measure_calibration(read_table(spark, data_dir, "predicciones"), MODEL_RUN)
+
+
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each run ranks high readings above the others, whatever the cutoff."""
+    return measure_ranking(read_table(spark, data_dir, "predicciones"))

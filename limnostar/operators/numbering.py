@@ -1,4 +1,4 @@
-"""Gap-free row numbers without moving the table into one task."""
+"""Gap-free row numbers and running totals, without moving a table or a group into one task."""
 
 from collections.abc import Sequence
 
@@ -39,3 +39,27 @@ def number_rows(
     number = F.col("_place") + F.col("_shift")
     numbered = placed.join(shifts, "_slice").select(number.alias(name), *placed.columns)
     return numbered.drop("_slice", "_place")
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Column, amounts: Sequence[str]
+) -> DataFrame:
+    """Add ``<amount>_so_far``: its sum within the keys, along a unique ``order``, up to each row.
+
+    A large group spans many slices. Each slice is summed by itself and starts from the total of
+    those before it.
+    """
+    sliced = rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())
+    # As one struct the keys match on nulls too, so the join and the sums share a shuffle.
+    sliced = materialize(sliced).withColumn("_group", F.struct(*keys))
+    part = ["_group", "_slice"]
+
+    across, within = Window.partitionBy("_group").orderBy("_slice"), Window.partitionBy(*part)
+    sums = sliced.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
+    starts = [(F.sum(name).over(across) - F.col(name)).alias(name) for name in amounts]
+    totals = {
+        f"{name}_so_far": F.col("_start")[name] + F.sum(name).over(within.orderBy(order))
+        for name in amounts
+    }
+    started = sliced.join(sums.select(*part, F.struct(*starts).alias("_start")), part)
+    return started.withColumns(totals).drop(*part, "_start")

@@ -9,11 +9,13 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from limnostar.cli import main
 from limnostar.ml.comparison import (
     compare_models,
     duration_report,
     forest_accuracy,
     mlp_accuracy,
+    quality_report,
 )
 from limnostar.ml.dataset import (
     PREDICTORS,
@@ -25,7 +27,7 @@ from limnostar.ml.dataset import (
     read_split_rows,
     split_rows,
 )
-from limnostar.ml.evaluation import evaluate
+from limnostar.ml.evaluation import QUALITIES, evaluate
 from limnostar.ml.features import (
     LENIENT,
     STRICT,
@@ -40,6 +42,8 @@ from limnostar.ml.forest_studies import (
     cross_validate_sizes,
     forest_importance,
     forest_later_years,
+    forest_size_search,
+    forest_unseen_places,
     hold_out_places,
 )
 from limnostar.ml.scoring import (
@@ -208,12 +212,27 @@ def test_the_comparison_shares_data_and_leaves_nothing_cached(spark, medium_data
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
-def test_the_duration_report_lists_every_recorded_run(spark, odd_data, output):
+def test_the_duration_report_lists_every_recorded_run(spark, odd_data, output, capsys):
     duration_report(spark, odd_data, output, "single", SMALL_MODELS)
     report = duration_report(spark, odd_data, output, "cluster", SMALL_MODELS)
     assert tuples(report.select("modelo", "run_tag")) == [
         (model, tag) for model in ("MLPC", "RandomForest") for tag in ("cluster", "single")
     ]
+    main(["runs", output])
+    shown = capsys.readouterr().out
+    assert "f1_pos" in shown and shown.count("RandomForest") == 2
+
+
+def test_the_quality_report_gives_each_run_its_own_measures(spark, small_data, empty_data):
+    report = quality_report(spark, small_data, settings=SMALL_MODELS).collect()
+    assert [row[:2] for row in report] == [
+        (model, tag) for model in ("MLPC", "RandomForest") for tag in ("cluster", "single")
+    ]
+    data = read_training_data(spark, small_data, LENIENT)
+    measured = evaluate(fit_forest(data, SMALL_MODELS).transform(data.test)).first()
+    for row in report[2:]:
+        assert list(row[2:]) == pytest.approx([measured[name] for name in QUALITIES])
+    assert quality_report(spark, empty_data).isEmpty()
 
 
 @pytest.mark.parametrize("job", [score_forest, score_centred_mlp])
@@ -311,7 +330,27 @@ def test_held_out_places_are_never_trained_on(spark, odd_data):
     assert all(places) and places[0].isdisjoint(places[1])
     result = hold_out_places(rows, SMALL_MODELS).first()
     assert (result.n_train, result.n_test) == (len(train), len(test))
-    assert result.majority_share >= 0.5 and 0 <= result.accuracy <= 1
+
+
+def test_a_regional_signal_carries_to_unseen_places_but_a_local_one_does_not(spark):
+    place = F.col("id") % 400
+    rows = spark.range(4000).select(
+        F.col("id").alias("measurement_id"),
+        *(place.cast("double").alias(name) for name in COORDINATE_COLUMNS),
+        *(F.lit(1.0).alias(name) for name in ("anho", "mes_num")),
+        F.lit("Río").alias("tipo_punto"),
+    )
+    regional, local = (
+        hold_out_places(rows.withColumn("resultado", level.cast("double")), SMALL_MODELS).first()
+        for level in (place, F.xxhash64(place))
+    )
+    assert regional.accuracy >= regional.majority_share + 0.15
+    assert local.accuracy <= local.majority_share + 0.03
+
+
+def test_the_forest_beats_the_majority_at_unseen_places(spark, medium_data):
+    result = forest_unseen_places(spark, medium_data).first()
+    assert result.accuracy >= result.majority_share + 0.01
 
 
 def test_cross_validation_scores_each_training_row_once_per_size(data):
@@ -319,3 +358,20 @@ def test_cross_validation_scores_each_training_row_once_per_size(data):
     assert stump.n_scored == deeper.n_scored == data.labelled.n_train
     assert deeper.log_loss < stump.log_loss
     assert (stump.is_best, deeper.is_best) == (False, True)
+
+
+def test_sizes_that_do_equally_well_leave_the_smallest_best(data):
+    all_low = replace(data, train=data.train.where("label = 0 AND measurement_id % 20 = 0"))
+    sizes = cross_validate_sizes(all_low, tree_counts=[3, 2], max_depths=[2, 1], n_folds=2)
+    assert tuples(sizes.select("n_trees", "max_depth", "log_loss", "is_best")) == [
+        (n_trees, depth, 0, (n_trees, depth) == (2, 1)) for n_trees in (2, 3) for depth in (1, 2)
+    ]
+
+
+def test_the_size_search_finds_a_forest_that_beats_the_majority(spark, medium_data, data):
+    sizes = forest_size_search(spark, medium_data).collect()
+    assert [row[:2] for row in sizes] == [(20, 5), (20, 10), (200, 5), (200, 10)]
+    assert {row.n_scored for row in sizes} == {data.labelled.n_train}
+    (best,) = (row for row in sizes if row.is_best)
+    assert best.log_loss == min(row.log_loss for row in sizes)
+    assert best.accuracy >= majority_share(tuples(data.train.select("label"))) + 0.02

@@ -8,13 +8,14 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from limnostar.operators.components import connected_components
 from limnostar.operators.distribution import Distribution
 from limnostar.operators.fingerprint import fingerprint
 from limnostar.operators.joins import HotKeys, join_null_safe, lookup
-from limnostar.operators.numbering import number_rows
+from limnostar.operators.numbering import number_rows, with_running_totals
 from limnostar.operators.proximity import cluster_nearby
 from limnostar.operators.ranking import first_per_key, last_per_key, top_per_key
 from limnostar.operators.sketches import approx_distinct_counts
@@ -59,6 +60,13 @@ def test_numbers_hold_when_the_result_is_filtered(spark, as_if_large):
     assert tuples(numbered.where("id = 57")) == [(58, 57)]
 
 
+def test_running_totals_of_groups_that_span_slices(spark, as_if_large):
+    rows = skewed_rows(spark, None).withColumn("amount", F.col("id") % 7)
+    plain = F.sum("amount").over(Window.partitionBy("key").orderBy(F.desc("id")))
+    totals = with_running_totals(rows, ["key"], F.desc("id"), ["amount"])
+    assert fingerprint(totals) == fingerprint(rows.withColumn("amount_so_far", plain))
+
+
 @pytest.mark.parametrize("fraction", ["0.07", "0.5", "0.75", "1"])
 def test_quantiles_are_exact_for_groups_that_span_slices(spark, as_if_large, fraction):
     draw = random.Random(2)
