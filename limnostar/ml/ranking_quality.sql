@@ -15,7 +15,8 @@ SELECT
     run_tag,
     count(*) FILTER (is_high) AS n_pos,
     count(*) FILTER (NOT is_high) AS n_neg,
-    (sum(mid_rank) FILTER (is_high) - n_pos * (n_pos + 1) / 2) / nullif(n_pos * n_neg, 0) AS roc_auc,
+    (sum(mid_rank) FILTER (is_high) - n_pos * (n_pos + 1) / 2) / nullif(n_pos * n_neg, 0)
+        AS roc_auc,
     avg(share_high) FILTER (is_high) AS average_precision
 FROM ranked
 GROUP BY modelo, run_tag

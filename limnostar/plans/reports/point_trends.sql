@@ -19,7 +19,8 @@ WITH months AS (
         series,
         sum(sign(later.median - earlier.median))::BIGINT AS kendall_s,
         quantile_disc(
-            12 * (later.median - earlier.median) / datediff('month', earlier.sampled, later.sampled),
+            12 * (later.median - earlier.median)
+                / datediff('month', earlier.sampled, later.sampled),
             0.5
         ) AS slope_per_year
     FROM months AS earlier JOIN months AS later USING (series)
