@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Collection
+from itertools import filterfalse
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,9 +75,8 @@ def fold_towards(text: Column, words: Collection[str]) -> Column:
     """
     letters, ligatures = {}, {}
     for character in filter(unicodedata.decomposition, map(chr, _DECOMPOSABLE)):
-        parts = unicodedata.normalize("NFKD", character)
-        plain = "".join(part for part in parts if unicodedata.category(part)[0] != "M").upper()
-        if plain and any(plain in word for word in words):
+        plain = "".join(filterfalse(_is_mark, unicodedata.normalize("NFKD", character))).upper()
+        if not _is_mark(character) and any(plain in word for word in words):
             (letters if len(plain) == 1 else ligatures)[character] = plain
 
     decomposed = F.translate(text, "".join(letters), "".join(letters.values()))
@@ -85,6 +85,10 @@ def fold_towards(text: Column, words: Collection[str]) -> Column:
     return F.upper(_without_marks(text, decomposed))
 
 
+def _is_mark(character: str) -> bool:
+    return unicodedata.category(character).startswith("M")
+
+
 def standard_column_name(header: Column) -> Column:
     """Turn a typed header into unaccented lower snake case.
 

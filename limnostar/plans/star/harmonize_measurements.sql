@@ -9,7 +9,7 @@ SELECT
     regexp_replace(m.unidad_medida_parametro, '^[m\x{B5}\x{3BC}]g/[Ll]\z', 'mg/L')
         AS unidad_medida_parametro,
     tipo_muestra,
-    nullif(m.resultado, 'NaN'::DOUBLE)
+    if(isnan(m.resultado), NULL, m.resultado)
         / if(regexp_full_match(m.unidad_medida_parametro, '[\x{B5}\x{3BC}]g/[Ll]'), 1000, 1)
         AS resultado,
     m.parametro AS parametro_original,
