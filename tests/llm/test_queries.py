@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 
 from limnostar.llm import queries
+from limnostar.llm.__main__ import main
 from limnostar.sql_files import duckdb_sql
 from tests.llm.corpora import words_of
 from tests.llm.test_suffix_dedup import brute_force
@@ -94,3 +96,20 @@ def test_quality_on_held_out_labels(spark, medium_data):
         if rows[label["doc_id"]].held_out
     )
     assert outcomes[1, 1] >= 20 * outcomes[1, 0] and outcomes[0, 0] > outcomes[0, 1]
+
+
+def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
+    labels = pq.read_table(f"{small_data}/labels.parquet")
+    flipped = [
+        row | {"quality": 1 - row["quality"]} if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0 else row
+        for row in labels.to_pylist()
+    ]
+    pq.write_table(labels.from_pylist(flipped, labels.schema), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{small_data}/documents.parquet"), tmp_path / "documents.parquet")
+    before, after = (queries.quality_scores(spark, str(data)) for data in (small_data, tmp_path))
+    assert sorted(tuples(before)) == sorted(tuples(after))
+
+
+def test_the_command_line_writes_a_result(spark, small_data, output):
+    main(["pseudonymous_documents", small_data, output])
+    assert pq.read_table(output).num_rows == len(texts_of(small_data))
