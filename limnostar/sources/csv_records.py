@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from limnostar.functions.text import is_blank
 from limnostar.operators.joins import lookup
 from limnostar.sources.quote_states import STARTS, follow_quotes
-from limnostar.sources.scratch import materialize, materialize_measuring
+from limnostar.sources.scratch import materialize
 from limnostar.sources.text_files import read_lines, relative_path, source_name
 
 _BLOCK = ["path", "block"]
@@ -58,9 +58,9 @@ def read_records(spark: SparkSession, location: str) -> Records:
 
     # Nearly every line is a data record by itself. The few others are set apart in one pass.
     is_ordinary = F.col("whole") & (F.col("blank") | ~F.col("in_header"))
+    others = materialize(lines.where(~is_ordinary))
     n_bytes = F.sum(F.octet_length("texto") + 1)
-    others, others_bytes = materialize_measuring(lines.where(~is_ordinary), n_bytes)
-    if (others_bytes or 0) > MAX_RECORD_BYTES:
+    if (others.agg(n_bytes).first()[0] or 0) > MAX_RECORD_BYTES:
         sizes = others.groupBy(*_RECORD).agg((n_bytes <= MAX_RECORD_BYTES).alias("fits"))
         sized = lookup(others, materialize(sizes), _RECORD, spread_by="place")
         others = materialize(sized.withColumn("in_closed", F.col("in_closed") & F.col("fits")))
