@@ -1,43 +1,55 @@
-"""Finding out which of a corpus's hashes occur more than once, at four shuffled bytes each.
+"""Finding out which of a corpus's hashes occur more than once, at a few shuffled bytes each.
 
 A row per hash would shuffle several times the corpus. Instead the documents are dealt into
 packs. A pack sends its distinct hashes, cut to 32 bits and without positions, as one row to each
 bucket of the hash range. A bucket answers only for hashes that it saw twice, and the pack then
 finds those in its texts again. However frequent a hash is, a pack sends it at most twice.
 
+With very many buckets those rows would be nearly empty. Then they travel in several hops, as in
+a butterfly network: each hop settles one digit of the bucket's number, and the answers retrace it.
+
 Cut hashes can collide. That makes a few unique hashes look repeated, alike for all who ask, so
 callers treat the answers as candidates and verify them.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from limnostar.llm.arrays import KeyTable, mix, run_offsets
 from limnostar.llm.batches import pack, slices, unpack
+from limnostar.llm.documents import numbered_groups
 
 # The home of a hash that is not repeated or that nobody indexed. It loses against any other.
 NO_HOME = np.iinfo(np.int64).max
+# The most rows that a pack's hashes are divided over. Two hops serve 16 million packs.
+FAN_OUT = 4096
 
 Answers = Callable[[np.ndarray], np.ndarray]
 Finish = Callable[[pa.RecordBatch, Answers], dict]
 
-_QUESTION = "bucket int, pack int, keys binary, entry_keys binary, entry_values binary"
-_ANSWER = "pack int, bucket int, keys binary, values binary"
+_QUESTION = "node int, sender int, base long, keys binary, entry_keys binary, entry_values binary"
+_ANSWER = "node int, base long, keys binary, values binary"
 
 
 class Census:
-    """Rows with a ``doc_id``, dealt into ``n_packs`` and read in slices of their ``column``."""
+    """Rows with a ``doc_id`` in at least ``n_packs``, read in slices of their ``column``."""
 
-    def __init__(self, rows: DataFrame, column: str, n_packs: int) -> None:
-        self._column, self._n_packs = column, n_packs
-        number = F.pmod(F.xxhash64("doc_id"), F.lit(n_packs)).cast("int")
-        self._packs = rows.withColumn("pack", number).repartitionById(n_packs, "pack")
+    def __init__(self, rows: DataFrame, column: str, n_packs: int, fan_out: int = FAN_OUT) -> None:
+        n_hops = max(1, math.ceil(math.log(n_packs, fan_out)))
+        radix = math.ceil(n_packs ** (1 / n_hops))
+        self._hops = [_Hop(radix, radix**digit) for digit in reversed(range(n_hops))]
+        self._column, self._n_nodes = column, radix**n_hops
+        draw = F.xxhash64(F.coalesce("doc_id", F.xxhash64(column)))
+        node = F.pmod(draw, F.lit(self._n_nodes)).cast("int")
+        self._packs = self._deliver(rows.withColumn("node", node))
 
     def with_counts(
         self, hashes: Callable[[pa.RecordBatch], np.ndarray], finish: Finish, schema: pa.Schema
@@ -82,29 +94,122 @@ class Census:
     def _exchange(
         self, ask: Callable, resolve: Callable, default: int, finish: Finish, schema: pa.Schema
     ) -> DataFrame:
-        column, n_packs = self._column, self._n_packs
-        key = partial(_bucket_keys, n_buckets=n_packs)
+        """Send every pack's question to the buckets, and finish its slices with their answers.
+
+        ``ask`` gives a pack's keys and their counts, and some of the keys again as entries with a
+        value. ``resolve`` folds the entries into one value per repeated key.
+        """
+        column, first, last = self._column, self._hops[0], self._hops[-1]
+        key = partial(_bucket_keys, n_buckets=self._n_nodes)
 
         def send(rows: pa.Table) -> pa.Table:
-            question = ask(slices(rows.to_batches(), column), key)
-            return _questions(rows["pack"][0].as_py(), n_packs, *question)
+            keys, counts, *entries = ask(slices(rows.to_batches(), column), key)
+            return first.questions(rows["node"], np.repeat(keys, counts.clip(max=2)), *entries)
 
         def answer(questions: pa.Table) -> pa.Table:
-            return _answers(questions, resolve, default)
+            keys, counts = _tally(last.keys(questions))
+            keys, counts = keys[counts > 1], counts[counts > 1]
+            numbers = KeyTable(keys, np.arange(len(keys)))
+            entries = numbers.get(last.keys(questions, "entry_keys"), -1)
+            entry_values, _ = unpack(questions["entry_values"], np.int64)
+            values = resolve(counts, entries[entries >= 0], entry_values[entries >= 0])
+            return last.answers(questions, KeyTable(keys, values), default)
 
         def receive(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            known = _answer_table(answers)
+            known = first.known(answers)
             parts = (
                 finish(batch, lambda hashes: known.get(key(hashes), default))
                 for batch in slices(rows.to_batches(), column)
             )
             return pa.Table.from_batches([pa.record_batch(part, schema) for part in parts], schema)
 
-        packs = self._packs.groupBy("pack")
-        questions = packs.applyInArrow(send, _QUESTION).repartitionById(n_packs, "bucket")
-        answers = questions.groupBy("bucket").applyInArrow(answer, _ANSWER)
-        answered = packs.cogroup(answers.repartitionById(n_packs, "pack").groupBy("pack"))
-        return answered.applyInArrow(receive, from_arrow_schema(schema))
+        answers = self._consult(self._packs.applyInArrow(send, _QUESTION), 0, answer, default)
+        return self._packs.cogroup(answers).applyInArrow(receive, from_arrow_schema(schema))
+
+    def _consult(
+        self, questions: DataFrame, depth: int, answer: Callable, default: int
+    ) -> GroupedData:
+        """The answers to the questions of one hop, back at the nodes that sent them."""
+        asked = self._deliver(questions)
+        if depth == len(self._hops) - 1:
+            return self._deliver(asked.applyInArrow(answer, _ANSWER))
+        hop, onward = self._hops[depth : depth + 2]
+
+        def pass_on(questions: pa.Table) -> pa.Table:
+            entry_keys = hop.keys(questions, "entry_keys")
+            order = np.argsort(entry_keys)
+            entries = entry_keys[order], unpack(questions["entry_values"], np.int64)[0][order]
+            return onward.questions(questions["node"], np.sort(hop.keys(questions)), *entries)
+
+        def pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+            return hop.answers(questions, onward.known(answers), default)
+
+        answers = self._consult(asked.applyInArrow(pass_on, _QUESTION), depth + 1, answer, default)
+        return self._deliver(asked.cogroup(answers).applyInArrow(pass_back, _ANSWER))
+
+    def _deliver(self, rows: DataFrame) -> GroupedData:
+        return numbered_groups(rows, "node", self._n_nodes)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """Divides a node's keys among ``radix`` nodes, each of which serves ``stride`` buckets.
+
+    A row holds its keys relative to the ``base`` of those buckets, so the last hop takes 32 bits.
+    """
+
+    radix: int
+    stride: int
+
+    @property
+    def _key_type(self) -> type:
+        return np.uint32 if self.stride == 1 else np.int64
+
+    def questions(
+        self, node: pa.ChunkedArray, keys: np.ndarray, entry_keys: np.ndarray, values: np.ndarray
+    ) -> pa.Table:
+        sender = node[0].as_py()
+        digits = np.arange(self.radix) - sender // self.stride % self.radix
+        receivers = sender + digits * self.stride
+        bases = (receivers - receivers % self.stride) << 32
+        offsets, entry_offsets = (
+            np.append(np.searchsorted(each, bases), len(each)) for each in (keys, entry_keys)
+        )
+        questions = {
+            "node": receivers.astype(np.int32),
+            "sender": np.full(self.radix, sender, dtype=np.int32),
+            "base": bases,
+            "keys": self._pack(keys, offsets, bases),
+            "entry_keys": self._pack(entry_keys, entry_offsets, bases),
+            "entry_values": pack(values, entry_offsets),
+        }
+        return pa.table(questions).filter(np.diff(offsets) > 0)
+
+    def answers(self, questions: pa.Table, known: KeyTable, default: int) -> pa.Table:
+        keys = self.keys(questions)
+        values = known.get(keys, default)
+        telling = np.flatnonzero(values != default)
+        offsets = np.searchsorted(telling, unpack(questions["keys"], self._key_type)[1])
+        answers = {
+            "node": questions["sender"],
+            "base": questions["base"],
+            "keys": self._pack(keys[telling], offsets, questions["base"].to_numpy()),
+            "values": pack(values[telling], offsets),
+        }
+        return pa.table(answers).filter(np.diff(offsets) > 0)
+
+    def known(self, answers: pa.Table) -> KeyTable:
+        answers = answers.sort_by("base")
+        keys = self.keys(answers)
+        distinct = run_offsets(keys)[:-1]
+        return KeyTable(keys[distinct], unpack(answers["values"], np.int64)[0][distinct])
+
+    def keys(self, rows: pa.Table, column: str = "keys") -> np.ndarray:
+        relative, offsets = unpack(rows[column], self._key_type)
+        return np.repeat(rows["base"].to_numpy(), np.diff(offsets)) + relative
+
+    def _pack(self, keys: np.ndarray, offsets: np.ndarray, bases: np.ndarray) -> pa.Array:
+        return pack((keys - np.repeat(bases, np.diff(offsets))).astype(self._key_type), offsets)
 
 
 def _bucket_keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -118,55 +223,3 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = np.sort(keys)
     offsets = run_offsets(keys)
     return keys[offsets[:-1]], np.diff(offsets)
-
-
-def _questions(
-    sender: int,
-    n_buckets: int,
-    keys: np.ndarray,
-    counts: np.ndarray,
-    entry_keys: np.ndarray,
-    entry_values: np.ndarray,
-) -> pa.Table:
-    keys = np.repeat(keys, np.minimum(counts, 2))
-    edges = np.arange(n_buckets + 1) << 32
-    offsets, entry_offsets = np.searchsorted(keys, edges), np.searchsorted(entry_keys, edges)
-    questions = {
-        "bucket": np.arange(n_buckets, dtype=np.int32),
-        "pack": np.full(n_buckets, sender, dtype=np.int32),
-        "keys": pack(keys.astype(np.uint32), offsets),
-        "entry_keys": pack(entry_keys.astype(np.uint32), entry_offsets),
-        "entry_values": pack(entry_values, entry_offsets),
-    }
-    return pa.table(questions).filter(np.diff(offsets) > 0)
-
-
-def _answers(questions: pa.Table, resolve: Callable, default: int) -> pa.Table:
-    asked, offsets = unpack(questions["keys"], np.uint32)
-    keys, counts = _tally(asked)
-    keys, counts = keys[counts > 1], counts[counts > 1]
-    repeated = KeyTable(keys, np.arange(len(keys)))
-
-    entries = repeated.get(unpack(questions["entry_keys"], np.uint32)[0], -1)
-    entry_values, _ = unpack(questions["entry_values"], np.int64)
-    values = resolve(counts, entries[entries >= 0], entry_values[entries >= 0])
-
-    values = np.append(values, default)[repeated.get(asked, -1)]
-    telling = np.flatnonzero(values != default)
-    offsets = np.searchsorted(telling, offsets)
-    answers = {
-        "pack": questions["pack"],
-        "bucket": questions["bucket"],
-        "keys": pack(asked[telling], offsets),
-        "values": pack(values[telling], offsets),
-    }
-    return pa.table(answers).filter(np.diff(offsets) > 0)
-
-
-def _answer_table(answers: pa.Table) -> KeyTable:
-    answers = answers.sort_by("bucket")
-    lower, offsets = unpack(answers["keys"], np.uint32)
-    buckets = np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(offsets))
-    keys = buckets << 32 | lower
-    distinct = run_offsets(keys)[:-1]
-    return KeyTable(keys[distinct], unpack(answers["values"], np.int64)[0][distinct])

@@ -6,7 +6,7 @@ with theirs.
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from limnostar.operators.joins import lookup
@@ -18,6 +18,7 @@ _FULL_PRECISION = {
 }
 # To use idle cores, a task may get as little as this part of what it could hold.
 _SMALLEST_TASK_SHARE = 1 / 16
+_MAX_TASKS_PER_PARTITION = 4
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
@@ -36,6 +37,12 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(1, math.ceil(amount / per_task), min(worthwhile, shuffle_partitions(spark)))
 
 
+def numbered_groups(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Groups that are numbered from 0, dealt to the tasks in turn. Hashing would be less even."""
+    n_tasks = min(n_groups, _MAX_TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def drop_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is null or is not among the unwanted ones."""
     ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from limnostar.llm.documents import numbered_groups
 from limnostar.operators.ranking import top_per_key
 from limnostar.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ def top_inner_products(
     query_tiles = F.sequence(first_tile, first_tile + n_blocks - 1)
     candidate_tiles = F.sequence("block", F.lit(n_tiles - 1), F.lit(n_blocks))
     asking, offered = (
-        rows.withColumn("tile", F.explode(tiles)).repartitionById(n_tiles, "tile").groupBy("tile")
+        numbered_groups(rows.withColumn("tile", F.explode(tiles)), "tile", n_tiles)
         for rows, tiles in ((queries, query_tiles), (candidates, candidate_tiles))
     )
 

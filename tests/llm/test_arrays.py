@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -60,7 +61,8 @@ def test_groups_are_whole_across_batches():
     assert groups == [[1, 1], [2, 2, 2], [3]]
 
 
-def test_a_census_counts_over_all_packs_and_shuffles_the_texts_once(spark):
+@pytest.mark.parametrize("n_packs, fan_out", [(5, 4096), (40, 7), (8, 2)])
+def test_a_census_counts_over_any_hops_and_shuffles_the_texts_once(spark, n_packs, fan_out):
     texts = repetitive_corpus(0, unit=6)
 
     def list_counts(batch, count_of):
@@ -68,7 +70,8 @@ def test_a_census_counts_over_all_packs_and_shuffles_the_texts_once(spark):
         each = np.arange(len(words))
         return {"word": words.cut(each, each + 1), "count": count_of(words.hashes)}
 
-    census = Census(text_table(spark, texts.items()).select("doc_id", "text"), "text", n_packs=5)
+    documents = text_table(spark, texts.items()).select("doc_id", "text")
+    census = Census(documents, "text", n_packs, fan_out)
     schema = pa.schema([("word", pa.string()), ("count", pa.int64())])
     counts = census.with_counts(lambda rows: split_words(rows["text"]).hashes, list_counts, schema)
     expected = Counter(word for text in texts.values() for word in words_of(text))
