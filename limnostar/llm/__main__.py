@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from limnostar.llm import queries
 from limnostar.session import create_session
 
-_JOBS = (
+JOBS = (
     queries.main_texts,
     queries.quality_scores,
     queries.near_duplicates,
@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job on a data folder and write its result to a new Parquet folder."""
     parser = argparse.ArgumentParser(prog="limnostar.llm")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in _JOBS:
+    for job in JOBS:
         command = commands.add_parser(job.__name__, help=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("data_dir")

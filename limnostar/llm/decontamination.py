@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from limnostar.llm.arrays import KeyTable, mix, ranges, run_offsets, window_hashes
 from limnostar.llm.batches import pack, slices, unpack
-from limnostar.llm.documents import drop_documents, id_and_text
+from limnostar.llm.documents import drop_documents
 from limnostar.llm.tokens import Tokens, split_words
 from limnostar.operators.joins import HotKeys, lookup
 from limnostar.sources.scratch import materialize
@@ -94,8 +94,9 @@ def find_overlaps(
     A benchmark within ``max_broadcast_bytes`` is probed while the documents are scanned, without
     a shuffle. A larger one is first joined to them by seed, with the same result.
     """
-    documents = id_and_text(documents).dropna()
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
+    text = F.make_valid_utf8("text").alias("text")
+    documents = documents.select(F.col("doc_id").cast("long"), text).dropna()
+    items = benchmark.select(F.col("item_id").cast("long"), text).dropna()
     size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
     search = _probe_broadcast if size <= max_broadcast_bytes else _probe_joined
     overlaps = search(documents, items, rule).groupBy("doc_id", "item_id")

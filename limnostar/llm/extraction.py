@@ -52,7 +52,7 @@ class Extractor:
         def main_text(htmls: pa.Array) -> pa.Array:
             return pa.array((self.main_text(html.as_py()) for html in htmls), pa.string())
 
-        return pages.withColumn("text", main_text("html"))
+        return pages.withColumn("text", main_text(F.make_valid_utf8("html")))
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Extractor:
@@ -62,9 +62,9 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> E
     ``MAX_TRAINING_PAGE_BYTES``, drawn by hash. Rows with a null are ignored. Without pages the
     extractor follows the markup alone.
     """
-    small = labelled.select("html", "main_text").where(_is_small("html") & _is_small("main_text"))
+    pages = labelled.select("html", "main_text").where(_is_usable("html") & _is_usable("main_text"))
     examples = []
-    for page in bounded_sample(small, F.xxhash64("html"), max_pages).collect():
+    for page in bounded_sample(pages, F.xxhash64("html"), max_pages).collect():
         blocks, lines = leaf_blocks(page.html), set(page.main_text.split("\n"))
         labels = [int(block.text in lines) for block in blocks]
         examples += _variants(blocks, labels, random.Random(page.draw))
@@ -80,7 +80,7 @@ def label_by_landmarks(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
         marked = ([b.text for b in blocks if b.zone == CONTENT] for blocks in all_blocks)
         return pa.array(map("\n".join, marked), pa.string())
 
-    usable = pages.select("html").where(_is_small("html") & F.col("html").rlike(_CONTENT_LANDMARK))
+    usable = pages.select("html").where(_is_usable("html") & F.col("html").rlike(_CONTENT_LANDMARK))
     sample = bounded_sample(usable, F.xxhash64("html"), max_pages)
     return materialize(sample.select("html", marked_text("html").alias("main_text")))
 
@@ -106,8 +106,8 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     return features
 
 
-def _is_small(column: str) -> Column:
-    return F.octet_length(column) <= MAX_TRAINING_PAGE_BYTES
+def _is_usable(column: str) -> Column:
+    return (F.octet_length(column) <= MAX_TRAINING_PAGE_BYTES) & F.is_valid_utf8(column)
 
 
 def _variants(blocks: list[Block], labels: list[int], draw: random.Random) -> Iterator[Example]:

@@ -38,6 +38,8 @@ _BOILERPLATE_WORDS = frozenset(
 )
 # Names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S*")
+# Python refuses to read the longest of these numbers.
+_BEYOND_UNICODE = re.compile("&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -67,7 +69,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """
     reader = _BlockReader()
     # A browser reads marked sections as comments, whereas the parser may refuse them.
-    reader.feed((html or "").replace("<![", "<!_["))
+    reader.feed(_BEYOND_UNICODE.sub("\ufffd", html or "").replace("<![", "<!_["))
     reader.close()
     return reader.blocks
 

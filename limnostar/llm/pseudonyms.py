@@ -33,7 +33,7 @@ def pseudonymize(
     first.
 
     Every row stays, with its other columns; a column named ``pseudonyms`` is replaced. A null
-    text stays null and an empty one empty, both without spans.
+    text stays null and an empty one empty, both without spans. Broken UTF-8 becomes U+FFFD.
 
     Args:
         key: A secret of 16 to 64 bytes.
@@ -59,7 +59,7 @@ def pseudonymize(
         ]
         return pa.StructArray.from_arrays(columns, names=["text", "pseudonyms"])
 
-    result = rewrite(F.col("text").cast("string"))
+    result = rewrite(F.make_valid_utf8("text"))
     return documents.withColumns({"text": result["text"], "pseudonyms": result["pseudonyms"]})
 
 

@@ -75,8 +75,8 @@ def assign_shards(
     Repeated rows and rows with a null id each get a slot. An empty table gives an empty result.
 
     Args:
-        group: Rows that agree in it stay together, nulls included. By default the text, so all
-            null texts are one group and all empty ones another.
+        group: Rows that agree in it stay together, nulls included. By default the text, with
+            null counting as empty.
         size: A row's load; null or negative counts as 0. By default the UTF-8 bytes of the text,
             none if it is null, plus ``RECORD_OVERHEAD_BYTES``.
         carry: Small, sortable values to hand through, under names that the result lacks.
@@ -84,7 +84,7 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     if group is None:
-        group = F.unhex(F.sha2("text", 256))
+        group = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     if size is None:
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_OVERHEAD_BYTES
     size = F.greatest(size.cast("long"), F.lit(0))

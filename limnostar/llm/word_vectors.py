@@ -6,6 +6,7 @@ integers do not depend on their order, so tasks add up their own texts and Spark
 Words are hashed into a table of fixed size, which therefore can always be broadcast.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from limnostar.llm.arrays import distinct_per_row, mix, window_hashes
 from limnostar.llm.batches import pack, portions, slices, unpack
 from limnostar.llm.tokens import Tokens, split_words
+from limnostar.operators.sizing import shuffle_partitions
 
 TABLE_ROWS = 1 << 15
 CONTEXT_DIMENSIONS = 32
@@ -31,7 +33,6 @@ N_FEATURES = len(FEATURE_SCALES)
 
 # The table is summed in parts, each first by several tasks and then by one.
 _TABLE_PARTS = 64
-_SUM_FAN_OUT = 8
 # Letters and digits stand for their class, and other ASCII symbols for themselves.
 _BYTE_CLASSES = np.arange(256).clip(max=0x80)
 for _first, _last in ("az", "AZ", "09"):
@@ -41,7 +42,8 @@ for _first, _last in ("az", "AZ", "09"):
 def learn_context_vectors(documents: DataFrame) -> np.ndarray:
     """The table of context vectors over every text, each of length 1, or 0 for unseen words."""
     partial = documents.select("text").mapInArrow(_count_contexts, "part int, sums binary")
-    spread = partial.withColumn("lane", F.pmod(F.xxhash64("sums"), F.lit(_SUM_FAN_OUT)))
+    n_lanes = math.isqrt(shuffle_partitions(documents.sparkSession))
+    spread = partial.withColumn("lane", F.pmod(F.xxhash64("sums"), F.lit(n_lanes)))
     for keys in (["part", "lane"], ["part"]):
         spread = spread.groupBy(*keys).applyInArrow(_add_up, partial.schema)
 

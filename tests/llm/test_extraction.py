@@ -53,6 +53,7 @@ def extractor(spark, small_data):
         ("<b><p>a</b>b</p><p hidden>c<p>d<span style='display: none'>e</span>", ["ab", "d"]),
         ("<![odd[ x ]]>a < b", ["a < b"]),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000, ["deep"], id="deep"),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless reference"),
         (None, []),
     ],
 )

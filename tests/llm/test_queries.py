@@ -6,13 +6,14 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from limnostar.llm import queries
-from limnostar.llm.__main__ import main
+from limnostar.llm.__main__ import JOBS, main
 from limnostar.sql_files import duckdb_sql
-from tests.llm.corpora import words_of
+from tests.llm.corpora import CLASHING_NAMES, words_of
 from tests.llm.test_suffix_dedup import brute_force
 from tests.support import assert_matches_sql, stored_rows, tuples
 
@@ -21,6 +22,32 @@ def texts_of(folder):
     return {row["doc_id"]: row["text"] for row in stored_rows(folder, "documents")}
 
 
+@pytest.fixture(scope="module")
+def odd_corpus(tmp_path_factory):
+    """Made-up tables of six rows each, with nulls, repeats, broken UTF-8 and clashing names."""
+    ids = [0, 0, None, 20, 3, 4]
+    cells = [b"<article>one two"] * 2 + [b"no id", None, b"", b"<main>caf\xe9 \xff 7" * 40]
+    texts = pa.array(cells).view(pa.string())
+    tables = {
+        "documents": {"doc_id": ids, "text": texts, "source": ["a", "a", None, None, "", "b"]},
+        "labels": {"doc_id": ids, "quality": [1, 1, 0, None, 0, 1]},
+        "benchmark": {"item_id": ids, "text": texts},
+        "pages": {"page_id": ids, "url": [None, *"abcde"], "html": texts, "text": texts},
+        "embeddings": {"vec_id": ids, "embedding": [[1.0], [1.0], None, [2.0], [], [0.5, 1e30]]},
+    }
+    folder = tmp_path_factory.mktemp("odd_corpus")
+    for name, columns in tables.items():
+        extras = dict.fromkeys([*CLASHING_NAMES, "vector", "target", "shard"], ["extra"] * 6)
+        pq.write_table(pa.table(columns | extras), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_odd_tables_give_whole_results(spark, odd_corpus, output, job):
+    job(spark, odd_corpus).write.parquet(output)
+    assert pq.read_table(output).num_rows == 6
+
+
 @pytest.mark.parametrize("name", ["repeated_passages", "near_duplicates", "nearest_vectors"])
 def test_jobs_match_their_sql(spark, medium_data, name):
     rows = getattr(queries, name)(spark, medium_data)

@@ -40,8 +40,8 @@ def test_shards_follow_the_plain_schedule_under_any_partitioning(spark, as_if_la
 
     loads, slots, shards, sizes = [0] * 5, defaultdict(list), defaultdict(set), Counter()
     for doc_id, size, shard, slot in assigned:
-        text = dict(rows)[doc_id]
-        assert size == len((text or "").encode()) + 8
+        text = dict(rows)[doc_id] or ""
+        assert size == len(text.encode()) + 8
         loads[shard] += size
         sizes[text] += size
         slots[shard].append(slot)
