@@ -342,7 +342,7 @@ def test_a_regional_signal_carries_to_unseen_places_but_a_local_one_does_not(spa
     )
     regional, local = (
         hold_out_places(rows.withColumn("resultado", level.cast("double")), SMALL_MODELS).first()
-        for level in (place, F.xxhash64(place))
+        for level in (rows.coord_norte, F.xxhash64(rows.coord_norte))
     )
     assert regional.accuracy >= regional.majority_share + 0.15
     assert local.accuracy <= local.majority_share + 0.03
