@@ -17,14 +17,15 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
+    """The session's checkpoint folder. A local session that names none gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {_CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="limnostar-"))
+    own = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "limnostar")
+    context.setCheckpointDir(own.location)
     return context.getCheckpointDir()
 
 
