@@ -1,6 +1,6 @@
 """What has been measured: per campaign, per year, and most recently at each point."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnostar.functions.numbers import nan_to_null
@@ -67,3 +67,31 @@ def latest_per_point(measurements: DataFrame) -> DataFrame:
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current state of each point: its latest reading of every analyte."""
     return latest_per_point(read_table(spark, data_dir, "mediciones"))
+
+
+def find_sampling_gaps(measurements: DataFrame) -> DataFrame:
+    """Per point with a dated reading: its sampling days, and the longest wait between two.
+
+    Of equally long waits the latest is named; a point sampled on one day has none. Readings
+    shrink to distinct days before the shuffle, so the calendar bounds even the busiest station.
+    """
+    day = F.col("fecha_pto").cast("date").alias("dia")
+    visits = measurements.select("point_id", day).dropna(subset="dia").distinct()
+    gap = F.datediff("dia", F.lag("dia").over(Window.partitionBy("point_id").orderBy("dia")))
+    longest = F.max(F.when(F.col("gap").isNotNull(), F.struct("gap", "dia")))
+    return (
+        visits.withColumn("gap", gap.cast("bigint"))
+        .groupBy("point_id")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.min("dia").alias("first_day"),
+            F.max("dia").alias("last_day"),
+            longest["gap"].alias("longest_gap_days"),
+            longest["dia"].alias("gap_ended_on"),
+        )
+    )
+
+
+def sampling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which points have lapsed, or went unsampled for long enough to hide a change."""
+    return find_sampling_gaps(read_table(spark, data_dir, "mediciones"))

@@ -17,6 +17,7 @@ from limnostar.plans.export.cleaning import clean_numbers, clean_readings
 from limnostar.plans.export.validation import find_misread_numbers, validate_readings
 from limnostar.plans.reports.ad_hoc import query_star, sql_over_views
 from limnostar.plans.reports.background import background_levels, estimate_background
+from limnostar.plans.reports.censoring import estimate_censored_means
 from limnostar.plans.reports.coverage import approx_coverage
 from limnostar.plans.reports.high_readings import top_readings
 from limnostar.plans.reports.summaries import (
@@ -271,6 +272,14 @@ def test_a_trend_worked_out_by_hand(spark):
     assert trend[3:] == pytest.approx((4, 5, 2.0, 4 / math.sqrt((4 * 3 * 13 - 2 * 1 * 9) / 18)))
 
 
+def test_a_detection_limit_hands_its_weight_to_the_readings_below(spark):
+    rows = metal_readings({"Plomo": [1.0, 3.0, 10.0, 20.0], "Zinc": [2.0, 5.0]})
+    for index in (2, 4, 5):
+        rows[index]["signo_parametro"] = "<"
+    means = sorted(tuples(estimate_censored_means(make_table(spark, "mediciones", rows))))
+    assert means == [("Plomo", None, 4, 1, 8.5, pytest.approx(6.5)), ("Zinc", None, 2, 2, 3.5, 2)]
+
+
 def test_the_distinct_measurements_are_stored(spark, odd_data, output):
     dedup_measurements(spark, odd_data, output)
     expected = run_sql(odd_data, duckdb_sql("dedup_measurements")).to_pylist()
