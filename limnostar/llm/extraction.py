@@ -24,8 +24,16 @@ from limnostar.sources.scratch import materialize
 MAX_TRAINING_PAGES = 300
 MAX_TRAINING_PAGE_BYTES = 256 << 10
 
-# Before training, everything stays that the markup does not speak against.
-_PRIOR = {"bias": 1.0, f"zone={BOILERPLATE}": -3.0, "zone=beside_content": -3.0}
+# Before training, everything stays unless markup, links or a copyright sign speak against it.
+_PRIOR = {
+    "bias": 1.0,
+    f"zone={CONTENT}": 3.0,
+    f"zone={BOILERPLATE}": -3.0,
+    "zone=beside_content": -3.0,
+    "mostly_links": -2.0,
+    "copyright": -2.0,
+}
+_LENGTH_STEPS = (8, 24, 72)
 _CONTENT_LANDMARK = r"(?i)<(?:article|main)[\s>]"
 
 
@@ -60,7 +68,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> E
 
     The field is fitted in one process, on at most ``max_pages`` pages of at most
     ``MAX_TRAINING_PAGE_BYTES``, drawn by hash. Rows with a null are ignored. Without pages the
-    extractor follows the markup alone.
+    extractor follows its prior weights, which trust the markup.
     """
     pages = labelled.select("html", "main_text").where(_is_usable("html") & _is_usable("main_text"))
     examples = []
@@ -90,17 +98,22 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     unmarked = "beside_content" if any(block.zone == CONTENT for block in blocks) else UNMARKED
     features = []
     for place, block in enumerate(blocks):
+        n_words = block.text.count(" ") + 1
+        traits = {
+            "some_links": block.link_share > 0.25,
+            "mostly_links": block.link_share > 0.75,
+            "comma": ", " in block.text,
+            "copyright": "©" in block.text,
+            "last": place == len(blocks) - 1,
+        }
         features.append(
             [
                 "bias",
                 f"zone={unmarked if block.zone == UNMARKED else block.zone}",
                 f"tag={block.tag}",
                 *(f"in={tag}" for tag in sorted(block.ancestors - {"html", "body"})),
-                f"words={min(7, (block.text.count(' ') + 1).bit_length())}",
-                f"links={min(2, round(2 * block.link_share))}",
-                f"sentence={block.text[-1] in '.!?'}",
-                f"copyright={'©' in block.text}",
-                f"last={place == len(blocks) - 1}",
+                *(f"words>{size}" for size in _LENGTH_STEPS if n_words > size),
+                *compress(traits, traits.values()),
             ]
         )
     return features
@@ -113,12 +126,15 @@ def _is_usable(column: str) -> Column:
 def _variants(blocks: list[Block], labels: list[int], draw: random.Random) -> Iterator[Example]:
     """A labelled page as it is, and as other sites might have marked it up.
 
-    Without some landmarks, the field must learn from the text too. With zones and labels dealt
-    anew, it learns that a comment can read like an article, and an article hold a list of links.
+    Without some landmarks, or with nothing but divisions, the field must learn from the text too.
+    With zones and labels dealt anew, it learns that a comment can read like an article, and an
+    article hold a list of links.
     """
     for hidden in ((), (CONTENT,), (BOILERPLATE,), (CONTENT, BOILERPLATE)):
         plain = [_without_landmarks(block) if block.zone in hidden else block for block in blocks]
         yield block_features(plain), labels
+    divisions = [block._replace(tag="div", ancestors=frozenset({"div"})) for block in plain]
+    yield block_features(divisions), labels
 
     donors = map(_without_landmarks, draw.sample(blocks, len(blocks)))
     moved = [

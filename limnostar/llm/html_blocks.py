@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 # What a page's own markup says about a part of it.
 CONTENT, BOILERPLATE, UNMARKED = "content", "boilerplate", "unmarked"
+# Boilerplate of a kind that some sites wrap their whole page in, the article included.
+_FRAME = "frame"
 
 # Groups of HTML elements.
 _BLOCK_TAGS = frozenset(
@@ -65,22 +67,33 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """The visible, non-blank blocks in page order, with white space reduced to single spaces.
 
     Character references are decoded. Missing and stray end tags are read as a browser would in
-    the common cases, and no nesting is too deep.
+    the common cases, and no nesting is too deep. Where a page has an article element, that alone
+    is its content zone.
     """
     reader = _BlockReader()
     # A browser reads marked sections as comments, whereas the parser may refuse them.
     reader.feed(_BEYOND_UNICODE.sub("\ufffd", html or "").replace("<![", "<!_["))
     reader.close()
-    return reader.blocks
+
+    if not any(block.zone == CONTENT and "article" in block.ancestors for block in reader.blocks):
+        return reader.blocks
+    return [
+        block._replace(zone=UNMARKED)
+        if block.zone == CONTENT and "article" not in block.ancestors
+        else block
+        for block in reader.blocks
+    ]
 
 
 def _zone(tag: str, words: set[str], outer: str) -> str:
     """The zone within an element. Nothing but a main element lifts text out of boilerplate."""
     if tag in ("html", "body", "main"):
         return CONTENT if tag == "main" else outer
+    if outer != BOILERPLATE and (tag == "form" or "sidebar" in words and words & _CONTENT_WORDS):
+        return _FRAME
     if outer == BOILERPLATE or tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:
         return BOILERPLATE
-    return CONTENT if tag == "article" or words & _CONTENT_WORDS else outer
+    return CONTENT if tag == "article" or outer != _FRAME and words & _CONTENT_WORDS else outer
 
 
 class _BlockReader(HTMLParser):
@@ -152,7 +165,8 @@ class _BlockReader(HTMLParser):
         if text := " ".join(raw.split()):
             owner = self._stack[self._stack[-1].block_depth]
             link_share = self._link_chars / len(raw.strip())
-            self.blocks.append(Block(text, owner.tag, owner.ancestors, owner.zone, link_share))
+            zone = BOILERPLATE if owner.zone == _FRAME else owner.zone
+            self.blocks.append(Block(text, owner.tag, owner.ancestors, zone, link_share))
         self._texts, self._link_chars = [], 0
 
 

@@ -35,6 +35,16 @@ LAYOUTS = {
         "<div>&copy; Example site</div>",
         ["A title of several words", FIRST, SECOND],
     ),
+    "nothing but divisions": (
+        f"<div>{MENU}</div><div><div>{FIRST}</div><div>{SECOND}</div></div>"
+        "<div><a href='/terms'>Terms</a> | <a href='/privacy'>Privacy</a></div>",
+        [FIRST, SECOND],
+    ),
+    "a form and wrappers around everything": (
+        f"<form><p>{OTHER}</p><div class='content-sidebar-wrap'><article><p>{FIRST}</article>"
+        f"<aside><article>{OTHER}</article></aside></div></form><div id='content'>{OTHER}</div>",
+        [FIRST],
+    ),
     "boilerplate only": (f"<nav>{MENU}</nav><footer><p>{OTHER}</p></footer>", []),
 }
 
