@@ -13,7 +13,8 @@ def bounded_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
     """At most ``size`` rows: those with the lowest 64-bit hash ``draw``, which is added to them.
 
     Rows without a real chance are dropped where they lie, so few more than ``size`` ever meet.
+    Rows with the same draw count once, so that a crowd of copies cannot fill the sample.
     """
     share = (math.sqrt(size) + _SPARE_DEVIATIONS / 2) ** 2 / max(1, rows.count())
-    drawn = rows.withColumn("draw", draw)
-    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
+    drawn = rows.withColumn("draw", draw).where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    return drawn.dropDuplicates(["draw"]).orderBy("draw").limit(size)

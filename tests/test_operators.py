@@ -18,6 +18,7 @@ from limnostar.operators.joins import HotKeys, join_null_safe, lookup
 from limnostar.operators.numbering import number_rows, with_running_totals
 from limnostar.operators.proximity import cluster_nearby
 from limnostar.operators.ranking import first_per_key, last_per_key, top_per_key
+from limnostar.operators.sampling import bounded_sample
 from limnostar.operators.sketches import approx_distinct_counts
 from tests.support import final_plan, tuples
 
@@ -136,6 +137,12 @@ def test_a_small_table_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_a_sample_is_the_lowest_distinct_draws(spark):
+    rows = skewed_rows(spark, 4).select(F.greatest("key", F.col("id") % 2 * F.col("id")).alias("n"))
+    lowest = rows.select(F.xxhash64("n").alias("draw")).distinct().orderBy("draw").limit(20)
+    assert tuples(bounded_sample(rows, F.xxhash64("n"), 20).select("draw")) == tuples(lowest)
+
+
 def test_picked_rows_keep_their_own_nulls(spark):
     rows = table(spark, "at key text", [(2, None, "b"), (1, None, None), (3, "k", "c")])
     assert set(tuples(first_per_key(rows, ["key"], ["at"]))) == {(1, None, None), (3, "k", "c")}
