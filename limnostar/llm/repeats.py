@@ -139,7 +139,10 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch, home_bytes: int)
         for batch in slices(batches, "data"):
             yield _cut_out(batch, search.split(batch["data"]))
 
-    return texts.join(per_document, "doc_id", "left").mapInArrow(cut, from_arrow_schema(_REMAINDER))
+    # Stored spans compress so well that Spark would broadcast many times its limit of them. A hash
+    # join rules that out, and unlike a merge join it does not sort the texts.
+    with_spans = texts.join(per_document.hint("shuffle_hash"), "doc_id", "left")
+    return with_spans.mapInArrow(cut, from_arrow_schema(_REMAINDER))
 
 
 def _find_spans(texts: DataFrame, search: RepeatSearch, home_bytes: int) -> DataFrame:
