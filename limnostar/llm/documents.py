@@ -31,10 +31,15 @@ def total_bytes(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
-def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
-    """Enough tasks that none gets more than ``per_task``, and more while cores would idle."""
-    worthwhile = math.ceil(amount / (per_task * _SMALLEST_TASK_SHARE))
-    return max(1, math.ceil(amount / per_task), min(worthwhile, shuffle_partitions(spark)))
+def task_size(spark: SparkSession, amount: float, limit: int) -> int:
+    """How much of an amount one task gets: up to ``limit``, but less while cores would idle."""
+    fair_share = amount / shuffle_partitions(spark)
+    return math.ceil(min(limit, max(fair_share, limit * _SMALLEST_TASK_SHARE)))
+
+
+def task_count(spark: SparkSession, amount: int, limit: int) -> int:
+    """How many tasks of :func:`task_size` an amount takes."""
+    return max(1, math.ceil(amount / task_size(spark, amount, limit)))
 
 
 def numbered_groups(rows: DataFrame, number: str, n_groups: int) -> GroupedData:

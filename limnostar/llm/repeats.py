@@ -33,12 +33,12 @@ from limnostar.llm.arrays import (
 )
 from limnostar.llm.batches import SLICE_BYTES, pack, slices, whole_groups
 from limnostar.llm.census import NO_HOME, Answers, Census
-from limnostar.llm.documents import id_and_text, task_count, total_bytes
+from limnostar.llm.documents import id_and_text, task_count, task_size, total_bytes
 from limnostar.llm.tokens import Tokens
 from limnostar.operators.joins import lookup
 from limnostar.sources.scratch import materialize
 
-# The text that a home may hold before it is sliced.
+# The most text that a home may hold before it is sliced.
 HOME_BYTES = 1 << 20
 
 _HOME_TOKENS = 1024
@@ -146,13 +146,14 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch, home_bytes: int)
 
 
 def _find_spans(texts: DataFrame, search: RepeatSearch, home_bytes: int) -> DataFrame:
-    pieces = texts.withColumn("start", F.lit(0).cast("long"))
+    spark, pieces = texts.sparkSession, texts.withColumn("start", F.lit(0).cast("long"))
     seeding, pack_bytes, spans = search.seeding, _FIRST_PACK_BYTES, []
     # The limit grows, so the passes end even if one document alone overfills a home.
-    for doublings in itertools.count():
-        n_packs = task_count(texts.sparkSession, total_bytes(pieces, "data"), pack_bytes)
+    for doublings in itertools.count(step=2):
+        n_packs = task_count(spark, total_bytes(pieces, "data"), pack_bytes)
         gathered = materialize(_send_home(Census(pieces, "data", n_packs), search, seeding))
-        findings = materialize(_match_at_home(gathered, search, home_bytes << doublings))
+        slice_bytes = task_size(spark, total_bytes(gathered, "data"), home_bytes << doublings)
+        findings = materialize(_match_at_home(gathered, search, slice_bytes))
         spans.append(findings.where(F.col("data").isNull()).drop("data"))
         pieces = findings.where(F.col("data").isNotNull()).drop("end")
         if pieces.isEmpty():
@@ -184,9 +185,9 @@ def _send_home(census: Census, search: RepeatSearch, seeding: Seeding) -> DataFr
     return census.with_homes(seeds, address, _PIECE)
 
 
-def _match_at_home(pieces: DataFrame, search: RepeatSearch, home_bytes: int) -> DataFrame:
+def _match_at_home(pieces: DataFrame, search: RepeatSearch, slice_bytes: int) -> DataFrame:
     """The repeated spans, without ``data``, and the pieces that must meet again, with it."""
-    n_slices = F.ceil(F.sum(F.length("data")) / home_bytes).alias("n_slices")
+    n_slices = F.ceil(F.sum(F.length("data")) / slice_bytes).alias("n_slices")
     crowded = materialize(pieces.groupBy("home").agg(n_slices).where(F.col("n_slices") > 1))
     number = F.coalesce(F.pmod(F.xxhash64("doc_id", "start"), "n_slices"), F.lit(_UNSLICED))
     sliced = lookup(pieces, crowded, ["home"], spread_by="doc_id", how="left")
