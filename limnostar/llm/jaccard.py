@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from limnostar.llm.arrays import distinct_per_row, mix, ranges, run_offsets, window_hashes
 from limnostar.llm.batches import whole_groups
 from limnostar.llm.census import NO_HOME, Answers, Census
-from limnostar.llm.documents import drop_documents, id_and_text, task_count, total_bytes
+from limnostar.llm.documents import drop_documents, id_and_text, task_count, task_size, total_bytes
 from limnostar.llm.linking import LINK, smallest_reachable, verify_tile
 from limnostar.llm.prefixes import PrefixScheme
 from limnostar.llm.tokens import split_words
@@ -42,7 +42,7 @@ _MEMBER_BYTES = 4096
 _TEXT_PACK_BYTES = 8 << 20
 _TOKEN_PACK_BYTES = 2 << 20
 # So many times fewer members than fill a block are sent to all blocks of their home.
-_BRIDGE_RARITY = 16
+_BRIDGE_RARITY = 8
 
 _SET_FIELDS = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("tokens", pa.binary())]
 _SET = pa.schema([*_SET_FIELDS, ("classes", pa.binary()), ("set_key", pa.binary())])
@@ -77,10 +77,12 @@ class JaccardJoin:
         self._classes = materialize(first_per_key(self._sets.dropna(), ["set_key"], ["doc_id"]))
 
         n_bytes = F.length("tokens") + F.length("signatures")
-        blocks = F.greatest(n_bytes / _MEMBER_BYTES, F.lit(1.0)) / block_members
-        visits = materialize(_visits(self._classes, scheme).withColumn("blocks", blocks))
+        room = F.greatest(n_bytes / _MEMBER_BYTES, F.lit(1.0))
+        visits = materialize(_visits(self._classes, scheme).withColumn("room", room))
+        all_room = visits.agg(F.sum("room")).first()[0] or 0
+        blocks = F.col("room") / task_size(documents.sparkSession, all_room, block_members)
         self._visits = visits.withColumns(
-            {"component": F.col("doc_id"), "draw": F.xxhash64("home", "doc_id")}
+            {"blocks": blocks, "component": F.col("doc_id"), "draw": F.xxhash64("home", "doc_id")}
         )
 
     def members(self) -> DataFrame:
