@@ -34,7 +34,7 @@ def number_rows(
     slices = placed.groupBy("_slice").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
     rows_before = F.sum("n").over(Window.orderBy("_slice")) - F.col("n")
     shift = rows_before + (after + 1) - F.col("first")
-    shifts = materialize(slices.select("_slice", shift.alias("_shift")))
+    shifts = materialize(slices.coalesce(1).select("_slice", shift.alias("_shift")))
 
     number = F.col("_place") + F.col("_shift")
     numbered = placed.join(shifts, "_slice").select(number.alias(name), *placed.columns)
