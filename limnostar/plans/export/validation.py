@@ -57,11 +57,11 @@ def with_reasons(export: DataFrame) -> DataFrame:
 def quarantine_export(export: DataFrame, output: str) -> None:
     """Store every raw row once, with its ``reasons``: in ``accepted`` or in ``quarantine``."""
     spark, judged = export.sparkSession, with_reasons(export)
-    verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantine")
+    table = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantine")
     with publishing(spark, output) as staging, TemporaryFolder(spark, staging, "split") as split:
-        judged.withColumn("verdict", verdict).write.parquet(f"{split}/rows", partitionBy="verdict")
+        judged.withColumn("table", table).write.parquet(f"{split}/rows", partitionBy="table")
         for name in ("accepted", "quarantine"):
-            if exists(spark, written := f"{split}/rows/verdict={name}"):
+            if exists(spark, written := f"{split}/rows/table={name}"):
                 move(spark, written, table_location(staging, name))
             else:
                 judged.limit(0).write.parquet(table_location(staging, name))
