@@ -18,6 +18,7 @@ from limnostar.schemas import (
     READING_COLUMNS,
     RESULT_COLUMNS,
 )
+from limnostar.sources.scratch import materialize
 from limnostar.sources.tables import Star, read_table
 
 # A cleaned reading, whose location has not been exchanged for a point id yet.
@@ -45,7 +46,8 @@ def export_locations(export: DataFrame) -> DataFrame:
 
 def number_points(locations: DataFrame, after: int = 0) -> DataFrame:
     """Make points of distinct locations, counting on from ``after`` by first appearance."""
-    return number_rows(locations, ["first_seen"], "point_id", after, LOCATION_COLUMNS)
+    # Stored, the points have a true size, so that joins can tell whether to broadcast them.
+    return materialize(number_rows(locations, ["first_seen"], "point_id", after, LOCATION_COLUMNS))
 
 
 def location_ids(points: DataFrame) -> DataFrame:
