@@ -1,5 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take documents as a DataFrame with a whole-number ``doc_id`` and a ``text``. Nothing else in
-the library depends on this subpackage.
+They take documents as a DataFrame with a whole-number ``doc_id`` and a ``text``. Every text is
+processed whole, however long it is. Further columns may have any name: an operator that returns
+documents hands them through, and one that returns figures ignores them. Intermediate tables lie in
+the cluster's shared folder, so a lost executor costs only its own tasks.
+
+Nothing else in the library depends on this subpackage.
 """

@@ -168,6 +168,7 @@ class _Hop:
     def questions(
         self, node: pa.ChunkedArray, keys: np.ndarray, entry_keys: np.ndarray, values: np.ndarray
     ) -> pa.Table:
+        """A row for each receiver of the node's sorted keys and entries."""
         sender = node[0].as_py()
         digits = np.arange(self.radix) - sender // self.stride % self.radix
         receivers = sender + digits * self.stride
@@ -186,6 +187,7 @@ class _Hop:
         return pa.table(questions).filter(np.diff(offsets) > 0)
 
     def answers(self, questions: pa.Table, known: KeyTable, default: int) -> pa.Table:
+        """A row for each sender, with those of its keys that have a value to tell."""
         keys = self.keys(questions)
         values = known.get(keys, default)
         telling = np.flatnonzero(values != default)
@@ -199,12 +201,14 @@ class _Hop:
         return pa.table(answers).filter(np.diff(offsets) > 0)
 
     def known(self, answers: pa.Table) -> KeyTable:
+        """What one node has been told."""
         answers = answers.sort_by("base")
         keys = self.keys(answers)
         distinct = run_offsets(keys)[:-1]
         return KeyTable(keys[distinct], unpack(answers["values"], np.int64)[0][distinct])
 
     def keys(self, rows: pa.Table, column: str = "keys") -> np.ndarray:
+        """The whole keys of some rows."""
         relative, offsets = unpack(rows[column], self._key_type)
         return np.repeat(rows["base"].to_numpy(), np.diff(offsets)) + relative
 
