@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the data
 folder with the labels and the benchmark. All but the last return the columns that they were given,
-so a stage can be rerun from the stored result of the one before. An empty table stays empty.
+so a stage can be rerun from the stored result of the one before.
+
+Texts are judged whole, extra columns pass through under any name, and an empty table stays empty.
+The filters keep or drop repeated rows together, whereas mixing and sharding count each of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
