@@ -17,7 +17,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -109,10 +109,17 @@ class JaccardJoin:
 
         First each block is linked within itself and to a few bridges, which visit all blocks of
         their home. That joins a crowd of near copies in linear time. Only the members that are
-        then still outside their home's largest component are compared with the other blocks.
+        then still outside their home's largest component, and whose sizes allow a link there, are
+        compared with the other blocks.
         """
         n_blocks = F.ceil(F.sum("blocks")).alias("n_blocks")
-        crowded = materialize(self._visits.groupBy("home").agg(n_blocks).where("n_blocks > 1"))
+        homes = self._visits.groupBy("home").agg(
+            n_blocks,
+            F.min("n_shingles").alias("min_size"),
+            F.max(self._largest_partner()).alias("max_partner"),
+            F.max_by("doc_id", self._largest_partner()).alias("hub"),
+        )
+        crowded = materialize(homes.where("n_blocks > 1"))
         labels = smallest_reachable(self._verify(_blocks(self._visits, crowded), spanning=True))
         if not crowded.isEmpty():
             missed = materialize(self._links_across_blocks(crowded, labels))
@@ -121,8 +128,18 @@ class JaccardJoin:
         members = materialize(self.members()).withColumn("component_id", F.col("class_id"))
         return relabel(members, "component_id", labels, spread_by="doc_id")
 
+    def _largest_partner(self) -> Column:
+        """The size up to which a set would link with this one if it had all its shared tokens."""
+        needed, out_of = self._threshold.as_integer_ratio()
+        n_shared = F.length("tokens") / np.uint64().itemsize
+        return F.floor(n_shared * (needed + out_of) / needed) - F.col("n_shingles")
+
     def _links_across_blocks(self, crowded: DataFrame, labels: DataFrame) -> DataFrame:
-        visits = lookup(self._visits, crowded, ["home"], spread_by="doc_id", how="left_semi")
+        visits = (
+            lookup(self._visits, crowded, ["home"], spread_by="doc_id")
+            .where(self._largest_partner() >= F.col("min_size"))
+            .where(F.col("n_shingles") <= F.col("max_partner"))
+        )
         visits = materialize(relabel(visits, "component", labels, spread_by="home"))
         sizes = visits.groupBy("home", "component").count()
         cores = materialize(sizes.groupBy("home").agg(F.max_by("component", "count").alias("core")))
@@ -222,7 +239,7 @@ def _blocks(visits: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each visit in the tile of its own block, or as a bridge in those of all blocks."""
     visits = lookup(visits, crowded, ["home"], spread_by="doc_id", how="left")
     n_blocks = F.coalesce("n_blocks", F.lit(1))
-    is_bridge = F.pmod("draw", n_blocks * _BRIDGE_RARITY) == 0
+    is_bridge = (F.col("doc_id") == F.col("hub")) | (F.pmod("draw", n_blocks * _BRIDGE_RARITY) == 0)
     own = F.array(F.pmod("draw", n_blocks))
     tiles = F.when(is_bridge, F.sequence(F.lit(0), n_blocks - 1)).otherwise(own)
     return visits.withColumn("tile", F.explode(tiles))
