@@ -36,6 +36,7 @@ from limnostar.llm.census import NO_HOME, Answers, Census
 from limnostar.llm.documents import id_and_text, task_count, task_size, total_bytes
 from limnostar.llm.tokens import Tokens
 from limnostar.operators.joins import lookup
+from limnostar.operators.sizing import shuffle_partitions
 from limnostar.sources.scratch import materialize
 
 # The most text that a home may hold before it is sliced.
@@ -202,7 +203,10 @@ def _match_at_home(pieces: DataFrame, search: RepeatSearch, slice_bytes: int) ->
             yield _findings(group, repeated, search.window, with_data=False)
             yield _findings(group, unsettled, search.window, with_data=True)
 
-    grouped = sliced.repartition("home", "slice").sortWithinPartitions("home", "slice")
+    # The slices of a home go to consecutive tasks, where hashing would let some share one.
+    n_tasks = shuffle_partitions(pieces.sparkSession)
+    task = F.pmod(F.hash("home") + F.col("slice"), F.lit(n_tasks)).cast("int")
+    grouped = sliced.repartitionById(n_tasks, task).sortWithinPartitions("home", "slice")
     return grouped.mapInArrow(match, from_arrow_schema(_FINDING))
 
 
