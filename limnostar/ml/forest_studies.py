@@ -9,6 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnostar.ml.cells import count_cells
 from limnostar.ml.dataset import (
     NUMERIC_PREDICTORS,
     SEED,
@@ -135,18 +136,24 @@ def cross_validate_sizes(
     """
     fold = F.pmod(F.xxhash64(F.lit(SEED), "measurement_id"), F.lit(n_folds))
 
-    def score_fold(n_trees: int, max_depth: int, held_out: int) -> DataFrame:
+    def score_fold(held_out: int) -> DataFrame:
         rest = replace(data, train=data.train.where(fold != held_out))
-        forest = fit_forest(rest, ModelSettings(n_trees=n_trees, max_depth=max_depth))
-        scored = materialize(score(forest, data.train.where(fold == held_out)))
-        return scored.withColumns({"n_trees": F.lit(n_trees), "max_depth": F.lit(max_depth)})
+        cells = count_cells(rest.train, rest.n_features)
+        # Equal vectors get equal scores, so they walk the trees once and count by their number.
+        alike = data.train.where(fold == held_out).groupBy("q75", "label", "features")
+        held = materialize(alike.agg(F.count("*").alias("n_alike")))
+        scored = []
+        for n_trees, max_depth in product(tree_counts, max_depths):
+            forest = fit_forest(rest, ModelSettings(n_trees=n_trees, max_depth=max_depth), cells)
+            tags = {"n_trees": F.lit(n_trees), "max_depth": F.lit(max_depth)}
+            scored.append(materialize(score(forest, held, "n_alike")).withColumns(tags))
+        return union_all(scored)
 
     spark = data.train.sparkSession
-    # A forest leaves the executors idle between levels, so the folds of a size run together.
-    trials = product(tree_counts, max_depths, range(n_folds))
-    scored = run_together(spark, (partial(score_fold, *trial) for trial in trials), n_folds)
+    # A forest leaves the executors idle between levels, so the folds run together.
+    scored = run_together(spark, (partial(score_fold, each) for each in range(n_folds)), n_folds)
     size = ["n_trees", "max_depth"]
-    quality = evaluate(union_all(scored), size)
+    quality = evaluate(union_all(scored), size, weight="n_alike")
     sizes = sorted(quality.select(*size, "n_rows", "accuracy", "log_loss").collect())
     best = min(sizes, key=lambda row: row.log_loss)
     return literal_table(spark, [(*row, row is best) for row in sizes], _SEARCH)

@@ -1,4 +1,4 @@
-"""Preparing vectors for training, and fitting the two classifiers with MLlib."""
+"""Preparing vectors for training, and fitting the two classifiers as MLlib models."""
 
 import logging
 import math
@@ -10,11 +10,11 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnostar.ml.cells import Cells, count_cells
 from limnostar.ml.dataset import (
     PREDICTORS,
     SEED,
@@ -26,6 +26,8 @@ from limnostar.ml.dataset import (
     read_split_rows,
 )
 from limnostar.ml.features import FeatureOptions, FeatureSteps, fit_feature_steps
+from limnostar.ml.forest import grow_trees
+from limnostar.ml.forest_model import to_mllib
 from limnostar.operators.sampling import bounded_sample
 from limnostar.sources.scratch import pin_partitions
 
@@ -34,7 +36,7 @@ logger = logging.getLogger(__name__)
 PERCEPTRON = "MLPC"
 FOREST = "RandomForest"
 
-# A forest keeps two numbers per row and tree in memory, so its tasks must be much smaller than
+# The perceptron keeps its rows in memory as dense vectors, so its tasks must be smaller than
 # those of a scan. Below the lower bound, scheduling costs more than a further task gains.
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 200_000
@@ -107,7 +109,7 @@ def prepare(
 
 
 def _arrange_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Even tasks in a fixed row order, which the bootstrap draws follow, so that runs repeat."""
+    """Even tasks in a fixed row order, which the network's blocks follow, so that runs repeat."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     # With like rows side by side, a tree visits the same node many times running.
@@ -133,17 +135,15 @@ def fit_perceptron(
 
 
 def fit_forest(
-    data: TrainingData, settings: ModelSettings = DEFAULT_SETTINGS
+    data: TrainingData, settings: ModelSettings = DEFAULT_SETTINGS, cells: Cells | None = None
 ) -> RandomForestClassificationModel:
-    """Fit the random forest on the training vectors."""
-    return RandomForestClassifier(
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        seed=settings.seed,
-        # Remembering each row's node gives the same trees without shipping and walking them
-        # at every level. MLlib checkpoints that state in the session's checkpoint folder.
-        cacheNodeIds=True,
-    ).fit(data.train)
+    """Fit the random forest on all training vectors.
+
+    Forests of several sizes can share one pass over those vectors by being given their ``cells``.
+    """
+    cells = cells or count_cells(data.train, data.n_features)
+    trees = grow_trees(cells, settings.n_trees, settings.max_depth, settings.seed)
+    return to_mllib(data.train.sparkSession, trees, cells.splits, settings.max_depth, settings.seed)
 
 
 CLASSIFIERS: dict[str, Callable[[TrainingData, ModelSettings], Model]] = {
