@@ -11,6 +11,8 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
 )
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from limnostar.ml.dataset import (
 from limnostar.ml.features import FeatureOptions, FeatureSteps, fit_feature_steps
 from limnostar.ml.forest import grow_trees
 from limnostar.ml.forest_model import to_mllib
+from limnostar.ml.perceptron import learn_weights
 from limnostar.operators.sampling import bounded_sample
 from limnostar.sources.scratch import pin_partitions
 
@@ -36,7 +39,7 @@ logger = logging.getLogger(__name__)
 PERCEPTRON = "MLPC"
 FOREST = "RandomForest"
 
-# The perceptron keeps its rows in memory as dense vectors, so its tasks must be smaller than
+# Tasks sort their rows and count their vectors in memory, so they should be smaller than
 # those of a scan. Below the lower bound, scheduling costs more than a further task gains.
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 200_000
@@ -109,10 +112,10 @@ def prepare(
 
 
 def _arrange_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Even tasks in a fixed row order, which the network's blocks follow, so that runs repeat."""
+    """Even tasks in a fixed row order, so that runs repeat."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    # With like rows side by side, a tree visits the same node many times running.
+    # With like rows side by side, counting visits the same group many times running.
     order = [*PREDICTORS, "measurement_id"]
     return rows.repartition(tasks, "measurement_id").sortWithinPartitions(*order)
 
@@ -125,13 +128,18 @@ def read_training_data(spark: SparkSession, folder: str, options: FeatureOptions
 def fit_perceptron(
     data: TrainingData, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> MultilayerPerceptronClassificationModel:
-    """Fit the neural network on the training vectors."""
-    return MultilayerPerceptronClassifier(
-        layers=[data.n_features, *settings.hidden_layers, 2],
-        maxIter=settings.max_iterations,
-        blockSize=settings.block_size,
-        seed=settings.seed,
-    ).fit(data.train)
+    """Fit the neural network on all training vectors."""
+    layers = [data.n_features, *settings.hidden_layers, 2]
+    # Without iterations MLlib ignores the rows: it draws the first weights, or takes given ones.
+    network = MultilayerPerceptronClassifier(
+        layers=layers, maxIter=0, blockSize=settings.block_size, seed=settings.seed
+    )
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), data.n_features))
+    one_row = data.train.sparkSession.range(1, numPartitions=1)
+    placeholder = one_row.select(F.lit(0.0).alias("label"), blank.alias("features"))
+    start = network.fit(placeholder).weights.toArray()
+    weights = learn_weights(data.train, layers, start, settings.max_iterations, settings.block_size)
+    return network.setInitialWeights(Vectors.dense(weights)).fit(placeholder)
 
 
 def fit_forest(
