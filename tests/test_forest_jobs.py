@@ -12,6 +12,7 @@ from tests.test_forest import blocks_of
 SHORT_NETWORK = {"settings": ModelSettings(max_iterations=1)}
 JOBS = {
     "duration_report": SHORT_NETWORK,
+    "score_new_readings": {},
 }
 
 
