@@ -13,6 +13,7 @@ SHORT_NETWORK = {"settings": ModelSettings(max_iterations=1)}
 JOBS = {
     "duration_report": SHORT_NETWORK,
     "score_new_readings": {},
+    "score_forest": {},
 }
 
 
