@@ -14,6 +14,7 @@ JOBS = {
     "duration_report": SHORT_NETWORK,
     "score_new_readings": {},
     "score_forest": {},
+    "forest_accuracy": {},
 }
 
 
