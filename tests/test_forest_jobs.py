@@ -15,6 +15,7 @@ JOBS = {
     "score_new_readings": {},
     "score_forest": {},
     "forest_accuracy": {},
+    "forest_unseen_places": {},
 }
 
 
