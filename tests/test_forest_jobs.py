@@ -16,6 +16,7 @@ JOBS = {
     "score_forest": {},
     "forest_accuracy": {},
     "forest_unseen_places": {},
+    "compare_models": SHORT_NETWORK,
 }
 
 
