@@ -17,6 +17,7 @@ JOBS = {
     "forest_accuracy": {},
     "forest_unseen_places": {},
     "compare_models": SHORT_NETWORK,
+    "forest_importance": {},
 }
 
 
