@@ -18,6 +18,7 @@ JOBS = {
     "forest_unseen_places": {},
     "compare_models": SHORT_NETWORK,
     "forest_importance": {},
+    "forest_later_years": {},
 }
 
 
