@@ -2,14 +2,17 @@
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnostar.ml.dataset import PREDICTORS, is_complete, labeller, model_inputs
 from limnostar.ml.evaluation import with_probability_array
 from limnostar.ml.features import CENTRED, LENIENT
 from limnostar.ml.training import TrainingData, fit_forest, fit_perceptron, read_training_data
+from limnostar.operators.joins import lookup
+from limnostar.operators.sizing import spread
 from limnostar.plans.export.cleaning import clean_total_metals
 from limnostar.sources.outputs import publishing, store_table
-from limnostar.sources.scratch import scratch_location
+from limnostar.sources.scratch import materialize, scratch_location
 from limnostar.sources.tables import read_table
 
 _MODEL_FOLDER = "high_reading_model"
@@ -21,10 +24,30 @@ def score(model: Model, rows: DataFrame, row_id: str = "measurement_id") -> Data
     return predictions.select(row_id, "q75", "label", "prediction", "probability")
 
 
+def score_readings(model: PipelineModel, readings: DataFrame, row_id: str) -> DataFrame:
+    """Like :func:`score`, but readings with equal predictors go through the model only once.
+
+    Walking a forest costs far more than a join, and all analytes of a sample share their
+    predictors. ``model`` comes from :func:`whole_model` or :func:`load_model`. The ``readings``
+    must be complete, and are read several times.
+    """
+    one_each = spread(readings.groupBy(*PREDICTORS).agg(F.max("resultado").alias("resultado")))
+    scores = score(model, one_each.withColumn("predictors", F.struct(*PREDICTORS)), "predictors")
+    scores = materialize(scores.select("predictors.*", "prediction", "probability"))
+    scored = lookup(model.stages[0].transform(readings), scores, PREDICTORS, spread_by=row_id)
+    return scored.select(row_id, "q75", "label", "prediction", "probability")
+
+
+def whole_model(data: TrainingData, classifier: Model) -> PipelineModel:
+    """The threshold, the feature steps and the classifier, in this order, as one model."""
+    return PipelineModel([labeller(data.labelled.q75), *data.steps.model.stages, classifier])
+
+
 def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every test reading the forest's predicted class and class probabilities."""
     data = read_training_data(spark, data_dir, LENIENT)
-    return score(fit_forest(data), data.test)
+    readings = data.test.select("measurement_id", "resultado", *PREDICTORS)
+    return score_readings(whole_model(data, fit_forest(data)), readings, "measurement_id")
 
 
 def score_centred_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +61,8 @@ def score_centred_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_model(data: TrainingData, classifier: Model, folder: str) -> None:
     """Save the threshold, the feature steps and the classifier together in a folder."""
-    stages = [labeller(data.labelled.q75), *data.steps.model.stages, classifier]
     with publishing(data.train.sparkSession, folder) as staging:
-        PipelineModel(stages).save(f"{staging}/{_MODEL_FOLDER}")
+        whole_model(data, classifier).save(f"{staging}/{_MODEL_FOLDER}")
 
 
 def load_model(folder: str) -> PipelineModel:

@@ -16,3 +16,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that are small but costly to all cores. Spark would size tasks by bytes alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
