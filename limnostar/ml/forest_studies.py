@@ -109,7 +109,8 @@ def hold_out_places(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS)
     """
     data = prepare(label_rows(split_rows(rows, by=COORDINATE_COLUMNS)), LENIENT, settings)
     n_majority = F.greatest(F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp"))
-    return evaluate(fit_forest(data, settings).transform(data.test)).select(
+    predictions = fit_forest(data, settings).transform(data.counted_test)
+    return evaluate(predictions, weight="n_alike").select(
         F.lit(data.labelled.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
         F.try_divide(n_majority, "n_rows").alias("majority_share"),

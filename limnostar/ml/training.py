@@ -32,6 +32,7 @@ from limnostar.ml.forest import grow_trees
 from limnostar.ml.forest_model import to_mllib
 from limnostar.ml.perceptron import learn_weights
 from limnostar.operators.sampling import bounded_sample
+from limnostar.operators.sizing import spread
 from limnostar.sources.scratch import pin_partitions
 
 logger = logging.getLogger(__name__)
@@ -82,6 +83,15 @@ class TrainingData:
         """The length of a vector."""
         return len(self.steps.slot_names)
 
+    @property
+    def counted_test(self) -> DataFrame:
+        """The test side with one row for all ``n_alike`` that share their predictors and label.
+
+        Equal predictors get equal scores, so measures weighed by ``n_alike`` cover every row.
+        """
+        alike = self.test.groupBy(*PREDICTORS, "q75", "label")
+        return self.steps.transform(spread(alike.agg(F.count("*").alias("n_alike"))))
+
 
 def prepare(
     labelled: LabelledRows, options: FeatureOptions, settings: ModelSettings = DEFAULT_SETTINGS

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
-from limnostar.ml import scoring
+from limnostar.ml import forest_studies, scoring
+from limnostar.ml.evaluation import QUALITIES, evaluate
 from limnostar.ml.features import LENIENT
 from limnostar.ml.training import ModelSettings, fit_forest, prepare
 from tests.repeated_samples import N_SAMPLES, made_up_samples
@@ -35,9 +36,35 @@ def walks(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def studied(monkeypatch):
+    """The training data that the studies of a forest prepare during a test."""
+    seen = []
+
+    def watching(*arguments):
+        seen.append(prepare(*arguments))
+        return seen[-1]
+
+    monkeypatch.setattr(forest_studies, "prepare", watching)
+    return seen
+
+
+def measured_row_by_row(walks, data, keys=()):
+    """The measures of a job's forest, after checking that it met each sample once per label."""
+    ((model, n_walks),) = walks
+    assert n_walks <= 2 * N_SAMPLES < data.labelled.n_test
+    return evaluate(model.transform(data.test), keys)
+
+
 def test_equal_predictors_walk_the_trees_once(spark, data, forest, walks, monkeypatch, as_if_large):
     monkeypatch.setattr(scoring, "read_training_data", lambda *_: data)
     monkeypatch.setattr(scoring, "fit_forest", lambda _: forest)
     scored = dicts(scoring.score_forest(spark, "unused"))
     assert walks == [(forest, N_SAMPLES)]
     assert_same_rows(scored, dicts(scoring.score(forest, data.test)))
+
+
+def test_unseen_places_are_scored_once_per_sample_and_label(data, walks, studied):
+    found = forest_studies.hold_out_places(data.labelled.rows.drop("q75", "label"), SMALL_MODELS)
+    expected = measured_row_by_row(walks, *studied).select("n_rows", *QUALITIES).first()
+    assert list(found.select("n_test", *QUALITIES).first()) == pytest.approx(list(expected))
