@@ -105,9 +105,9 @@ def _trial(data: TrainingData, classifier: str, settings: ModelSettings) -> tupl
     started = perf_counter()
     model = CLASSIFIERS[classifier](data, settings)
     fitted = perf_counter()
-    predictions = materialize(score(model, data.test))
+    predictions = materialize(score(model, data.counted_test, "n_alike"))
     scored = perf_counter()
-    quality = evaluate(predictions).select(*QUALITIES).first()
+    quality = evaluate(predictions, weight="n_alike").select(*QUALITIES).first()
     return (fitted - started, scored - fitted, perf_counter() - started, *quality)
 
 

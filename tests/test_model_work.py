@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
-from limnostar.ml import forest_studies, scoring
+from limnostar.ml import comparison, forest_studies, scoring
 from limnostar.ml.evaluation import QUALITIES, evaluate
 from limnostar.ml.features import LENIENT
 from limnostar.ml.training import ModelSettings, fit_forest, prepare
@@ -68,3 +68,10 @@ def test_unseen_places_are_scored_once_per_sample_and_label(data, walks, studied
     found = forest_studies.hold_out_places(data.labelled.rows.drop("q75", "label"), SMALL_MODELS)
     expected = measured_row_by_row(walks, *studied).select("n_rows", *QUALITIES).first()
     assert list(found.select("n_test", *QUALITIES).first()) == pytest.approx(list(expected))
+
+
+def test_the_comparison_scores_once_per_sample_and_label(data, walks):
+    rows = data.labelled.rows.drop("q75", "label")
+    _, found = comparison.compare_classifiers(rows, settings=SMALL_MODELS).collect()
+    expected = measured_row_by_row(walks, data).select("n_rows", *QUALITIES).first()
+    assert [found[name] for name in ("n_test", *QUALITIES)] == pytest.approx(list(expected))
