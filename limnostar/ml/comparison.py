@@ -85,7 +85,7 @@ def compare_classifiers(
         try:
             labelled = label_rows(rows)
             started = perf_counter()
-            data = prepare(labelled, LENIENT, settings)
+            data = prepare(labelled, LENIENT, settings).stored()
             prep_sec = perf_counter() - started
         except NoTrainingRows as error:
             logger.warning("no models to compare: %s", error)

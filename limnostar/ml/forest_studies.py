@@ -162,4 +162,4 @@ def cross_validate_sizes(
 
 def forest_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out by cross-validation whether a smaller, cheaper forest does as well."""
-    return cross_validate_sizes(read_training_data(spark, data_dir, LENIENT))
+    return cross_validate_sizes(read_training_data(spark, data_dir, LENIENT).stored())

@@ -1,9 +1,8 @@
 """Preparing vectors for training, and fitting the two classifiers as MLlib models."""
 
 import logging
-import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -33,17 +32,13 @@ from limnostar.ml.forest_model import to_mllib
 from limnostar.ml.perceptron import learn_weights
 from limnostar.operators.sampling import bounded_sample
 from limnostar.operators.sizing import spread
-from limnostar.sources.scratch import pin_partitions
+from limnostar.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 PERCEPTRON = "MLPC"
 FOREST = "RandomForest"
 
-# Tasks sort their rows and count their vectors in memory, so they should be smaller than
-# those of a scan. Below the lower bound, scheduling costs more than a further task gains.
-_MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 200_000
 # Declaring both classes spares MLlib a pass, and holds even if training meets only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -92,12 +87,19 @@ class TrainingData:
         alike = self.test.groupBy(*PREDICTORS, "q75", "label")
         return self.steps.transform(spread(alike.agg(F.count("*").alias("n_alike"))))
 
+    def stored(self) -> "TrainingData":
+        """The same data with the training vectors made once, for several fits to share."""
+        return replace(self, train=materialize(self.train))
+
 
 def prepare(
     labelled: LabelledRows, options: FeatureOptions, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> TrainingData:
     """Fit the feature steps on the training side and apply them to both sides.
 
+    The vectors are made as they are read. Rows stay where they lie, so a task that holds several
+    readings of a sample counts them before anything is shuffled.
+
     Raises:
         NoTrainingRows: If no training row has a year and a month.
     """
@@ -107,29 +109,20 @@ def prepare(
         raise NoTrainingRows("no training row has both a year and a month")
     rows = labelled.rows
     steps = fit_feature_steps(rows, options)
-    train, n_train = rows.where(is_training() & is_complete()), labelled.n_train
+    train = rows.where(is_training() & is_complete())
     if settings.max_training_rows:
-        n_train = min(n_train, settings.max_training_rows)
-        train = bounded_sample(train, F.xxhash64("measurement_id", F.lit(settings.seed)), n_train)
-    train = _arrange_for_training(train, n_train)
+        n_train = min(labelled.n_train, settings.max_training_rows)
+        draw = F.xxhash64("measurement_id", F.lit(settings.seed))
+        train = spread(bounded_sample(train, draw, n_train))
     vectors = steps.transform(train).select("measurement_id", "q75", "label", "features")
     return TrainingData(
         labelled,
         steps,
-        train=pin_partitions(vectors).withMetadata("label", _TWO_CLASSES),
+        train=vectors.withMetadata("label", _TWO_CLASSES),
         test=steps.transform(rows.where(~is_training())),
     )
 
 
-def _arrange_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Even tasks in a fixed row order, so that runs repeat."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    # With like rows side by side, counting visits the same group many times running.
-    order = [*PREDICTORS, "measurement_id"]
-    return rows.repartition(tasks, "measurement_id").sortWithinPartitions(*order)
-
-
 def read_training_data(spark: SparkSession, folder: str, options: FeatureOptions) -> TrainingData:
     """Split, label and prepare the modelling rows of a data folder's star."""
     return prepare(label_rows(read_split_rows(spark, folder)), options)

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import functions as F
 
 from limnostar.ml import comparison, forest_studies, scoring
 from limnostar.ml.evaluation import QUALITIES, evaluate
@@ -75,3 +76,12 @@ def test_the_comparison_scores_once_per_sample_and_label(data, walks):
     _, found = comparison.compare_classifiers(rows, settings=SMALL_MODELS).collect()
     expected = measured_row_by_row(walks, data).select("n_rows", *QUALITIES).first()
     assert [found[name] for name in ("n_test", *QUALITIES)] == pytest.approx(list(expected))
+
+
+def test_training_rows_are_neither_scattered_nor_copied_before_they_are_counted(data):
+    assert data.train.inputFiles() == data.labelled.rows.inputFiles()
+    assert data.train.select(F.spark_partition_id()).distinct().count() == 1
+
+
+def test_storing_the_vectors_leaves_the_forest_as_it_is(data, forest):
+    assert fit_forest(data.stored(), SMALL_MODELS).featureImportances == forest.featureImportances
