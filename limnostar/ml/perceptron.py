@@ -22,6 +22,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _MIN_VECTORS_PER_TASK = 10_000
 _MAX_VECTORS_PER_TASK = 200_000
+_PACK = "n_rows long, first binary, places binary, values binary"
 # The settings of MLlib's L-BFGS.
 _CORRECTIONS = 10
 _TOLERANCE = 1e-6
@@ -44,7 +45,7 @@ def learn_weights(
         tasks = max(busy, math.ceil(n_vectors / _MAX_VECTORS_PER_TASK))
         # A fixed order makes the sums round alike in every run.
         ordered = rows.repartition(tasks, "row").sortWithinPartitions("row")
-        packs = ordered.mapInArrow(_pack, "rows binary").persist()
+        packs = ordered.mapInArrow(_pack, _PACK).persist()
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             parts = packs.mapInArrow(partial(_add_up, layers, weights, block_size), "sums binary")
@@ -58,8 +59,27 @@ def learn_weights(
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as its first row and the entries in which the others differ from that.
+
+    Every pass reads all packs, and two rows differ in two indicators at most, however many exist.
+    """
     for batch in batches:
-        yield pa.record_batch({"rows": [batch["row"].flatten().to_numpy().tobytes()]})
+        rows = batch["row"].flatten().to_numpy().reshape(len(batch), -1)
+        places = np.flatnonzero(rows != rows[0]).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "n_rows": [len(rows)],
+                "first": [rows[0].tobytes()],
+                "places": [places.tobytes()],
+                "values": [rows.ravel()[places].tobytes()],
+            }
+        )
+
+
+def _unpack(n_rows: int, first: bytes, places: bytes, values: bytes) -> np.ndarray:
+    rows = np.tile(np.frombuffer(first), n_rows)
+    rows[np.frombuffer(places, np.int32)] = np.frombuffer(values)
+    return rows.reshape(n_rows, -1)
 
 
 def _unfold(layers: Sequence[int], weights: np.ndarray) -> list[np.ndarray]:
@@ -74,8 +94,8 @@ def _add_up(
     """One task's number of rows, their summed loss and its gradient."""
     sums = np.zeros(2 + len(weights))
     matrices, gradients = _unfold(layers, weights), _unfold(layers, sums[2:])
-    for pack in (pack for batch in batches for pack in batch["rows"]):
-        rows = np.frombuffer(pack.as_buffer()).reshape(-1, layers[0] + 2)
+    for pack in (pack for batch in batches for pack in batch.to_pylist()):
+        rows = _unpack(**pack)
         for block in np.split(rows, range(block_size, len(rows), block_size)):
             inputs, counts = [block[:, :-2]], block[:, -2:]
             for matrix in matrices[:-1]:

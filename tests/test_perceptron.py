@@ -1,6 +1,7 @@
 """The network that learns from counted vectors follows the loss of all rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
@@ -32,3 +33,15 @@ def test_loss_and_gradient_equal_those_of_mllib_on_single_rows(spark, monkeypatc
         layers=model.getLayers(), solver="gd", stepSize=1.0, maxIter=1, blockSize=1000, seed=42
     ).fit(train)
     assert seen["start"] - one_step.weights.toArray() == pytest.approx(seen["first"][1])
+
+
+@pytest.mark.parametrize("centred", [False, True])
+def test_packs_keep_every_value_without_repeating_the_unset_indicators(centred):
+    random = np.random.default_rng(0)
+    rows = np.hstack([random.random((1000, 4)), np.eye(60)[random.integers(60, size=1000)]])
+    rows -= centred * rows.mean(axis=0)
+    batches = [pa.record_batch({"row": part.tolist()}) for part in (rows[:1], rows[1:])]
+    packs = pa.Table.from_batches(perceptron._pack(batches))
+    assert packs.nbytes < rows.nbytes / 5
+    unpacked = [perceptron._unpack(**pack) for pack in packs.to_pylist()]
+    assert np.array_equal(np.concatenate(unpacked), rows)
