@@ -73,7 +73,8 @@ def load_model(folder: str) -> PipelineModel:
 def score_export(model: PipelineModel, export: DataFrame) -> DataFrame:
     """Score a raw export's total-metals rows that have their own coordinates, year and month."""
     readings = clean_total_metals(export, ["fila", "resultado", *PREDICTORS])
-    return score(model, model_inputs(readings, "fila").where(is_complete()), "fila")
+    complete = materialize(model_inputs(readings, "fila").where(is_complete()))
+    return score_readings(model, complete, "fila")
 
 
 def score_new_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,9 +5,12 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from limnostar.ml import comparison, forest_studies, scoring
+from limnostar.ml.dataset import PREDICTORS, is_complete, model_inputs
 from limnostar.ml.evaluation import QUALITIES, evaluate
 from limnostar.ml.features import LENIENT
 from limnostar.ml.training import ModelSettings, fit_forest, prepare
+from limnostar.plans.export.cleaning import clean_total_metals
+from limnostar.sources.tables import read_table
 from tests.repeated_samples import N_SAMPLES, made_up_samples
 from tests.support import assert_same_rows, dicts
 
@@ -85,3 +88,14 @@ def test_training_rows_are_neither_scattered_nor_copied_before_they_are_counted(
 
 def test_storing_the_vectors_leaves_the_forest_as_it_is(data, forest):
     assert fit_forest(data.stored(), SMALL_MODELS).featureImportances == forest.featureImportances
+
+
+def test_an_export_is_scored_once_per_sample(spark, small_data, data, forest, walks):
+    model, export = scoring.whole_model(data, forest), read_table(spark, small_data, "lecturas")
+    scored = dicts(scoring.score_export(model, export))
+    ((_, n_walks),) = walks
+
+    readings = clean_total_metals(export, ["fila", "resultado", *PREDICTORS])
+    readings = model_inputs(readings, "fila").where(is_complete())
+    assert n_walks == readings.select(*PREDICTORS).distinct().count() < len(scored)
+    assert_same_rows(scored, dicts(scoring.score(model, readings, "fila")))
