@@ -54,7 +54,7 @@ def measure_accuracy(
 ) -> DataFrame:
     """Fit the named classifier; one row with the data's sizes and the test accuracy."""
     model = CLASSIFIERS[classifier](data, settings)
-    accuracy = evaluate(model.transform(data.test)).first()["accuracy"]
+    accuracy = evaluate(model.transform(data.counted_test), weight="n_alike").first()["accuracy"]
     labelled = data.labelled
     sizes = (labelled.n_train, labelled.n_test, labelled.n_incomplete, data.n_features)
     row = (classifier, *sizes, labelled.q75, accuracy)

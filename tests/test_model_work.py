@@ -8,7 +8,7 @@ from limnostar.ml import comparison, forest_studies, scoring
 from limnostar.ml.dataset import PREDICTORS, is_complete, model_inputs
 from limnostar.ml.evaluation import QUALITIES, evaluate
 from limnostar.ml.features import LENIENT
-from limnostar.ml.training import ModelSettings, fit_forest, prepare
+from limnostar.ml.training import FOREST, ModelSettings, fit_forest, prepare
 from limnostar.plans.export.cleaning import clean_total_metals
 from limnostar.sources.tables import read_table
 from tests.repeated_samples import N_SAMPLES, made_up_samples
@@ -99,3 +99,9 @@ def test_an_export_is_scored_once_per_sample(spark, small_data, data, forest, wa
     readings = model_inputs(readings, "fila").where(is_complete())
     assert n_walks == readings.select(*PREDICTORS).distinct().count() < len(scored)
     assert_same_rows(scored, dicts(scoring.score(model, readings, "fila")))
+
+
+def test_accuracy_is_measured_once_per_sample_and_label(data, walks):
+    found = comparison.measure_accuracy(data, FOREST, SMALL_MODELS).first()
+    expected = measured_row_by_row(walks, data).first()
+    assert (found.n_test, found.accuracy) == (expected.n_rows, expected.accuracy)
