@@ -86,7 +86,8 @@ def backtest_forest(
     except NoTrainingRows:
         return empty_table(rows.sparkSession, _BACKTEST)
     data = prepare(labelled, LENIENT, settings)
-    years = evaluate(fit_forest(data, settings).transform(data.test), ["anho", "q75"])
+    predictions = fit_forest(data, settings).transform(data.counted_test)
+    years = evaluate(predictions, ["anho", "q75"], weight="n_alike")
     return years.withColumns(
         {
             "n_train": F.lit(labelled.n_train),

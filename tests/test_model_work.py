@@ -105,3 +105,11 @@ def test_accuracy_is_measured_once_per_sample_and_label(data, walks):
     found = comparison.measure_accuracy(data, FOREST, SMALL_MODELS).first()
     expected = measured_row_by_row(walks, data).first()
     assert (found.n_test, found.accuracy) == (expected.n_rows, expected.accuracy)
+
+
+def test_later_years_are_scored_once_per_sample_and_label(data, walks, studied):
+    rows = data.labelled.rows.drop("q75", "label")
+    found = forest_studies.backtest_forest(rows, settings=SMALL_MODELS)
+    expected = measured_row_by_row(walks, *studied, ["anho"]).withColumnRenamed("n_rows", "n_test")
+    columns = ["anho", "n_test", "tp", "fp", "accuracy"]
+    assert sorted(found.select(columns).collect()) == sorted(expected.select(columns).collect())
