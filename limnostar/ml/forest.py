@@ -48,15 +48,21 @@ class _Frontier:
         wanted[:, 0] = True
         return np.nonzero(wanted)
 
-    def places(self, codes: np.ndarray, splits: Splits) -> np.ndarray:
-        """The place of each cell's node among the open ones; past the last for other nodes."""
-        column, start = splits.column[self.split], self.split.astype(np.intp)
-        end = np.where(is_leaf(self.left), 0, splits.end[self.split])
-        left, flat = self.left.astype(np.intp), codes.ravel()
-        offsets, node = np.arange(0, len(flat), codes.shape[1]), np.zeros(len(codes), np.intp)
+    def places(self, sent_right: np.ndarray, n_cells: int) -> np.ndarray:
+        """The place of each cell's node among the open ones; past the last for other nodes.
+
+        A node's cells are a row of bits, like those of :func:`_sent_right`, so a split divides
+        many of them at once and no cell's codes are looked up again.
+        """
+        left, leaf = self.left.astype(np.intp), is_leaf(self.left)
+        level, members, node = np.zeros(1, np.intp), sent_right[:1], np.zeros(n_cells, np.intp)
         for _ in range(self.depth):
-            code = flat[offsets + column[node]]
-            node = left[node] + ((start[node] <= code) & (code < end[node]))
+            parents, members = level[~leaf[level]], members[~leaf[level]]
+            right = members & sent_right[self.split[parents]]
+            node = left[node]
+            node += np.unpackbits(np.bitwise_or.reduce(right), count=n_cells)
+            level = np.concatenate([left[parents], left[parents] + 1])
+            members = np.concatenate([members ^ right, right])
         places = np.full(len(left), len(self.open_nodes))
         places[self.open_nodes] = np.arange(len(self.open_nodes))
         return places[node]
@@ -148,21 +154,28 @@ def _count_classes(
     if not cells:
         return
     cells = np.concatenate(cells)
-    codes = np.ascontiguousarray(cells[:, :-2])
+    codes = np.ascontiguousarray(cells[:, :-2].T)
+    sent_right = _sent_right(codes, splits)
     # A node's histogram has two classes per code, after an empty pair to start its sums from.
-    entries = np.ascontiguousarray(2 * (codes.T + 1) + cells[:, -2])
+    entries = 2 * (codes + 1) + cells[:, -2]
     width = 2 * (len(splits.slot) + 1)
-    keys, weights = np.empty_like(entries), np.empty(entries.shape)
     for tree, frontier in frontiers.items():
-        np.add(entries, frontier.places(codes, splits) * width, out=keys)
-        weights[:] = np.concatenate([drawn[tree] for drawn in samples])
-        n_entries = (len(frontier.open_nodes) + 1) * width
-        histograms = np.bincount(keys.ravel(), weights.ravel(), n_entries)
+        starts = frontier.places(sent_right, len(cells)) * width
+        weights = np.concatenate([drawn[tree] for drawn in samples], dtype=float)
+        histograms = np.zeros((len(frontier.open_nodes) + 1) * width)
+        for of_predictor in entries:
+            np.add.at(histograms, starts + of_predictor, weights)
         below = histograms.reshape(-1, width // 2, 2).cumsum(axis=1)
         place, split = frontier.candidates(splits)
         yield _record(tree, "counts", below[place, splits.end[split]] - below[place, split])
 
 
+def _sent_right(codes: np.ndarray, splits: Splits) -> np.ndarray:
+    """Per split, a packed bit for each cell that tells whether it goes right, in any tree."""
+    rules = enumerate(zip(splits.column, splits.end))
+    return np.array([np.packbits((i <= codes[at]) & (codes[at] < end)) for i, (at, end) in rules])
+
+
 def _choose_splits(
     frontiers: dict[int, _Frontier], splits: Splits, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

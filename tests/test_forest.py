@@ -14,7 +14,7 @@ from limnostar.ml.cells import MAX_BINS, count_cells
 from limnostar.ml.dataset import SEED, NoTrainingRows, label_rows, split_rows
 from limnostar.ml.evaluation import evaluate
 from limnostar.ml.features import CENTRED, LENIENT
-from limnostar.ml.forest import bootstrap, grow_trees
+from limnostar.ml.forest import _Frontier, _sent_right, bootstrap, grow_trees, is_leaf
 from limnostar.ml.scoring import score
 from limnostar.ml.training import ModelSettings, fit_forest, prepare
 from limnostar.operators.shaping import union_all
@@ -100,6 +100,28 @@ def test_the_bootstrap_draws_single_rows_and_nodes_draw_their_slots(data, cells)
     assert len({cells.splits.slot[nodes["split"][0]] for nodes in trees if len(nodes) > 1}) > 2
 
 
+@pytest.mark.parametrize("n_cells", [1, 8, 501])
+def test_cells_find_their_nodes_from_one_bit_per_split(cells, n_cells):
+    splits = cells.splits
+    codes = np.concatenate(list(blocks_of(cells).values()))[:n_cells, :-2]
+    sent_right = _sent_right(codes.T, splits)
+    assert sent_right.nbytes == len(splits.slot) * math.ceil(n_cells / 8)
+
+    def leaf_of(cell, nodes):
+        node = 0
+        while (left := nodes["left"][node]) != node:
+            split = nodes["split"][node]
+            node = left + (split <= cell[splits.column[split]] < splits.end[split])
+        return node
+
+    for tree, nodes in enumerate(grow_trees(cells, n_trees=8, max_depth=5, seed=SEED)):
+        still_open = np.flatnonzero(is_leaf(nodes["left"]))[::2]
+        places = {node: place for place, node in enumerate(still_open)}
+        expected = [places.get(leaf_of(cell, nodes), len(places)) for cell in codes]
+        frontier = _Frontier(tree, SEED, 5, 1, nodes["left"], nodes["split"], still_open)
+        assert list(frontier.places(sent_right, n_cells)) == expected
+
+
 def test_neither_partitioning_nor_centring_changes_a_forest(data, cells):
     settings = ModelSettings(n_trees=5, max_depth=4)
     other = prepare(data.labelled, CENTRED)
