@@ -45,6 +45,12 @@ class Splits:
         """The length of a vector."""
         return int(self.slot[-1]) + 1
 
+    def bin_of(self, predictor: str, slots: Column) -> Column:
+        """The bin of a numeric predictor in a vector that is given as an array."""
+        slot = NUMERIC_PREDICTORS.index(predictor)
+        edges = self.threshold[self.slot == slot][1:].tolist()
+        return sum(((slots[slot] > edge).cast("int") for edge in edges), F.lit(0))
+
 
 @dataclass(frozen=True)
 class Cells:

@@ -54,13 +54,19 @@ def measure_accuracy(
 ) -> DataFrame:
     """Fit the named classifier; one row with the data's sizes and the test accuracy."""
     model = CLASSIFIERS[classifier](data, settings)
-    accuracy = evaluate(model.transform(data.counted_test), weight="n_alike").first()["accuracy"]
+    predictions = model.transform(_test_rows(data, classifier))
+    accuracy = evaluate(predictions, weight="n_alike").first()["accuracy"]
     labelled = data.labelled
     sizes = (labelled.n_train, labelled.n_test, labelled.n_incomplete, data.n_features)
     row = (classifier, *sizes, labelled.q75, accuracy)
     return literal_table(data.test.sparkSession, [row], _ACCURACY)
 
 
+def _test_rows(data: TrainingData, classifier: str) -> DataFrame:
+    """The test side with one row for all ``n_alike`` that the classifier cannot tell apart."""
+    return data.binned_test if classifier == FOREST else data.counted_test
+
+
 def mlp_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the neural network on strict features and measure its test accuracy."""
     return measure_accuracy(read_training_data(spark, data_dir, STRICT), PERCEPTRON)
@@ -105,7 +111,7 @@ def _trial(data: TrainingData, classifier: str, settings: ModelSettings) -> tupl
     started = perf_counter()
     model = CLASSIFIERS[classifier](data, settings)
     fitted = perf_counter()
-    predictions = materialize(score(model, data.counted_test, "n_alike"))
+    predictions = materialize(score(model, _test_rows(data, classifier), "n_alike"))
     scored = perf_counter()
     quality = evaluate(predictions, weight="n_alike").select(*QUALITIES).first()
     return (fitted - started, scored - fitted, perf_counter() - started, *quality)

@@ -86,7 +86,7 @@ def backtest_forest(
     except NoTrainingRows:
         return empty_table(rows.sparkSession, _BACKTEST)
     data = prepare(labelled, LENIENT, settings)
-    predictions = fit_forest(data, settings).transform(data.counted_test)
+    predictions = fit_forest(data, settings).transform(data.binned_test)
     years = evaluate(predictions, ["anho", "q75"], weight="n_alike")
     return years.withColumns(
         {
@@ -110,7 +110,7 @@ def hold_out_places(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS)
     """
     data = prepare(label_rows(split_rows(rows, by=COORDINATE_COLUMNS)), LENIENT, settings)
     n_majority = F.greatest(F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp"))
-    predictions = fit_forest(data, settings).transform(data.counted_test)
+    predictions = fit_forest(data, settings).transform(data.binned_test)
     return evaluate(predictions, weight="n_alike").select(
         F.lit(data.labelled.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),

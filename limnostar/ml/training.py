@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -10,7 +11,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from limnostar.ml.forest_model import to_mllib
 from limnostar.ml.perceptron import learn_weights
 from limnostar.operators.sampling import bounded_sample
 from limnostar.operators.sizing import spread
+from limnostar.schemas import COORDINATE_COLUMNS, PERIOD_COLUMNS
 from limnostar.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -87,6 +89,24 @@ class TrainingData:
         alike = self.test.groupBy(*PREDICTORS, "q75", "label")
         return self.steps.transform(spread(alike.agg(F.count("*").alias("n_alike"))))
 
+    @cached_property
+    def cells(self) -> Cells:
+        """The training side as forests learn from it, counted when it is first needed."""
+        return count_cells(self.train, self.n_features)
+
+    @property
+    def binned_test(self) -> DataFrame:
+        """Like :attr:`counted_test`, but with one place for all that lie in the same bins.
+
+        A forest of this training side cannot tell them apart, so its measures stay exact while
+        the bins, and not the places, bound its walks. Other classifiers must not be given these.
+        """
+        rows = self.counted_test.withColumn("slots", vector_to_array("features"))
+        bins = [self.cells.splits.bin_of(name, F.col("slots")) for name in COORDINATE_COLUMNS]
+        alike = rows.groupBy(*bins, *PERIOD_COLUMNS, "tipo_punto", "q75", "label")
+        corner = (F.min(name).alias(name) for name in COORDINATE_COLUMNS)
+        return self.steps.transform(spread(alike.agg(*corner, F.sum("n_alike").alias("n_alike"))))
+
     def stored(self) -> "TrainingData":
         """The same data with the training vectors made once, for several fits to share."""
         return replace(self, train=materialize(self.train))
@@ -152,7 +172,7 @@ def fit_forest(
 
     Forests of several sizes can share one pass over those vectors by being given their ``cells``.
     """
-    cells = cells or count_cells(data.train, data.n_features)
+    cells = cells or data.cells
     trees = grow_trees(cells, settings.n_trees, settings.max_depth, settings.seed)
     return to_mllib(data.train.sparkSession, trees, cells.splits, settings.max_depth, settings.seed)
 

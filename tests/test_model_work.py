@@ -5,14 +5,16 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from limnostar.ml import comparison, forest_studies, scoring
+from limnostar.ml.cells import MAX_BINS
 from limnostar.ml.dataset import PREDICTORS, is_complete, model_inputs
 from limnostar.ml.evaluation import QUALITIES, evaluate
-from limnostar.ml.features import LENIENT
+from limnostar.ml.features import CENTRED, LENIENT, STRICT
 from limnostar.ml.training import FOREST, ModelSettings, fit_forest, prepare
 from limnostar.plans.export.cleaning import clean_total_metals
 from limnostar.sources.tables import read_table
 from tests.repeated_samples import N_SAMPLES, made_up_samples
 from tests.support import assert_same_rows, dicts
+from tests.test_forest import made_up_rows
 
 SMALL_MODELS = ModelSettings(max_iterations=2, n_trees=3, max_depth=3)
 
@@ -107,6 +109,21 @@ def test_accuracy_is_measured_once_per_sample_and_label(data, walks):
     assert (found.n_test, found.accuracy) == (expected.n_rows, expected.accuracy)
 
 
+@pytest.mark.parametrize("options", [STRICT, CENTRED])
+def test_bins_bound_the_walks_of_test_rows_that_all_differ(spark, walks, options):
+    data = prepare(made_up_rows(spark, 30_000), options)
+    found = comparison.measure_accuracy(data, FOREST, ModelSettings(n_trees=1, max_depth=7)).first()
+    ((model, n_walks),) = walks
+    assert n_walks <= MAX_BINS * 3 * 2 * 3 * 2 < data.labelled.n_test
+
+    row_by_row = model.transform(data.test)
+    assert found.accuracy == evaluate(row_by_row).first().accuracy
+    assert_same_rows(
+        dicts(evaluate(model.transform(data.binned_test), ["anho"], weight="n_alike")),
+        dicts(evaluate(row_by_row, ["anho"])),
+    )
+
+
 def test_later_years_are_scored_once_per_sample_and_label(data, walks, studied):
     rows = data.labelled.rows.drop("q75", "label")
     found = forest_studies.backtest_forest(rows, settings=SMALL_MODELS)
