apply_corrections: don't shuffle again to read the result

Symptom: apply_corrections shuffled 842 MB for 0.04 GB of input.
Evidence: 310 MB came from reading the table back, which shuffled the whole history once more and twice regrouped changes that already had one row per key.
Fix: An export that needs the whole history shuffled now stores the merged table from that join; smaller ones still store only their changes, and a single load of changes is read without regrouping.
Effect: at 1 GB of input CPU 1724 -> 1234 s, shuffle 7.25 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.79 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7014 -> 6032 s, shuffle 55.84 -> 35.01 GB, spill 8.93 -> 5.30 GB, read 12.40 -> 11.45 GB, longest task 104 -> 98 s, peak JVM execution memory of a task 1141 -> 1208 MB; with hot keys, at 1 GB of input CPU 1524 -> 1403 s, shuffle 7.20 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -58,8 +58,9 @@ class CurrentReadings:
             incoming = last_per_key(
                 keyed.select("fila", *READING_KEY, *READING_VALUE), READING_KEY, ["fila"]
             )
-            changes = _changes(incoming, _from_same_visits(self._table.read(), readings))
-            self._table.upsert(load, changes.withColumn("changed_by", F.lit(load)))
+            current, whole = _from_same_visits(self._table.read(), readings)
+            # A history that is shuffled anyway is stored merged, or every reader would shuffle it.
+            self._table.upsert(load, _changes(incoming, current, load, with_kept=whole), whole)
         return load
 
     def read(self, load: str) -> DataFrame:
@@ -68,26 +69,43 @@ class CurrentReadings:
         return self._table.read().select(*READING_KEY, *READING_VALUE, action.alias("action"))
 
 
-def _from_same_visits(current: DataFrame, readings: DataFrame) -> DataFrame:
+def _from_same_visits(current: DataFrame, readings: DataFrame) -> tuple[DataFrame, bool]:
     """Narrow the stored readings to the export's campaigns and days, if that needs no shuffle.
 
     An export usually touches a sliver of the history, and then only that sliver is shuffled.
+    Also tells whether the readings were left whole.
     """
     visits = materialize(readings.select("campaign_id", "fecha_pto").distinct())
     if fits_broadcast(visits):
-        return join_null_safe(current, visits, visits.columns, "left_semi")
-    return current
-
-
-def _changes(incoming: DataFrame, current: DataFrame) -> DataFrame:
-    """The incoming readings that are new or differ from the current ones."""
-    value = F.struct(*READING_VALUE)
-    stored = current.select(*READING_KEY, value.alias("stored"))
-    return (
-        join_null_safe(incoming, stored, READING_KEY, "left")
-        .where(~value.eqNullSafe(F.col("stored")))
-        .withColumn("change", F.when(F.col("stored").isNull(), "inserted").otherwise("updated"))
+        return join_null_safe(current, visits, visits.columns, "left_semi"), False
+    return current, True
+
+
+def _changes(incoming: DataFrame, current: DataFrame, load: str, with_kept: bool) -> DataFrame:
+    """The incoming readings that are new or differ from the current ones, marked with the load.
+
+    ``with_kept`` adds all other current readings as they are.
+    """
+    sides = incoming.alias("new").join(
+        current.alias("old"),
+        [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in READING_KEY],
+        "full" if with_kept else "left",
+    )
+    # An incoming reading always has a sample type, and so has any stored one that it meets.
+    has_new, has_old = (F.col(f"{side}.tipo_muestra").isNotNull() for side in ("new", "old"))
+    new_value, old_value = (
+        F.struct(*(f"{side}.{name}" for name in READING_VALUE)) for side in ("new", "old")
     )
+    is_changed = has_new & ~(has_old & new_value.eqNullSafe(old_value))
+
+    changed = {name: F.col(f"new.{name}") for name in (*READING_KEY, *READING_VALUE)}
+    changed["changed_by"] = F.lit(load)
+    changed["change"] = F.when(has_old, "updated").otherwise("inserted")
+    merged = [
+        F.when(is_changed, value).otherwise(F.col(f"old.{name}")).alias(name)
+        for name, value in changed.items()
+    ]
+    return (sides if with_kept else sides.where(is_changed)).select(*merged)
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

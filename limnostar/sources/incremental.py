@@ -79,12 +79,12 @@ class _LoadedTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, load: str, rows: DataFrame) -> None:
+    def _write(self, load: str, rows: DataFrame, skipped_numbers: int = 0) -> None:
         if not _LOAD_NAME.fullmatch(load):
             raise ValueError(f"a load name holds only letters, digits, '_', '.' and '-': {load!r}")
         if self.has_load(load):
             return
-        loads = [*self._loads(), _Load(self._next_number(), load)]
+        loads = [*self._loads(), _Load(self._next_number() + skipped_numbers, load)]
         # If the write fails, only a new listing can tell whether the load has arrived.
         self._known_loads = None
         self._sign()
@@ -161,12 +161,17 @@ class UpsertTable(_LoadedTable):
         super().__init__(spark, folder, name, schema)
         self._keys = keys
 
-    def upsert(self, load: str, rows: DataFrame) -> None:
-        """Store the rows, one per key, unless a load of that name is already stored."""
+    def upsert(self, load: str, rows: DataFrame, whole: bool = False) -> None:
+        """Store the rows, one per key, unless a load of that name is already stored.
+
+        ``whole`` says that the rows include the unchanged ones. Such a load takes the number of
+        the next one that is due in full, so readers have nothing to merge.
+        """
         rows = rows.select(*self._schema.names)
-        if self._next_number() % self.LOADS_PER_SNAPSHOT == 0:
+        until_snapshot = -self._next_number() % self.LOADS_PER_SNAPSHOT
+        if until_snapshot == 0 and not whole:
             rows = self._overlay(self.read(), rows)
-        self._write(load, rows)
+        self._write(load, rows, skipped_numbers=until_snapshot if whole else 0)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -178,8 +183,8 @@ class UpsertTable(_LoadedTable):
         versions = union_all(
             self._read([load]).withColumn("_load", F.lit(load.number)) for load in changes
         )
-        newest = last_per_key(versions, self._keys, ["_load"]).drop("_load")
-        return self._overlay(self._read([snapshot]), newest)
+        newest = last_per_key(versions, self._keys, ["_load"]) if n_changes > 1 else versions
+        return self._overlay(self._read([snapshot]), newest.drop("_load"))
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return join_null_safe(older, newer, self._keys, "left_anti").unionByName(newer)

@@ -1,5 +1,8 @@
 """Exports applied to stored tables: repeated, interrupted, and one after another."""
 
+import math
+from collections import Counter
+
 import pytest
 
 from limnostar.operators.fingerprint import fingerprint
@@ -7,6 +10,7 @@ from limnostar.plans.reports.running_summary import RunningSummary, refresh_para
 from limnostar.plans.star.build import build_star
 from limnostar.plans.star.corrections import CurrentReadings, apply_corrections
 from limnostar.plans.star.store import StarStore, append_export, merge_campaigns, merge_points
+from limnostar.session import temporary_settings
 from limnostar.sources.incremental import AppendTable
 from limnostar.sources.tables import read_star, read_table
 from limnostar.sql_files import duckdb_sql
@@ -14,6 +18,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     files_under,
+    final_plan,
     make_table,
     stop_at_call,
     tuples,
@@ -68,6 +73,47 @@ def test_an_old_export_sent_again_does_not_undo_a_correction(spark, output):
     assert apply("1", "7") == [(8, "kept")]
 
 
+def test_the_history_is_not_shuffled_again_after_a_large_export(spark, odd_data, as_if_large):
+    corrected = apply_corrections(spark, odd_data)
+    assert "Exchange" not in final_plan(corrected)
+    assert_matches_sql(corrected, odd_data, duckdb_sql("apply_corrections"))
+
+
+def test_small_and_large_corrections_can_follow_each_other(spark, output):
+    # Made-up readings whose keys are null but for the analyte, with repeats on both sides.
+    stored = [(None, 1.0), (None, 2.0), ("pH", math.nan), ("Zinc", 0.0), ("Boro", None)]
+    shared = {"point_id": 1, "tipo_muestra": "otros"}
+    measurements = [
+        {"measurement_id": n, "parametro": name, "resultado": value, **shared}
+        for n, (name, value) in enumerate(stored)
+    ]
+    readings = CurrentReadings(spark, output)
+    readings.initialize(
+        make_table(spark, "mediciones", measurements * 2),
+        make_table(spark, "puntos", [{"point_id": 1}]),
+    )
+
+    def apply(broadcast_limit, *values):
+        rows = [{"fila": n, "parametro": name, "otros": v} for n, (name, v) in enumerate(values)]
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            return readings.apply(make_table(spark, "lecturas", rows * 2))
+
+    def actions(load):
+        return Counter(tuples(readings.read(load).select("parametro", "resultado", "action")))
+
+    def expected(**changed):
+        return Counter((name, value, changed.get(name, "kept")) for name, value in values.items())
+
+    small = apply("10MB", ("pH", "7"))
+    large = apply("-1", (None, "2"), ("Zinc", "0"), ("Zinc", "3"), ("Plomo", "4"))
+    values = {None: 2, "pH": 7, "Zinc": 3, "Boro": None, "Plomo": 4}
+    assert actions(small) == expected(pH="updated")
+    assert actions(large) == expected(Zinc="updated", Plomo="inserted")
+    assert actions(apply("-1")) == expected()
+    values["Boro"] = 5
+    assert actions(apply("10MB", ("Boro", "5"), ("Plomo", "4"))) == expected(Boro="updated")
+
+
 def test_a_running_summary_folds_in_one_export_after_another(spark, output):
     summary = RunningSummary(spark, output)
     summary.add_export(export_of(spark, "1", "2", "ND"))

@@ -12,7 +12,7 @@ from limnostar.sources.filesystem import exists
 from limnostar.sources.incremental import AppendTable, SnapshotTable, UpsertTable
 from limnostar.sources.outputs import SUPERSEDED, publishing, store_table
 from limnostar.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import stop_at_call, stored_rows, tuples
+from tests.support import final_plan, stop_at_call, stored_rows, tuples
 
 PAIRS = schema_of(key="string", value="long")
 
@@ -119,3 +119,11 @@ def test_upserts_keep_the_newest_row_and_bound_what_is_read(spark, output, monke
         expected[key] = number
         assert sorted(tuples(table.read()), key=repr) == sorted(expected.items(), key=repr)
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
+def test_a_single_load_of_changes_is_read_without_regrouping(spark, output):
+    table = UpsertTable(spark, output, "pairs", PAIRS, ["key"])
+    table.initialize(pairs(spark, (None, 1), ("a", 1)))
+    table.upsert("next", pairs(spark, (None, 2), ("b", 2)))
+    assert "Aggregate" not in final_plan(table.read())
+    assert sorted(tuples(table.read()), key=repr) == [("a", 1), ("b", 2), (None, 2)]
